@@ -26,7 +26,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-WAREHOUSE_CONF = "lodgeflow.warehouse.dir"
+WAREHOUSE_CONF = "spark.lodgeflow.warehouse.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "lodgeflow",
@@ -48,7 +48,7 @@ def build_session(master: str | None = None, app_name: str = "lodgeflow",
 def warehouse_root(spark: SparkSession) -> str:
     """Root folder of the layered warehouse.
 
-    ``lodgeflow.warehouse.dir`` wins; otherwise the session's own managed-table
+    ``spark.lodgeflow.warehouse.dir`` wins; otherwise the session's own managed-table
     folder (``spark.sql.warehouse.dir``) is used, which a cluster points at
     shared storage.
     """
