@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lodgeflow.functions.validation import file_check_column
 from lodgeflow.sources.tables import read_table
+from lodgeflow.sources.warehouse import Warehouse
 
 MIN_VALID_BYTES = 100
 
@@ -69,8 +70,10 @@ def raw_file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def raw_files_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validity report of every landing-folder file."""
-    return validate_files(read_table(spark, source_dir, "raw_files"))
+    """Validity report of every landing-folder file, also written as the report table."""
+    report = validate_files(read_table(spark, source_dir, "raw_files"))
+    Warehouse(spark).write(report, "raw", "raw_files_validation")
+    return report
 
 
 def manifest_verify(spark: SparkSession, source_dir: str) -> DataFrame:

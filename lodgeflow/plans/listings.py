@@ -131,6 +131,23 @@ class ListingsModel:
         """Model over an already written staging table."""
         return cls(spark, clean=clean)
 
+    def adopt(self, **tables: DataFrame) -> None:
+        """Use already written tables in place of their plans, cutting lineage.
+
+        Names are the model's table attributes: ``priced``, ``text_features``,
+        ``dim_neighbourhood_group``, ``dim_neighbourhood``, ``dim_room_type``,
+        ``dim_host``, ``fact_listings``, ``dim_availability_bucket``,
+        ``core_listing_text_features`` and ``fact_listings_enriched``.
+        """
+        label_names = {name for name, _, _ in LABEL_DIMENSIONS}
+        for name, df in tables.items():
+            if name in label_names:
+                dims = dict(self.label_dims)
+                dims[name] = df
+                self.__dict__["label_dims"] = dims
+            else:
+                self.__dict__[name] = df
+
     # --- staging ---------------------------------------------------------------
     @property
     def raw_latest(self) -> DataFrame:
