@@ -26,12 +26,23 @@ def _range_index(c: Column, boundaries: list) -> Column:
     return idx
 
 
+# Rows one ranking task should handle at most when the input size is known.
+ROWS_PER_RANGE = 2_000_000
+
+
 def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int | None = None,
-                         rank_error: float = 1e-3) -> DataFrame:
-    """Add ``key``: the dense rank (1..k) of the non-null numeric ``rank_col`` over all rows."""
+                         rank_error: float = 1e-3, rows_hint: int | None = None) -> DataFrame:
+    """Add ``key``: the dense rank (1..k) of the non-null numeric ``rank_col`` over all rows.
+
+    ``ranges`` defaults to one range per ``ROWS_PER_RANGE`` rows when ``rows_hint``
+    (an upper bound on the rows) is given, else to the shuffle partition count.
+    """
     spark = df.sparkSession
     if ranges is None:
-        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if rows_hint is not None:
+            ranges = max(1, -(-rows_hint // ROWS_PER_RANGE))
+        else:
+            ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged = df.withColumn("_rank_value", rank_col)
     boundaries: list = []
     if ranges > 1:

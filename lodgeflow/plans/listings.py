@@ -109,9 +109,11 @@ class ListingsModel:
     """Lazy tables of the warehouse for one copy of the listings export."""
 
     def __init__(self, spark: SparkSession, raw_latest: DataFrame | None = None,
-                 clean: DataFrame | None = None, bounds: tuple | None = None, materialize: bool = False):
+                 clean: DataFrame | None = None, bounds: tuple | None = None, materialize: bool = False,
+                 clean_rows: int | None = None):
         self.spark = spark
         self._materialize = materialize
+        self.clean_rows = clean_rows
         self._raw_latest = raw_latest
         self._clean = clean
         self._bounds = bounds
@@ -127,9 +129,9 @@ class ListingsModel:
         return cls(spark, raw_latest=latest_snapshot(listings_raw(spark, source_dir)), materialize=True)
 
     @classmethod
-    def from_clean(cls, spark: SparkSession, clean: DataFrame) -> "ListingsModel":
-        """Model over an already written staging table."""
-        return cls(spark, clean=clean)
+    def from_clean(cls, spark: SparkSession, clean: DataFrame, clean_rows: int | None = None) -> "ListingsModel":
+        """Model over an already written staging table (``clean_rows``: its row count, if known)."""
+        return cls(spark, clean=clean, clean_rows=clean_rows)
 
     def adopt(self, **tables: DataFrame) -> None:
         """Use already written tables in place of their plans, cutting lineage.
@@ -223,7 +225,8 @@ class ListingsModel:
     def dim_host(self) -> DataFrame:
         """Distinct (host_id, host_name) pairs keyed by the dense rank of host_id (NULL as -1)."""
         pairs = self.clean.select("host_id", "host_name").distinct()
-        keyed = dense_rank_in_ranges(pairs, F.coalesce(F.col("host_id"), F.lit(-1)), "host_key")
+        keyed = dense_rank_in_ranges(pairs, F.coalesce(F.col("host_id"), F.lit(-1)), "host_key",
+                                     rows_hint=self.clean_rows)
         return keyed.select("host_key", "host_id", "host_name")
 
     @cached_property

@@ -2,8 +2,8 @@
 
 * ``run_elt_refresh``: newest listings snapshot to raw, clean staging (with a
   CSV control copy and the cleaning counts), the star schema, the core quality
-  gate, then six published marts as ordered CSV exports. Nothing is exported
-  when the gate fails.
+  gate, then six published marts as ordered, single-file CSV exports. Nothing
+  is exported when the gate fails.
 * ``run_enrichment_refresh``: title flags, availability buckets, the enriched
   fact and four gold tables over the refreshed warehouse, then the enrichment
   gate.
@@ -19,17 +19,19 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from lodgeflow.operators.checks import enforce
 from lodgeflow.plans.documents import DocumentFlattener
 from lodgeflow.plans.files import validate_files
-from lodgeflow.plans.listings import LABEL_DIMENSIONS, ListingsModel
-from lodgeflow.plans.quality import core_checks, enrichment_checks
+from lodgeflow.plans.listings import LABEL_DIMENSIONS, ListingsModel, dedup_first, typed_listings
+from lodgeflow.plans.quality import (CORE_CHECKS, CORE_TABLES, ENRICHMENT_TABLES, core_gate, duplicated_ids,
+                                     enrichment_gate, flag_total, invalid_price, passes)
 from lodgeflow.session import materialize
 from lodgeflow.sources.snapshots import latest_snapshot
 from lodgeflow.sources.tables import listings_raw, read_table
-from lodgeflow.sources.warehouse import Warehouse
+from lodgeflow.sources.warehouse import Warehouse, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -49,43 +51,60 @@ def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Full refresh from the newest snapshot in ``raw``; returns rows per written table."""
+    """Full refresh from the newest snapshot in ``raw``; returns rows per written table.
+
+    Row counts and most gate observations are taken while each table is written,
+    so no table is scanned again just to be counted; tables that do not depend
+    on each other are written as concurrent jobs.
+    """
     counts: dict[str, int] = {}
-    raw_t = warehouse.write(latest_snapshot(raw), "raw", "raw_listings")
-    counts["raw_listings"] = raw_t.count()
-
-    staging = ListingsModel(spark, raw_latest=raw_t)
-    staging.adopt(priced=materialize(staging.priced, "priced_listings"))
-    clean_t = warehouse.write(staging.clean, "staging", "staging_listings")
-    counts["staging_listings"] = clean_t.count()
-    staging._clean = clean_t
-    warehouse.write(staging.staging_metrics(), "staging", "staging_metrics")
-    warehouse.export_csv(clean_t, "staging_listings", single_file=False)
-
-    core = ListingsModel.from_clean(spark, clean_t)
-    for name, _, _ in LABEL_DIMENSIONS:
-        table = warehouse.write(getattr(core, name), "core", name)
+    latest = latest_snapshot(raw)
+    deduped = Observation("deduped_lines")
+    priced = (typed_listings(dedup_first(latest).observe(deduped, F.count(F.lit(1)).alias("rows")))
+              .where(F.col("price") > 0).persist(StorageLevel.MEMORY_AND_DISK))
+    staging = ListingsModel(spark, raw_latest=latest)
+    staging.adopt(priced=priced)
+    done = run_concurrently({
+        "raw_listings": lambda: warehouse.write_counted(latest, "raw", "raw_listings"),
+        "bounds": lambda: staging.bounds,
+    })
+    counts["raw_listings"] = done["raw_listings"][1]
+    clean_t, seen = warehouse.write_observed(staging.clean, "staging", "staging_listings",
+                                             invalid_price=invalid_price())
+    counts["staging_listings"] = int(seen["rows"])
+    priced.unpersist()
+    removed = counts["raw_listings"] - int(deduped.get["rows"])
+    metrics = spark.createDataFrame([(removed, counts["staging_listings"])], "removed_duplicates bigint, rows bigint")
+
+    core = ListingsModel.from_clean(spark, clean_t, clean_rows=counts["staging_listings"])
+    dims = [d[0] for d in LABEL_DIMENSIONS] + ["dim_host"]
+    done = run_concurrently({
+        "staging_metrics": lambda: warehouse.write(metrics, "staging", "staging_metrics"),
+        "staging_export": lambda: warehouse.export_csv(clean_t, "staging_listings", single_file=False),
+        "staging_unique_id": lambda: duplicated_ids(clean_t),
+        **{name: (lambda n=name: warehouse.write_counted(getattr(core, n), "core", n)) for name in dims},
+    })
+    for name in dims:
+        table, counts[name] = done[name]
         core.adopt(**{name: table})
-        counts[name] = table.count()
-    core.adopt(dim_host=warehouse.write(core.dim_host, "core", "dim_host"))
-    counts["dim_host"] = core.dim_host.count()
-    core.adopt(fact_listings=warehouse.write(core.fact_listings, "core", "fact_listings"))
-    counts["fact_listings"] = core.fact_listings.count()
-
-    duplicates = warehouse.write(core.fact_duplicate_listing_ids(), "core", "fact_duplicate_listing_ids")
-    repeated = duplicates.count()
-    if repeated:
-        log.warning("fact_listings grain: %d listing ids occur in more than one row", repeated)
-
-    gate = warehouse.write(core_checks(spark, clean_t, {n: getattr(core, n) for n in [
-        "dim_host", "dim_room_type", "dim_neighbourhood", "dim_neighbourhood_group", "fact_listings"]}),
-        "core", "core_quality_gate")
+    fact, counts["fact_listings"] = warehouse.write_counted(core.fact_listings, "core", "fact_listings")
+    core.adopt(fact_listings=fact)
+
+    observed = {"staging_unique_id": done["staging_unique_id"], "staging_valid_price": seen["invalid_price"],
+                **{f"non_empty_{t}": counts[t] for t in CORE_TABLES}}
+    gate = core_gate(spark, observed)
+    publish = {
+        "duplicates": lambda: warehouse.write_counted(core.fact_duplicate_listing_ids(), "core",
+                                                      "fact_duplicate_listing_ids"),
+        "gate": lambda: warehouse.write(gate, "core", "core_quality_gate"),
+    }
+    if all(passes(rule, observed[name]) for name, rule in CORE_CHECKS):
+        publish.update({m: (lambda m=m: warehouse.export_csv(getattr(core, m)(), m)) for m in PUBLISHED_MARTS})
+    done = run_concurrently(publish)
+    if done["duplicates"][1]:
+        log.warning("fact_listings grain: %d listing ids occur in more than one row", done["duplicates"][1])
     enforce(gate)
-
-    for mart in PUBLISHED_MARTS:
-        table = warehouse.write(getattr(core, mart)(), "gold", mart)
-        counts[mart] = table.count()
-        warehouse.export_csv(getattr(core, mart)(), mart)
+    counts.update({m: done[m] for m in PUBLISHED_MARTS})
     return _counts(spark, counts)
 
 
@@ -93,29 +112,40 @@ def run_enrichment_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFra
     """Enrichment over an already refreshed warehouse; returns rows per written table."""
     counts: dict[str, int] = {}
     model = ListingsModel.from_clean(spark, warehouse.read("staging", "staging_listings"))
-    model.adopt(**{name: warehouse.read("core", name) for name, _, _ in LABEL_DIMENSIONS})
-    model.adopt(dim_host=warehouse.read("core", "dim_host"), fact_listings=warehouse.read("core", "fact_listings"))
-
-    for attr, layer, name in [
-        ("text_features", "staging", "listing_text_features"),
-        ("dim_availability_bucket", "core", "dim_availability_bucket"),
-        ("core_listing_text_features", "core", "core_listing_text_features"),
-        ("fact_listings_enriched", "core", "fact_listings_enriched"),
-    ]:
-        table = warehouse.write(getattr(model, attr), layer, name)
-        model.adopt(**{attr: table})
-        counts[name] = table.count()
-    gold = {}
-    for name in GOLD_TABLES:
-        gold[name] = warehouse.write(getattr(model, name)(), "gold", name)
-        counts[name] = gold[name].count()
-
-    tables = {"listing_text_features": model.text_features,
-              "core_listing_text_features": model.core_listing_text_features,
-              "fact_listings_enriched": model.fact_listings_enriched, **gold}
-    gate = warehouse.write(enrichment_checks(spark, tables, model.fact_listings, model.core_listing_text_features),
-                           "core", "enrichment_quality_gate")
-    enforce(gate)
+    model.adopt(**{name: warehouse.read("core", name) for name in CORE_TABLES})
+
+    done = run_concurrently({
+        "listing_text_features": lambda: warehouse.write_counted(model.text_features, "staging",
+                                                                 "listing_text_features"),
+        "dim_availability_bucket": lambda: warehouse.write_counted(model.dim_availability_bucket, "core",
+                                                                   "dim_availability_bucket"),
+        "min_price_winsor": lambda: model.fact_listings.agg(F.min("price_winsor")).first()[0],
+    })
+    model.adopt(text_features=done["listing_text_features"][0],
+                dim_availability_bucket=done["dim_availability_bucket"][0])
+    counts["listing_text_features"] = done["listing_text_features"][1]
+    counts["dim_availability_bucket"] = done["dim_availability_bucket"][1]
+    min_price = done["min_price_winsor"]
+
+    done = run_concurrently({
+        "core_listing_text_features": lambda: warehouse.write_observed(
+            model.core_listing_text_features, "core", "core_listing_text_features", flags=flag_total()),
+        "fact_listings_enriched": lambda: warehouse.write_observed(
+            model.fact_listings_enriched, "core", "fact_listings_enriched"),
+    })
+    model.adopt(core_listing_text_features=done["core_listing_text_features"][0],
+                fact_listings_enriched=done["fact_listings_enriched"][0])
+    counts["core_listing_text_features"] = int(done["core_listing_text_features"][1]["rows"])
+    counts["fact_listings_enriched"] = int(done["fact_listings_enriched"][1]["rows"])
+    flags = done["core_listing_text_features"][1]["flags"]
+
+    done = run_concurrently({name: (lambda n=name: warehouse.write_counted(getattr(model, n)(), "gold", n))
+                             for name in GOLD_TABLES})
+    counts.update({name: done[name][1] for name in GOLD_TABLES})
+
+    observed = {**{f"non_empty_{t}": counts[t] for t in ENRICHMENT_TABLES},
+                "min_price_winsor_positive": min_price, "wifi_plus_pool": flags}
+    enforce(warehouse.write(enrichment_gate(spark, observed), "core", "enrichment_quality_gate"))
     return _counts(spark, counts)
 
 
@@ -123,12 +153,13 @@ def run_document_flatten(spark: SparkSession, documents: DataFrame, warehouse: W
     """Four flat staging tables from landed documents; unparsable documents are set aside."""
     flattener = DocumentFlattener(documents)
     flattener.__dict__["routed"] = materialize(flattener.routed, "routed_documents")
-    counts: dict[str, int] = {}
-    for name, df in flattener.flat_tables().items():
-        counts[name] = warehouse.write(df, "staging", name).count()
-    unparsable = warehouse.write(flattener.unparsable().select("doc_id", "file_name", "route", "payload"),
-                                 "staging", "external_unparsable")
-    counts["unparsable"] = unparsable.count()
+    tables = {**flattener.flat_tables(),
+              "unparsable": flattener.unparsable().select("doc_id", "file_name", "route", "payload")}
+    done = run_concurrently({
+        name: (lambda n=name, df=df: warehouse.write_counted(
+            df, "staging", "external_unparsable" if n == "unparsable" else n))
+        for name, df in tables.items()})
+    counts = {name: done[name][1] for name in tables}
     return _counts(spark, counts)
 
 

@@ -7,7 +7,10 @@ is built from stored data rather than from the lineage of the layer below.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from lodgeflow.session import warehouse_root
 from lodgeflow.sources.csv import write_csv_export
@@ -34,11 +37,39 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_counted(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, int]:
+        """Replace a table and return it with its row count, observed during the write."""
+        table, seen = self.write_observed(df, layer, name)
+        return table, int(seen["rows"])
+
+    def write_observed(self, df: DataFrame, layer: str, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Replace a table, observing ``rows`` and any named aggregate ``metrics`` during the write."""
+        path = self.path(layer, name)
+        seen = Observation(f"observed_{layer}_{name}")
+        exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
+        df.observe(seen, *exprs).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path), dict(seen.get)
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def export_csv(self, df: DataFrame, name: str, single_file: bool = True) -> str:
-        """Headered CSV export; one file in the frame's order for (small) marts."""
-        path = self.export_path(name)
-        write_csv_export(df, path, single_file=single_file)
-        return path
+    def export_csv(self, df: DataFrame, name: str, single_file: bool = True) -> int:
+        """Headered CSV export (one file in the frame's order for small marts); returns its rows."""
+        seen = Observation(f"rows_export_{name}")
+        write_csv_export(df.observe(seen, F.count(F.lit(1)).alias("rows")), self.export_path(name),
+                         single_file=single_file)
+        return int(seen.get["rows"])
+
+
+def run_concurrently(actions: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions (table writes, exports) as concurrent jobs.
+
+    Small jobs leave most task slots idle; submitting independent ones together
+    lets the scheduler fill the slots. Results are returned by name; the first
+    failure is raised after all actions have finished.
+    """
+    if not actions:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in actions.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -35,11 +35,25 @@ def norm(v, digits: int = 6):
 
 
 def rows_of(records) -> list[tuple]:
-    return [tuple(norm(x) for x in r) for r in records]
+    return [tuple(norm(x, 12) for x in r) for r in records]
 
 
 def _key(r):
-    return tuple((x is None, str(x)) for x in r)
+    return tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in r)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple], ordered: bool = False) -> bool:
+    if not ordered:
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    return len(got) == len(want) and all(_close(a, b) for a, b in zip(got, want))
 
 
 def sql_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -48,11 +62,9 @@ def sql_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(df, folder: str, sql: str, ordered: bool = False) -> None:
-    """The Spark result equals the SQL result: same columns, same rows (as bags)."""
+    """The Spark result equals the SQL result: same columns, same rows (as bags unless ordered)."""
     got = rows_of(df.collect())
     cols, want = sql_rows(folder, sql)
     assert df.columns == cols
-    if ordered:
-        assert got == want
-    else:
-        assert sorted(got, key=_key) == sorted(want, key=_key)
+    assert same_rows(got, want, ordered), (
+        [r for r in got if r not in want][:3], [r for r in want if r not in got][:3])
