@@ -165,7 +165,7 @@ class ListingsModel:
     def priced(self) -> DataFrame:
         rows = priced_listings(self.raw_latest)
         if self._materialize:
-            rows = materialize(rows, "priced_listings")
+            rows, self.clean_rows = materialize(rows, "priced_listings")
         return rows
 
     @property
@@ -224,7 +224,8 @@ class ListingsModel:
     @cached_property
     def dim_host(self) -> DataFrame:
         """Distinct (host_id, host_name) pairs keyed by the dense rank of host_id (NULL as -1)."""
-        pairs = self.clean.select("host_id", "host_name").distinct()
+        clean = self.clean
+        pairs = clean.select("host_id", "host_name").distinct()
         keyed = dense_rank_in_ranges(pairs, F.coalesce(F.col("host_id"), F.lit(-1)), "host_key",
                                      rows_hint=self.clean_rows)
         return keyed.select("host_key", "host_id", "host_name")

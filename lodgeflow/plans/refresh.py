@@ -152,7 +152,7 @@ def run_enrichment_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFra
 def run_document_flatten(spark: SparkSession, documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Four flat staging tables from landed documents; unparsable documents are set aside."""
     flattener = DocumentFlattener(documents)
-    flattener.__dict__["routed"] = materialize(flattener.routed, "routed_documents")
+    flattener.__dict__["routed"] = materialize(flattener.routed, "routed_documents")[0]
     tables = {**flattener.flat_tables(),
               "unparsable": flattener.unparsable().select("doc_id", "file_name", "route", "payload")}
     done = run_concurrently({

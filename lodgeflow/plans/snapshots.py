@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lodgeflow.operators.dedup import keep_first
-from lodgeflow.session import fresh_dir, warehouse_root
+from lodgeflow.session import fresh_dir, path_exists, warehouse_root
 from lodgeflow.sources.csv import read_csv_export, write_csv_export
 from lodgeflow.sources.snapshots import DATE_COL, latest_snapshot, newest_dates, read_store, write_snapshot
 from lodgeflow.sources.tables import LISTING_COLUMNS, RAW_LISTING_COLUMNS, listings_raw
@@ -84,12 +84,8 @@ class ListingStateTable:
         self.root = root.rstrip("/")
 
     def _ledger(self) -> list:
-        try:
-            return self.spark.read.parquet(f"{self.root}/ledger").collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        path = f"{self.root}/ledger"
+        return self.spark.read.parquet(path).collect() if path_exists(self.spark, path) else []
 
     def current(self) -> DataFrame | None:
         ledger = self._ledger()

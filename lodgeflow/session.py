@@ -79,12 +79,23 @@ def fresh_dir(base: str, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def materialize(df, purpose: str):
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds several consumers: the lineage is cut, and
-    later scans read only the columns they need.
+    later scans read only the columns they need. Returns the stored frame and its
+    row count, observed during the write.
     """
+    from pyspark.sql import Observation, functions as F
+
     path = fresh_dir(checkpoint_root(df.sparkSession), purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    seen = Observation(f"materialized_{uuid.uuid4().hex[:8]}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return df.sparkSession.read.parquet(path), int(seen.get["rows"])

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.functions.parsing import parse_number
 from lodgeflow.functions.validation import json_probe
+from lodgeflow.session import path_exists
 from lodgeflow.sources.tables import table_path
 from lodgeflow.streaming.rollup import latest_keys, parquet_stream, run_keyed_rollup, stream_home
 
@@ -28,13 +29,9 @@ FETCH_STATUS_SCHEMA = ("job_seq bigint, attempts bigint, last_attempt int, last_
                        "last_requested_at timestamp_ntz")
 
 
-def _logged(spark: SparkSession, home: str, keys: list[str], empty_schema: str):
-    try:
-        return latest_keys(spark, home, keys)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+def _logged(spark: SparkSession, home: str, keys: list[str]):
+    """Latest value per key, or None when no batch has been logged yet."""
+    return latest_keys(spark, home, keys) if path_exists(spark, f"{home}/log") else None
 
 
 def snapshot_metrics(spark: SparkSession, table: str, max_files_per_trigger: int | None = None,
@@ -47,7 +44,7 @@ def snapshot_metrics(spark: SparkSession, table: str, max_files_per_trigger: int
     run_keyed_rollup(rows, ["snapshot_date", "id"],
                      [F.count("*").alias("lines"), F.min(F.struct("src_line", priced.alias("priced"))).alias("first")],
                      home)
-    keyed = _logged(spark, home, ["snapshot_date", "id"], SNAPSHOT_METRICS_SCHEMA)
+    keyed = _logged(spark, home, ["snapshot_date", "id"])
     if keyed is None:
         return spark.createDataFrame([], SNAPSHOT_METRICS_SCHEMA)
     return (keyed.groupBy("snapshot_date")
@@ -67,7 +64,7 @@ def document_landing(spark: SparkSession, table: str, max_files_per_trigger: int
                      [F.count("*").alias("documents"), F.count_if(~F.col("_valid")).alias("unparsable"),
                       F.max("fetched_at").alias("last_fetched_at")],
                      home)
-    keyed = _logged(spark, home, ["source", "file_name"], DOCUMENT_LANDING_SCHEMA)
+    keyed = _logged(spark, home, ["source", "file_name"])
     if keyed is None:
         return spark.createDataFrame([], DOCUMENT_LANDING_SCHEMA)
     return (keyed.groupBy("source")
@@ -88,7 +85,7 @@ def fetch_status(spark: SparkSession, table: str, max_files_per_trigger: int | N
                      [F.max(F.struct("attempt", "status_code")).alias("outcome"),
                       F.max(ok).alias("ok"), F.max("requested_at").alias("requested_at")],
                      home)
-    keyed = _logged(spark, home, ["job_seq", "attempt_id"], FETCH_STATUS_SCHEMA)
+    keyed = _logged(spark, home, ["job_seq", "attempt_id"])
     if keyed is None:
         return spark.createDataFrame([], FETCH_STATUS_SCHEMA)
     last = F.max(F.col("outcome"))
