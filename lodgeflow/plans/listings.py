@@ -31,9 +31,9 @@ from lodgeflow.operators.quantiles import (approx_median, approx_quantiles, clip
                                            exact_quantiles, quantile_bounds)
 from lodgeflow.operators.stats import complete_pairs, pearson
 from lodgeflow.operators.topk import numbered, top_k
-from lodgeflow.session import materialize
+from lodgeflow.session import input_version, materialize, path_exists
 from lodgeflow.sources.snapshots import latest_snapshot
-from lodgeflow.sources.tables import LISTING_COLUMNS, listings_raw
+from lodgeflow.sources.tables import LISTING_COLUMNS, listings_raw, table_path
 
 UNKNOWN = "UNKNOWN"
 WINSOR_LOW, WINSOR_HIGH = 0.01, 0.99
@@ -105,6 +105,10 @@ def listing_text_features(clean: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------- model
 
+# Staging built from an input in this process, by (session, input version).
+_STAGED: dict = {}
+
+
 class ListingsModel:
     """Lazy tables of the warehouse for one copy of the listings export."""
 
@@ -124,9 +128,23 @@ class ListingsModel:
 
         The priced staging rows feed the bounds, every dimension and the fact, so
         they are written once to the shared checkpoint folder instead of re-running
-        the scan, shuffle and dedup for each consumer.
+        the scan, shuffle and dedup for each consumer. Within a session, models of
+        an unchanged input reuse that staging (keyed by the input files' paths,
+        sizes and modification times).
         """
-        return cls(spark, raw_latest=latest_snapshot(listings_raw(spark, source_dir)), materialize=True)
+        key = (id(spark), input_version(spark, table_path(source_dir, "listings_raw")))
+        staged = _STAGED.get(key)
+        if staged is not None and path_exists(spark, staged["path"]):
+            priced = spark.read.parquet(staged["path"])
+            model = cls(spark, raw_latest=staged["raw_latest"], bounds=staged["bounds"],
+                        clean_rows=staged["rows"])
+            model.adopt(priced=priced)
+            return model
+        model = cls(spark, raw_latest=latest_snapshot(listings_raw(spark, source_dir)), materialize=True)
+        model.bounds
+        _STAGED[key] = {"path": model.priced_path, "raw_latest": model.raw_latest, "bounds": model.bounds,
+                        "rows": model.clean_rows}
+        return model
 
     @classmethod
     def from_clean(cls, spark: SparkSession, clean: DataFrame, clean_rows: int | None = None) -> "ListingsModel":
@@ -165,7 +183,8 @@ class ListingsModel:
     def priced(self) -> DataFrame:
         rows = priced_listings(self.raw_latest)
         if self._materialize:
-            rows, self.clean_rows = materialize(rows, "priced_listings")
+            stored = materialize(rows, "priced_listings")
+            rows, self.clean_rows, self.priced_path = stored.frame, stored.rows, stored.path
         return rows
 
     @property

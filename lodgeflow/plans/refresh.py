@@ -17,6 +17,7 @@ the same tables. Each layer is built from the tables written before it.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark import StorageLevel
@@ -28,9 +29,9 @@ from lodgeflow.plans.files import validate_files
 from lodgeflow.plans.listings import LABEL_DIMENSIONS, ListingsModel, dedup_first, typed_listings
 from lodgeflow.plans.quality import (CORE_CHECKS, CORE_TABLES, ENRICHMENT_TABLES, core_gate, duplicated_ids,
                                      enrichment_gate, flag_total, invalid_price, passes)
-from lodgeflow.session import materialize
+from lodgeflow.session import input_version, materialize
 from lodgeflow.sources.snapshots import latest_snapshot
-from lodgeflow.sources.tables import listings_raw, read_table
+from lodgeflow.sources.tables import listings_raw, read_table, table_path
 from lodgeflow.sources.warehouse import Warehouse, run_concurrently
 
 log = logging.getLogger(__name__)
@@ -152,7 +153,7 @@ def run_enrichment_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFra
 def run_document_flatten(spark: SparkSession, documents: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Four flat staging tables from landed documents; unparsable documents are set aside."""
     flattener = DocumentFlattener(documents)
-    flattener.__dict__["routed"] = materialize(flattener.routed, "routed_documents")[0]
+    flattener.__dict__["routed"] = materialize(flattener.routed, "routed_documents").frame
     tables = {**flattener.flat_tables(),
               "unparsable": flattener.unparsable().select("doc_id", "file_name", "route", "payload")}
     done = run_concurrently({
@@ -170,15 +171,30 @@ def run_file_validation(spark: SparkSession, files: DataFrame, warehouse: Wareho
 
 # --- queries of (session, input folder) -------------------------------------------------
 
+def _input_digest(spark: SparkSession, source_dir: str) -> str:
+    version = input_version(spark, table_path(source_dir, "listings_raw"))
+    return hashlib.sha256(repr(version).encode("utf-8")).hexdigest()
+
+
 def listings_elt_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily full refresh of the listings warehouse from the newest snapshot."""
-    return run_elt_refresh(spark, listings_raw(spark, source_dir), Warehouse(spark))
+    """Daily full refresh of the listings warehouse from the newest snapshot.
+
+    The refresh records which input version it built, so that the enrichment run
+    can tell whether the warehouse is current.
+    """
+    warehouse = Warehouse(spark)
+    warehouse.forget_build("listings_elt")
+    counts = run_elt_refresh(spark, listings_raw(spark, source_dir), warehouse)
+    warehouse.record_build("listings_elt", _input_digest(spark, source_dir))
+    return counts
 
 
 def listings_enrichment_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full refresh followed by the enrichment run; returns the enrichment tables' counts."""
+    """Enrichment run after a full refresh of the same input; the refresh runs first unless the
+    warehouse already holds it. Returns the enrichment tables' counts."""
     warehouse = Warehouse(spark)
-    run_elt_refresh(spark, listings_raw(spark, source_dir), warehouse)
+    if warehouse.built_from("listings_elt") != _input_digest(spark, source_dir):
+        listings_elt_refresh(spark, source_dir)
     return run_enrichment_refresh(spark, warehouse)
 
 

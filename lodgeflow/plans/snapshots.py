@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lodgeflow.operators.dedup import keep_first
 from lodgeflow.session import fresh_dir, path_exists, warehouse_root
 from lodgeflow.sources.csv import read_csv_export, write_csv_export
 from lodgeflow.sources.snapshots import DATE_COL, latest_snapshot, newest_dates, read_store, write_snapshot
@@ -100,16 +99,21 @@ class ListingStateTable:
         if any(r["snapshot_date"] == snapshot_date for r in ledger):
             return False
         version = max((r["version"] for r in ledger), default=0) + 1
-        first = keep_first(snapshot_rows.where(F.col("id").isNotNull()), ["id"], ["src_line"])
         day = F.lit(snapshot_date).cast("date")
-        incoming = first.select("id", day.alias("first_seen"), day.alias("last_seen"),
-                                F.lit(1).cast("long").alias("snapshots"), *STATE_VALUE_COLUMNS)
+        # Lines of the snapshot: one per id counts once, and the smallest line wins within the date.
+        incoming = snapshot_rows.where(F.col("id").isNotNull()).select(
+            "id", day.alias("first_seen"), day.alias("last_seen"), F.lit(None).cast("long").alias("snapshots"),
+            F.lit(1).alias("_new"), (-F.col("src_line")).alias("_rank"), *STATE_VALUE_COLUMNS)
         current = self.current()
-        combined = incoming if current is None else current.unionByName(incoming)
-        values = F.max_by(F.struct(*STATE_VALUE_COLUMNS), F.col("last_seen"))
+        combined = incoming
+        if current is not None:
+            combined = current.select("*", F.lit(0).alias("_new"), F.lit(0).cast("long").alias("_rank")) \
+                .unionByName(incoming)
+        values = F.max_by(F.struct(*STATE_VALUE_COLUMNS), F.struct("last_seen", "_rank"))
         state = (combined.groupBy("id")
                  .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
-                      F.sum("snapshots").cast("long").alias("snapshots"), values.alias("_v"))
+                      (F.coalesce(F.sum("snapshots"), F.lit(0)) + F.max("_new")).cast("long").alias("snapshots"),
+                      values.alias("_v"))
                  .select("id", "first_seen", "last_seen", "snapshots", *[F.col(f"_v.{c}").alias(c)
                                                                          for c in STATE_VALUE_COLUMNS]))
         state.write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a standalone session starts with. Adaptive execution re-plans joins and
 # shuffle sizes from measured statistics and splits skewed join partitions; the time
@@ -86,16 +87,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def materialize(df, purpose: str):
+class Materialized(NamedTuple):
+    frame: DataFrame
+    rows: int
+    path: str
+
+
+def materialize(df: DataFrame, purpose: str) -> Materialized:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds several consumers: the lineage is cut, and
-    later scans read only the columns they need. Returns the stored frame and its
-    row count, observed during the write.
+    later scans read only the columns they need. The row count is observed during
+    the write.
     """
     from pyspark.sql import Observation, functions as F
 
     path = fresh_dir(checkpoint_root(df.sparkSession), purpose)
     seen = Observation(f"materialized_{uuid.uuid4().hex[:8]}")
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return df.sparkSession.read.parquet(path), int(seen.get["rows"])
+    return Materialized(df.sparkSession.read.parquet(path), int(seen.get["rows"]), path)
+
+
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """Identity of a dataset's current content: (file path, size, modification time) of each file.
+
+    Read from the file system's metadata only; a rewritten or appended input gives a new value.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))

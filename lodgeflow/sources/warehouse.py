@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
-from lodgeflow.session import warehouse_root
+from lodgeflow.session import path_exists, warehouse_root
 from lodgeflow.sources.csv import write_csv_export
 
 LAYERS = ("raw", "staging", "core", "gold")
@@ -50,6 +50,24 @@ class Warehouse:
         df.observe(seen, *exprs).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path), dict(seen.get)
 
+    def record_build(self, job: str, input_digest: str) -> None:
+        """Note that ``job`` finished building the warehouse from the input with this digest."""
+        self.spark.createDataFrame([(job, input_digest)], "job string, input_digest string") \
+            .write.mode("overwrite").parquet(f"{self.root}/builds/{job}")
+
+    def forget_build(self, job: str) -> None:
+        """Mark ``job``'s build as unfinished before it rewrites its tables."""
+        self.spark.createDataFrame([], "job string, input_digest string") \
+            .write.mode("overwrite").parquet(f"{self.root}/builds/{job}")
+
+    def built_from(self, job: str) -> str | None:
+        """Digest of the input that ``job`` last finished building from, if any."""
+        path = f"{self.root}/builds/{job}"
+        if not path_exists(self.spark, path):
+            return None
+        row = self.spark.read.parquet(path).first()
+        return row["input_digest"] if row else None
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 

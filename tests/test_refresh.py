@@ -89,3 +89,12 @@ def test_document_flatten_counts(spark, data_root, tmp_path):
     for name in ["external_ip", "external_headers", "external_pages", "external_page_links"]:
         assert warehouse.read("staging", name).count() == counts[name]
     assert warehouse.read("staging", "external_unparsable").count() == counts["unparsable"]
+
+
+def test_enrichment_rebuilds_when_the_input_changed(spark, data_root):
+    from lodgeflow.plans.refresh import listings_elt_refresh, listings_enrichment_refresh
+    listings_elt_refresh(spark, f"{data_root}/odd")
+    other = f"{data_root}/sf0.001"
+    assert_same_rows(listings_enrichment_refresh(spark, other), other, refresh_sql.LISTINGS_ENRICHMENT_REFRESH_SQL)
+    again = listings_enrichment_refresh(spark, other)
+    assert_same_rows(again, other, refresh_sql.LISTINGS_ENRICHMENT_REFRESH_SQL)
