@@ -1,0 +1,50 @@
+"""HTTP transport for extraction jobs, as a small per-request helper.
+
+A transport is a function ``(method, url, params, headers, json_body, timeout)
+-> (status_code, content_type, body, error)``: status, media type and body
+when a response arrived, or ``(None, None, None, error text)`` when none did.
+The default uses the standard library; tests and offline runs pass their own.
+"""
+
+from __future__ import annotations
+
+import sys
+import urllib.error
+import urllib.parse
+import urllib.request
+
+from pyspark import cloudpickle
+
+# Python workers receive this module's functions by value, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Request header sent unless a job's own headers replace it.
+DEFAULT_HEADERS = {"User-Agent": "Mozilla/5.0 (compatible; listings-extractor/1.0)"}
+
+
+def http_transport(method: str, url: str, params: dict | None, headers: dict | None, json_body: str | None,
+                   timeout: float = 20.0) -> tuple:
+    """One HTTP request with the standard library."""
+    if params:
+        sep = "&" if urllib.parse.urlparse(url).query else "?"
+        url = url + sep + urllib.parse.urlencode(params)
+    data = None
+    all_headers = {**DEFAULT_HEADERS, **(headers or {})}
+    if method == "POST" and json_body is not None:
+        data = json_body.encode("utf-8")
+        all_headers.setdefault("Content-Type", "application/json")
+    request = urllib.request.Request(url, data=data, method=method, headers=all_headers)
+    try:
+        with urllib.request.urlopen(request, timeout=timeout) as resp:
+            return resp.status, resp.headers.get_content_type(), resp.read().decode("utf-8", "replace"), None
+    except urllib.error.HTTPError as exc:
+        body = exc.read().decode("utf-8", "replace") if exc.fp else None
+        return exc.code, exc.headers.get_content_type() if exc.headers else None, body, None
+    except (urllib.error.URLError, OSError, ValueError) as exc:
+        return None, None, None, f"{type(exc).__name__}: {exc}"
+
+
+def backoff_seconds(attempt: int, low: float = 1.0, high: float = 8.0) -> float:
+    """Wait after failed attempt ``attempt`` (1-based): exponential, bounded to [low, high]."""
+    return min(high, max(low, 2.0 ** (attempt - 1)))
+

@@ -1,0 +1,100 @@
+"""Live extraction: send each job's requests and record every attempt.
+
+The job list is spread over a fixed number of partitions (which caps the
+number of concurrent requests) and each task calls the transport for its
+jobs with ``mapInPandas``: up to three attempts, an exponential wait of 1 to
+8 seconds between them, any failure (4xx included) retried. The output has
+the layout of the recorded transport table, so ``ExtractionRun`` turns it
+into statuses, landed documents and manifest rows exactly as in a replay.
+
+Requests are side effects: a retried task sends its requests again, so write
+the attempts table once (``fetch_to_table``) and build everything else from
+the stored table. Attempt ids are derived from the job and attempt number,
+so a rerun of the same job list produces the same ids.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+import time
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from lodgeflow.functions.transport import backoff_seconds, http_transport
+from lodgeflow.plans.ingest import JOB_TYPES, MAX_ATTEMPTS, ExtractionRun
+
+# Python workers receive the request loop by value, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ATTEMPTS_SCHEMA = ("attempt_id bigint, job_seq bigint, url string, attempt int, requested_at timestamp_ntz, "
+                   "status_code int, error string, content_type string, body string")
+
+
+def _request_plan(row) -> tuple[str, str] | None:
+    """(method, url) to send for a job, or None when the job sends nothing."""
+    if (row["enabled"] is not None and not bool(row["enabled"])) or row["type"] not in JOB_TYPES:
+        return None
+    if row["type"] == "api":
+        if row["endpoint"] is None:
+            return None
+        method = "GET" if (row["method"] or "GET").upper() == "GET" else "POST"
+        return method, row["endpoint"]
+    if row["url"] is None:
+        return None
+    return "GET", row["url"]
+
+
+def make_fetcher(transport: Callable = http_transport, sleep: Callable[[float], None] = time.sleep,
+                 clock: Callable[[], dt.datetime] = lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                 timeout: float = 20.0) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The per-partition function that sends the requests of a batch of jobs."""
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for jobs in batches:
+            out = []
+            for row in jobs.to_dict("records"):
+                plan = _request_plan(row)
+                if plan is None:
+                    continue
+                method, url = plan
+                params = dict(row["params"]) if row.get("params") is not None else None
+                headers = dict(row["headers"]) if row.get("headers") is not None else None
+                for attempt in range(1, MAX_ATTEMPTS + 1):
+                    at = clock()
+                    status, ctype, body, error = transport(method, url, params, headers, row.get("json"), timeout)
+                    out.append((int(row["job_seq"]) * MAX_ATTEMPTS + attempt - 1, int(row["job_seq"]), url,
+                                attempt, at, status, error, ctype, body))
+                    if status is not None and 200 <= status <= 299:
+                        break
+                    if attempt < MAX_ATTEMPTS:
+                        sleep(backoff_seconds(attempt))
+            yield pd.DataFrame(out, columns=["attempt_id", "job_seq", "url", "attempt", "requested_at",
+                                             "status_code", "error", "content_type", "body"])
+
+    return fetch
+
+
+def fetch_attempts(jobs: DataFrame, transport: Callable = http_transport, partitions: int = 8,
+                   sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Lazy attempts table of a job list; ``partitions`` bounds the concurrent requests."""
+    cols = ["job_seq", "type", "enabled", "endpoint", "url", "method", "params", "headers", "json"]
+    spread = jobs.select(*cols).repartition(partitions, "job_seq")
+    return spread.mapInPandas(make_fetcher(transport, sleep), ATTEMPTS_SCHEMA)
+
+
+def fetch_to_table(jobs: DataFrame, path: str, transport: Callable = http_transport, partitions: int = 8,
+                   sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Send the requests once, store the attempts and return the stored table."""
+    fetch_attempts(jobs, transport, partitions, sleep).write.mode("overwrite").parquet(path)
+    return jobs.sparkSession.read.parquet(path)
+
+
+def live_run(jobs: DataFrame, attempts_path: str, transport: Callable = http_transport,
+             partitions: int = 8, sleep: Callable[[float], None] = time.sleep) -> ExtractionRun:
+    """Fetch the job list now and return the run built on the stored attempts."""
+    return ExtractionRun(jobs, fetch_to_table(jobs, attempts_path, transport, partitions, sleep))
+

@@ -48,3 +48,23 @@ def read_csv_export(spark: SparkSession, path: str, tokens: list[str] = MISSING_
         c = F.col(f"`{name}`")
         cols.append(F.when(~c.isin(*tokens), c).alias(normalize_header(name)))
     return raw.select(*cols)
+
+
+# Types of the typed columns of a listings export line; the other columns stay text.
+LISTING_TYPES = {
+    "id": "bigint", "host_id": "bigint", "number_of_reviews": "bigint", "reviews_per_month": "double",
+    "calculated_host_listings_count": "bigint", "availability_365": "bigint",
+}
+
+
+def read_listings_export(spark: SparkSession, path: str, snapshot_date) -> DataFrame:
+    """One day's listings export (CSV) as snapshot rows: normalised headers, missing-value
+    markers as NULL, lenient types, the copy date, and ``src_line`` in file order.
+
+    A multi-line CSV file is read by one task, so ``monotonically_increasing_id`` rises
+    with the line order inside each file; it orders lines, it does not number them densely.
+    """
+    rows = read_csv_export(spark, path)
+    typed = [F.col(c).try_cast(LISTING_TYPES[c]).alias(c) if c in LISTING_TYPES else F.col(c) for c in rows.columns]
+    return rows.select(F.lit(snapshot_date).cast("date").alias("snapshot_date"),
+                       (F.monotonically_increasing_id() + 1).alias("src_line"), *typed)

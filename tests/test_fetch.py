@@ -1,0 +1,72 @@
+"""Live extraction with an injected transport: attempts, retries, waits and the resulting run."""
+
+import sys
+
+import pytest
+from pyspark import cloudpickle
+
+from lodgeflow.plans.fetch import fetch_attempts, live_run
+
+# The fake transport below runs in Python workers, which receive this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+JOB_SCHEMA = ("job_seq bigint, type string, name string, enabled boolean, endpoint string, url string, "
+              "method string, params map<string,string>, headers map<string,string>, json string")
+
+# Made-up endpoints and responses; no request leaves the process.
+SCRIPT = {
+    "http://api/ok": [(200, "application/json", '{"ok": true}', None)],
+    "http://api/flaky": [(503, "text/plain", "busy", None), (None, None, None, "timeout"),
+                         (200, "application/json", "[1]", None)],
+    "http://api/404": [(404, "text/html", "missing", None)] * 3,
+    "http://site/page": [(200, "text/html", "<title>T</title><a href='/x'>x</a>", None)],
+}
+
+
+def fake_transport(method, url, params, headers, json_body, timeout):
+    calls = fake_transport.calls.setdefault(url, 0)
+    fake_transport.calls[url] = calls + 1
+    script = SCRIPT[url]
+    status, ctype, body, error = script[min(calls, len(script) - 1)]
+    if url == "http://api/ok":
+        assert method == "POST" and json_body == '{"q": 1}' and params == {"a": "1"}
+    return status, ctype, body, error
+
+
+fake_transport.calls = {}
+
+
+def no_wait(seconds):
+    assert 1.0 <= seconds <= 8.0
+
+
+@pytest.fixture()
+def jobs(spark):
+    rows = [
+        (1, "api", "ok", None, "http://api/ok", None, "put", {"a": "1"}, None, '{"q": 1}'),
+        (2, "api", "flaky", True, "http://api/flaky", None, None, None, None, None),
+        (3, "api", "gone", True, "http://api/404", None, "GET", None, None, None),
+        (4, "scrape", "python_org_home", True, None, "http://site/page", None, None, {"User-Agent": "x"}, None),
+        (5, "api", "off", False, "http://api/ok", None, None, None, None, None),
+        (6, "rss", "feed", True, "http://api/ok", None, None, None, None, None),
+    ]
+    return spark.createDataFrame(rows, JOB_SCHEMA)
+
+
+def test_attempts_follow_the_retry_policy(jobs):
+    attempts = fetch_attempts(jobs, fake_transport, partitions=2, sleep=no_wait).collect()
+    by_job = {}
+    for a in attempts:
+        by_job.setdefault(a["job_seq"], []).append((a["attempt"], a["status_code"], a["error"]))
+    assert sorted(by_job) == [1, 2, 3, 4]
+    assert sorted(by_job[2]) == [(1, 503, None), (2, None, "timeout"), (3, 200, None)]
+    assert sorted(by_job[3]) == [(1, 404, None), (2, 404, None), (3, 404, None)]
+    assert len({a["attempt_id"] for a in attempts}) == len(attempts)
+
+
+def test_live_run_statuses(spark, jobs, tmp_path):
+    run = live_run(jobs, str(tmp_path / "attempts"), fake_transport, partitions=2, sleep=no_wait)
+    status = {r["job_seq"]: (r["status"], r["attempts"]) for r in run.statuses().collect()}
+    assert status == {1: ("ok", 1), 2: ("ok", 3), 3: ("error", 3), 4: ("ok", 1), 5: ("skipped", 0), 6: ("error", 0)}
+    docs = {r["job_seq"]: r["document"] for r in run.documents().collect()}
+    assert set(docs) == {1, 2, 4} and '"href":"/x"' in docs[4].replace(" ", "")

@@ -77,3 +77,22 @@ def test_hostile_csv_roundtrip(spark, tmp_path):
     assert back[2] == (2, None, None, "tab\there", None)
     assert back[3] == (3, None, None, "\r\nwindows", None)
     assert back[4] == (4, "日本語 🏠", "none", None, 2.0)
+
+
+def test_export_ingestion_keeps_line_order(spark, data_root, tmp_path):
+    from lodgeflow.sources.csv import read_listings_export, write_csv_export
+    from lodgeflow.plans.snapshots import hostile_header
+    from lodgeflow.sources.tables import LISTING_COLUMNS
+    rows = latest_snapshot(listings_raw(spark, f"{data_root}/odd")).orderBy("src_line")
+    export = rows.select(*LISTING_COLUMNS)
+    write_csv_export(export.toDF(*[hostile_header(c) for c in export.columns]), str(tmp_path / "csv"), single_file=True)
+    day = dt.date(2026, 12, 1)
+    back = read_listings_export(spark, str(tmp_path / "csv"), day)
+    store = str(tmp_path / "store")
+    write_snapshot(back, store, day)
+    stored = read_store(spark, store).orderBy("src_line").collect()
+    original = rows.collect()
+    assert len(stored) == len(original)
+    for got, want in zip(stored, original):
+        assert got["snapshot_date"] == day and got["id"] == want["id"] and got["price"] == (
+            None if want["price"] in ("", "N/A", "NaN", "NULL", "null", "None", "NA", "nan") else want["price"])
