@@ -10,7 +10,7 @@ for any boundaries; the quantiles only balance the ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 
 def label_keys(df: DataFrame, col: str, key: str, missing: str = "UNKNOWN") -> DataFrame:
@@ -20,14 +20,19 @@ def label_keys(df: DataFrame, col: str, key: str, missing: str = "UNKNOWN") -> D
 
 
 def _range_index(c: Column, boundaries: list) -> Column:
-    idx = F.lit(0)
-    for b in boundaries:
-        idx = idx + F.when(c >= F.lit(b), 1).otherwise(0)
-    return idx
+    """Number of boundaries <= c, as one flat CASE (one branch per sorted boundary)."""
+    if not boundaries:
+        return F.lit(0)
+    idx = F.when(c < F.lit(boundaries[0]), F.lit(0))
+    for i, b in enumerate(boundaries[1:], start=1):
+        idx = idx.when(c < F.lit(b), F.lit(i))
+    return idx.otherwise(F.lit(len(boundaries)))
 
 
-# Rows one ranking task should handle at most when the input size is known.
+# Rows one ranking task should handle at most when the input size is known, and the
+# most ranges used (beyond it, ranges grow past ROWS_PER_RANGE keys each).
 ROWS_PER_RANGE = 2_000_000
+MAX_RANGES = 1024
 
 
 def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int | None = None,
@@ -43,11 +48,14 @@ def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int
             ranges = max(1, -(-rows_hint // ROWS_PER_RANGE))
         else:
             ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(ranges, MAX_RANGES)
     staged = df.withColumn("_rank_value", rank_col)
     boundaries: list = []
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
-        boundaries = sorted(set(staged.stat.approxQuantile("_rank_value", probs, rank_error)))
+        found = staged.stat.approxQuantile("_rank_value", probs, rank_error)
+        integral = isinstance(staged.schema["_rank_value"].dataType, (T.LongType, T.IntegerType, T.ShortType))
+        boundaries = sorted({int(b) if integral else b for b in found})
     staged = staged.withColumn("_rank_range", _range_index(F.col("_rank_value"), boundaries))
     # Distinct key values per range and the running total of earlier ranges: at most
     # len(boundaries) + 1 rows, so the offsets table is broadcast.

@@ -26,6 +26,15 @@ def test_listings_path_stays_in_the_jvm(spark, data_root):
 
 
 def test_host_keys_are_ranked_per_range(spark, data_root):
-    text = plan_text(ListingsModel.from_source(spark, f"{data_root}/sf0.001").dim_host)
+    clean = ListingsModel.from_source(spark, f"{data_root}/sf0.001").clean
+    large = ListingsModel.from_clean(spark, clean, clean_rows=10 ** 9)
+    text = plan_text(large.dim_host)
     window_lines = [line for line in text.splitlines() if "Window [dense_rank" in line]
     assert window_lines and all("_rank_range" in line.split("dense_rank")[1] for line in window_lines)
+
+
+def test_small_host_sets_use_one_bounded_range(spark, data_root):
+    from lodgeflow.operators.keys import ROWS_PER_RANGE
+    model = ListingsModel.from_source(spark, f"{data_root}/sf0.001")
+    assert model.clean_rows is not None and model.clean_rows <= ROWS_PER_RANGE
+    assert "Window [dense_rank" in plan_text(model.dim_host)
