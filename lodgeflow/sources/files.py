@@ -42,3 +42,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         return files
     extra = spark.createDataFrame([(p, bytearray(), None) for p in empty], FILES_SCHEMA)
     return files.unionByName(extra)
+
+
+def read_json_documents(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
+    """Landed documents of one folder (not its subfolders): one row per file whose name matches
+    ``pattern``, with a row id, the file name and the whole text, ready for the flatteners."""
+    docs = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern)
+    return docs.select(F.monotonically_increasing_id().alias("doc_id"),
+                       F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("payload"))

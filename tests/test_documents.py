@@ -94,3 +94,22 @@ def test_edge_documents(spark):
     assert [r["doc_id"] for r in flat.unparsable().collect()] == [4]
     routes = {r["doc_id"]: r["route"] for r in flat.routes_table().collect()}
     assert routes[10] is None and routes[11] is None and routes[8] == "page"
+
+
+def test_flatten_from_a_landing_folder(spark, tmp_path):
+    from lodgeflow.sources.files import read_json_documents
+    # Made-up landed documents written as files.
+    folder = tmp_path / "external"
+    folder.mkdir()
+    (folder / "httpbin_get_ip_20250901T000000Z.json").write_text('{\n  "origin": "203.0.113.9"\n}', encoding="utf-8")
+    (folder / "httpbin_get_headers_20250901T000001Z.json").write_text('{"headers": {"Host": "h"}}', encoding="utf-8")
+    (folder / "python_org_home_20250901T000002Z.json").write_text(
+        '{"url": "u", "title": "Título", "links": [{"text": "á", "href": "/a"}], "length_html": 10}', encoding="utf-8")
+    (folder / "notes.txt").write_text("not a document", encoding="utf-8")
+    (folder / "nested").mkdir()
+    (folder / "nested" / "httpbin_get_ip_x.json").write_text('{"origin": "hidden"}', encoding="utf-8")
+    flat = documents.DocumentFlattener(read_json_documents(spark, str(folder)))
+    assert rows_of(flat.ip_rows().collect()) == [("203.0.113.9",)]
+    assert rows_of(flat.header_rows().collect()) == [("Host", "h")]
+    assert rows_of(flat.pages().collect()) == [("u", "Título", 10, "python_org_home_20250901T000002Z.json")]
+    assert rows_of(flat.page_links().collect()) == [("á", "/a", "python_org_home_20250901T000002Z.json")]
