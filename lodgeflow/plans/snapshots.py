@@ -81,24 +81,29 @@ class ListingStateTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     def _ledger(self) -> list:
-        path = f"{self.root}/ledger"
-        return self.spark.read.parquet(path).collect() if path_exists(self.spark, path) else []
+        """Merged dates and their versions (a few small rows), read once per table object."""
+        if self._entries is None:
+            path = f"{self.root}/ledger"
+            self._entries = [tuple(r) for r in self.spark.read.parquet(path).collect()] \
+                if path_exists(self.spark, path) else []
+        return self._entries
 
     def current(self) -> DataFrame | None:
         ledger = self._ledger()
         if not ledger:
             return None
-        version = max(r["version"] for r in ledger)
+        version = max(v for _, v in ledger)
         return self.spark.read.parquet(f"{self.root}/versions/v={version}")
 
     def merge(self, snapshot_rows: DataFrame, snapshot_date) -> bool:
         """Merge one snapshot's rows; returns False if that date was merged before."""
         ledger = self._ledger()
-        if any(r["snapshot_date"] == snapshot_date for r in ledger):
+        if any(d == snapshot_date for d, _ in ledger):
             return False
-        version = max((r["version"] for r in ledger), default=0) + 1
+        version = max((v for _, v in ledger), default=0) + 1
         day = F.lit(snapshot_date).cast("date")
         # Lines of the snapshot: one per id counts once, and the smallest line wins within the date.
         incoming = snapshot_rows.where(F.col("id").isNotNull()).select(
@@ -119,6 +124,7 @@ class ListingStateTable:
         state.write.mode("overwrite").parquet(f"{self.root}/versions/v={version}")
         self.spark.createDataFrame([(snapshot_date, version)], "snapshot_date date, version int") \
             .write.mode("append").parquet(f"{self.root}/ledger")
+        ledger.append((snapshot_date, version))
         return True
 
 
