@@ -21,12 +21,13 @@ import hashlib
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.operators.checks import enforce
 from lodgeflow.plans.documents import DocumentFlattener
 from lodgeflow.plans.files import validate_files
-from lodgeflow.plans.listings import LABEL_DIMENSIONS, ListingsModel, dedup_first, typed_listings
+from lodgeflow.plans.listings import (LABEL_DIMENSIONS, WINSOR_HIGH, WINSOR_LOW, ListingsModel, dedup_first,
+                                     typed_listings)
 from lodgeflow.plans.quality import (CORE_CHECKS, CORE_TABLES, ENRICHMENT_TABLES, core_gate, duplicated_ids,
                                      enrichment_gate, flag_total, invalid_price, passes)
 from lodgeflow.session import input_version, materialize
@@ -54,27 +55,32 @@ def _counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Full refresh from the newest snapshot in ``raw``; returns rows per written table.
 
-    Row counts and most gate observations are taken while each table is written,
-    so no table is scanned again just to be counted; tables that do not depend
-    on each other are written as concurrent jobs.
+    Row counts and most gate observations are taken while each table is written
+    (at the top of the write, where a retried task's update counts once), so no
+    table is scanned again just to be counted; the duplicate count comes from the
+    same aggregation as the clipping bounds. Tables that do not depend on each
+    other are written as concurrent jobs.
     """
     counts: dict[str, int] = {}
     latest = latest_snapshot(raw)
-    deduped = Observation("deduped_lines")
-    priced = (typed_listings(dedup_first(latest).observe(deduped, F.count(F.lit(1)).alias("rows")))
-              .where(F.col("price") > 0).persist(StorageLevel.MEMORY_AND_DISK))
-    staging = ListingsModel(spark, raw_latest=latest)
-    staging.adopt(priced=priced)
+    typed = typed_listings(dedup_first(latest)).persist(StorageLevel.MEMORY_AND_DISK)
+    positive = F.col("price") > 0
     done = run_concurrently({
         "raw_listings": lambda: warehouse.write_counted(latest, "raw", "raw_listings"),
-        "bounds": lambda: staging.bounds,
+        "staged": lambda: typed.agg(
+            F.percentile(F.when(positive, F.col("price")), [WINSOR_LOW, WINSOR_HIGH]).alias("q"),
+            F.count(F.lit(1)).alias("deduped"), F.count_if(positive).alias("priced")).first(),
     })
     counts["raw_listings"] = done["raw_listings"][1]
+    staged = done["staged"]
+    low, high = (staged["q"] or [None, None])
+    staging = ListingsModel(spark, raw_latest=latest, bounds=(low, high, staged["priced"]))
+    staging.adopt(priced=typed.where(positive))
     clean_t, seen = warehouse.write_observed(staging.clean, "staging", "staging_listings",
                                              invalid_price=invalid_price())
     counts["staging_listings"] = int(seen["rows"])
-    priced.unpersist()
-    removed = counts["raw_listings"] - int(deduped.get["rows"])
+    typed.unpersist()
+    removed = counts["raw_listings"] - int(staged["deduped"])
     metrics = spark.createDataFrame([(removed, counts["staging_listings"])], "removed_duplicates bigint, rows bigint")
 
     core = ListingsModel.from_clean(spark, clean_t, clean_rows=counts["staging_listings"])

@@ -98,3 +98,10 @@ def test_enrichment_rebuilds_when_the_input_changed(spark, data_root):
     assert_same_rows(listings_enrichment_refresh(spark, other), other, refresh_sql.LISTINGS_ENRICHMENT_REFRESH_SQL)
     again = listings_enrichment_refresh(spark, other)
     assert_same_rows(again, other, refresh_sql.LISTINGS_ENRICHMENT_REFRESH_SQL)
+
+
+def test_refresh_records_cleaning_counts(spark, refreshed):
+    from lodgeflow.plans import listing_jobs
+    folder, warehouse, _ = refreshed
+    stored = rows_of(warehouse.read("staging", "staging_metrics").collect())
+    assert stored == rows_of(listing_jobs.staging_metrics(spark, folder).collect())
