@@ -56,6 +56,10 @@ def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int
         found = staged.stat.approxQuantile("_rank_value", probs, rank_error)
         integral = isinstance(staged.schema["_rank_value"].dataType, (T.LongType, T.IntegerType, T.ShortType))
         boundaries = sorted({int(b) if integral else b for b in found})
+    if not boundaries:
+        # One range: a plain dense rank over at most ROWS_PER_RANGE rows, no offsets needed.
+        w = Window.orderBy("_rank_value")
+        return staged.withColumn(key, F.dense_rank().over(w).cast("long")).drop("_rank_value")
     staged = staged.withColumn("_rank_range", _range_index(F.col("_rank_value"), boundaries))
     # Distinct key values per range and the running total of earlier ranges: at most
     # len(boundaries) + 1 rows, so the offsets table is broadcast.
