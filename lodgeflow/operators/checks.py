@@ -1,47 +1,16 @@
-"""Data-quality checks as small result tables, and a gate that raises."""
+"""Quality gates: raising on failed checks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame
 
 
 class QualityCheckError(RuntimeError):
     """Raised by a gate when at least one check failed."""
 
 
-def count_duplicated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row ``observed``: key values occurring more than once (NULL is a value)."""
-    return (df.groupBy(*keys).count().where("count > 1")
-            .agg(F.count("*").cast("long").alias("observed")))
-
-
-def count_where(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.agg(F.count_if(predicate).cast("long").alias("observed"))
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count("*").cast("long").alias("observed"))
-
-
-def check_table(spark: SparkSession, checks: Sequence[tuple[str, DataFrame, Column]],
-                observed_type: str = "bigint") -> DataFrame:
-    """Union one-row observations into ``(check, observed, passed)``.
-
-    Each entry is ``(name, one-row frame with column observed, pass predicate)``.
-    """
-    parts = [obs.select(F.lit(name).alias("check"), F.col("observed").cast(observed_type).alias("observed"),
-                        F.coalesce(ok, F.lit(False)).alias("passed"))
-             for name, obs, ok in checks]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def enforce(results: DataFrame) -> DataFrame:
-    """Evaluate the (small) check table once, raise on any failure, return it as data."""
+    """Evaluate a (small) ``(check, observed, passed)`` table once, raise on any failure, return it."""
     rows = results.collect()
     failed = [r["check"] for r in rows if not r["passed"]]
     if failed:

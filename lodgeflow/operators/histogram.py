@@ -7,7 +7,6 @@ partial aggregation; a bins-sized skeleton supplies the empty bins.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F

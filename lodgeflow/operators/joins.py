@@ -1,24 +1,9 @@
-"""Join helpers: broadcasting only behind a size check, and range lookups."""
+"""Range lookups: attach the range that contains a value."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# Largest row count a lookup side may have to be broadcast explicitly. Larger sides
-# are left to the planner, whose adaptive execution broadcasts from measured sizes.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a side
-    that turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def range_lookup(df: DataFrame, value: Column, ranges: DataFrame, lo: str, hi: str,
                  max_ranges: int = 10_000) -> DataFrame:

@@ -43,12 +43,6 @@ def unique_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"])
 
 
-def method_sent(method: Column) -> Column:
-    """HTTP method actually used: GET when missing or GET in any case, else POST."""
-    upper = F.upper(F.coalesce(method, F.lit("GET")))
-    return F.when(upper == "GET", F.lit("GET")).otherwise(F.lit("POST"))
-
-
 def manifest_rows(documents: DataFrame) -> DataFrame:
     """Manifest rows of landed documents; commas in paths are written as '_'."""
     return documents.select(

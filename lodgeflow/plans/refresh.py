@@ -9,7 +9,6 @@
   gate.
 * ``run_document_flatten``: landed documents to four flat staging tables, with
   unparsable documents set aside.
-* ``run_file_validation``: the landing-folder validity report.
 
 Every table is fully replaced, so a rerun (also after a stop midway) leaves
 the same tables. Each layer is built from the tables written before it.
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.operators.checks import enforce
 from lodgeflow.plans.documents import DocumentFlattener
-from lodgeflow.plans.files import validate_files
 from lodgeflow.plans.listings import (LABEL_DIMENSIONS, WINSOR_HIGH, WINSOR_LOW, ListingsModel, dedup_first,
                                      typed_listings)
 from lodgeflow.plans.quality import (CORE_CHECKS, CORE_TABLES, ENRICHMENT_TABLES, core_gate, duplicated_ids,
@@ -170,11 +168,6 @@ def run_document_flatten(spark: SparkSession, documents: DataFrame, warehouse: W
     return _counts(spark, counts)
 
 
-def run_file_validation(spark: SparkSession, files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write the landing-folder validity report and return it as stored."""
-    return warehouse.write(validate_files(files), "raw", "raw_files_validation")
-
-
 # --- queries of (session, input folder) -------------------------------------------------
 
 def _input_digest(spark: SparkSession, source_dir: str) -> str:
