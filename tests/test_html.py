@@ -1,4 +1,6 @@
-"""Title and anchor extraction from hostile HTML (made-up pages)."""
+"""Title and anchor extraction from hostile HTML (made-up pages) and from the scraped pages."""
+
+import pytest
 
 from lodgeflow.functions.html import parse_page
 
@@ -40,3 +42,29 @@ def test_link_cap_and_document_order():
 def test_unclosed_anchor_at_end():
     _, links = parse_page('<p><a href="/end">tail text')
     assert links == [{"text": "tail text", "href": "/end"}]
+
+
+def _regex_reading(body):
+    """Titles and link targets read with plain regular expressions after dropping comments,
+    scripts and styles: an independent reading of pages without overlapping anchors."""
+    import html
+    import re
+    clean = re.sub(r"<!--.*?-->", "", body, flags=re.S)
+    clean = re.sub(r"<(script|style)\b.*?</\1\s*>", "", clean, flags=re.S | re.I)
+    hrefs = [html.unescape(m.group(2) if m.group(2) is not None else m.group(3))
+             for m in re.finditer(r"<a\b[^>]*?\bhref\s*=\s*(\"([^\"]*)\"|'([^']*)')", clean, flags=re.I)][:500]
+    t = re.search(r"<title[^>]*>(.*?)</title>", clean, flags=re.S | re.I)
+    title = None if t is None or t.group(1) == "" else html.unescape(t.group(1)).strip()
+    return title, hrefs
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_scraped_pages_match_a_regex_reading(data_root, scale):
+    import pyarrow.parquet as pq
+    jobs = {j["job_seq"]: j["type"] for j in pq.read_table(f"{data_root}/{scale}/extract_jobs.parquet").to_pylist()}
+    pages = [a["body"] or "" for a in pq.read_table(f"{data_root}/{scale}/fetch_attempts.parquet").to_pylist()
+             if jobs.get(a["job_seq"]) == "scrape" and a["status_code"] is not None and 200 <= a["status_code"] <= 299]
+    assert pages
+    for body in pages:
+        title, links = parse_page(body)
+        assert (title, [link["href"] for link in links]) == _regex_reading(body)
