@@ -72,23 +72,27 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
     counts["raw_listings"] = done["raw_listings"][1]
     staged = done["staged"]
     low, high = (staged["q"] or [None, None])
-    staging = ListingsModel(spark, raw_latest=latest, bounds=(low, high, staged["priced"]))
+    staging = ListingsModel(spark, raw_latest=latest, bounds=(low, high, staged["priced"]),
+                            clean_rows=staged["priced"])
     staging.adopt(priced=typed.where(positive))
-    clean_t, seen = warehouse.write_observed(staging.clean, "staging", "staging_listings",
-                                             invalid_price=invalid_price())
-    counts["staging_listings"] = int(seen["rows"])
-    typed.unpersist()
+    clean = staging.clean
     removed = counts["raw_listings"] - int(staged["deduped"])
-    metrics = spark.createDataFrame([(removed, counts["staging_listings"])], "removed_duplicates bigint, rows bigint")
+    metrics = spark.createDataFrame([(removed, int(staged["priced"]))], "removed_duplicates bigint, rows bigint")
 
-    core = ListingsModel.from_clean(spark, clean_t, clean_rows=counts["staging_listings"])
+    # Staging and the dimensions are written together from the persisted staging rows.
     dims = [d[0] for d in LABEL_DIMENSIONS] + ["dim_host"]
     done = run_concurrently({
+        "staging_listings": lambda: warehouse.write_observed(clean, "staging", "staging_listings",
+                                                             invalid_price=invalid_price()),
         "staging_metrics": lambda: warehouse.write(metrics, "staging", "staging_metrics"),
-        "staging_export": lambda: warehouse.export_csv(clean_t, "staging_listings", single_file=False),
-        "staging_unique_id": lambda: duplicated_ids(clean_t),
-        **{name: (lambda n=name: warehouse.write_counted(getattr(core, n), "core", n)) for name in dims},
+        "staging_export": lambda: warehouse.export_csv(clean, "staging_listings", single_file=False),
+        "staging_unique_id": lambda: duplicated_ids(clean),
+        **{name: (lambda n=name: warehouse.write_counted(getattr(staging, n), "core", n)) for name in dims},
     })
+    typed.unpersist()
+    clean_t, seen = done["staging_listings"]
+    counts["staging_listings"] = int(seen["rows"])
+    core = ListingsModel.from_clean(spark, clean_t, clean_rows=counts["staging_listings"])
     for name in dims:
         table, counts[name] = done[name]
         core.adopt(**{name: table})
