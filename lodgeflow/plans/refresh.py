@@ -118,44 +118,36 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
 
 
 def run_enrichment_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Enrichment over an already refreshed warehouse; returns rows per written table."""
-    counts: dict[str, int] = {}
+    """Enrichment over an already refreshed warehouse; returns rows per written table.
+
+    Every enrichment table depends only on the written staging and core tables plus
+    small lazy parts (four buckets, title flags), so all of them are written in one
+    concurrent phase, followed by the gate.
+    """
     model = ListingsModel.from_clean(spark, warehouse.read("staging", "staging_listings"))
     model.adopt(**{name: warehouse.read("core", name) for name in CORE_TABLES})
-
-    done = run_concurrently({
+    writes = {
         "listing_text_features": lambda: warehouse.write_counted(model.text_features, "staging",
                                                                  "listing_text_features"),
         "dim_availability_bucket": lambda: warehouse.write_counted(model.dim_availability_bucket, "core",
                                                                    "dim_availability_bucket"),
-        "min_price_winsor": lambda: model.fact_listings.agg(F.min("price_winsor")).first()[0],
-    })
-    model.adopt(text_features=done["listing_text_features"][0],
-                dim_availability_bucket=done["dim_availability_bucket"][0])
-    counts["listing_text_features"] = done["listing_text_features"][1]
-    counts["dim_availability_bucket"] = done["dim_availability_bucket"][1]
-    min_price = done["min_price_winsor"]
-
-    done = run_concurrently({
         "core_listing_text_features": lambda: warehouse.write_observed(
             model.core_listing_text_features, "core", "core_listing_text_features", flags=flag_total()),
-        "fact_listings_enriched": lambda: warehouse.write_observed(
-            model.fact_listings_enriched, "core", "fact_listings_enriched"),
-    })
-    model.adopt(core_listing_text_features=done["core_listing_text_features"][0],
-                fact_listings_enriched=done["fact_listings_enriched"][0])
-    counts["core_listing_text_features"] = int(done["core_listing_text_features"][1]["rows"])
-    counts["fact_listings_enriched"] = int(done["fact_listings_enriched"][1]["rows"])
-    flags = done["core_listing_text_features"][1]["flags"]
-
-    done = run_concurrently({name: (lambda n=name: warehouse.write_counted(getattr(model, n)(), "gold", n))
-                             for name in GOLD_TABLES})
-    counts.update({name: done[name][1] for name in GOLD_TABLES})
-
+        "fact_listings_enriched": lambda: warehouse.write_counted(model.fact_listings_enriched, "core",
+                                                                  "fact_listings_enriched"),
+        **{name: (lambda n=name: warehouse.write_counted(getattr(model, n)(), "gold", n)) for name in GOLD_TABLES},
+        "min_price_winsor": lambda: model.fact_listings.agg(F.min("price_winsor")).first()[0],
+    }
+    done = run_concurrently(writes)
+    flags_table, seen = done["core_listing_text_features"]
+    counts = {name: done[name][1] for name in writes if name not in ("core_listing_text_features", "min_price_winsor")}
+    counts["core_listing_text_features"] = int(seen["rows"])
     observed = {**{f"non_empty_{t}": counts[t] for t in ENRICHMENT_TABLES},
-                "min_price_winsor_positive": min_price, "wifi_plus_pool": flags}
+                "min_price_winsor_positive": done["min_price_winsor"], "wifi_plus_pool": seen["flags"]}
     enforce(warehouse.write(enrichment_gate(spark, observed), "core", "enrichment_quality_gate"))
-    return _counts(spark, counts)
+    order = ["listing_text_features", "dim_availability_bucket", "core_listing_text_features",
+             "fact_listings_enriched", *GOLD_TABLES]
+    return _counts(spark, {name: counts[name] for name in order})
 
 
 def run_document_flatten(spark: SparkSession, documents: DataFrame, warehouse: Warehouse) -> DataFrame:
