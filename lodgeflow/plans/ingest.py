@@ -190,6 +190,41 @@ def _run_id() -> str:
     return fresh_dir("", "run").rsplit("/", 1)[-1]
 
 
+def failure_kind(status: Column) -> Column:
+    """Outcome class of one attempt: ok, client_error, rate_limited, server_error or no_response."""
+    return (F.when(status.between(200, 299), F.lit("ok"))
+            .when(status == 429, F.lit("rate_limited"))
+            .when(status.between(400, 499), F.lit("client_error"))
+            .when(status >= 500, F.lit("server_error"))
+            .when(status.isNull(), F.lit("no_response"))
+            .otherwise(F.lit("other")))
+
+
+def fetch_failure_summary(jobs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per job-name slug: distinct attempts, attempts by outcome class, and jobs that had
+    attempts but never succeeded. Repeated deliveries of an attempt count once."""
+    names = jobs.select("job_seq", slugify(job_name(F.col("name"))).alias("source"))
+    kinds = (unique_attempts(attempts)
+             .select("job_seq", failure_kind(F.col("status_code")).alias("kind")))
+    per_job = kinds.groupBy("job_seq").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("kind") == "ok").alias("ok"),
+        F.count_if(F.col("kind") == "client_error").alias("client_errors"),
+        F.count_if(F.col("kind") == "rate_limited").alias("rate_limited"),
+        F.count_if(F.col("kind") == "server_error").alias("server_errors"),
+        F.count_if(F.col("kind") == "no_response").alias("no_response"))
+    joined = per_job.join(names, "job_seq", "left").withColumn(
+        "source", F.coalesce(F.col("source"), F.lit("unknown-job")))
+    return (joined.groupBy("source").agg(
+        F.sum("attempts").cast("long").alias("attempts"), F.sum("ok").cast("long").alias("ok"),
+        F.sum("client_errors").cast("long").alias("client_errors"),
+        F.sum("rate_limited").cast("long").alias("rate_limited"),
+        F.sum("server_errors").cast("long").alias("server_errors"),
+        F.sum("no_response").cast("long").alias("no_response"),
+        F.count_if(F.col("ok") == 0).cast("long").alias("jobs_never_ok"))
+        .orderBy(F.col("jobs_never_ok").desc(), "source"))
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def raw_document_names(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,3 +262,9 @@ def raw_text_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     run = ExtractionRun.from_source(spark, source_dir)
     run.land_text(warehouse_root(spark) + "/raw/landing", _run_id())
     return run.text_landings()
+
+
+def fetch_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extraction health per source: attempts by outcome and jobs that never succeeded."""
+    run = ExtractionRun.from_source(spark, source_dir)
+    return fetch_failure_summary(run.jobs, run.attempts)

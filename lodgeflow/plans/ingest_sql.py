@@ -44,3 +44,28 @@ SELECT job_seq, name, type, status,
   CASE WHEN status = 'ok' THEN {_slug('name')} || '_' || strftime(ok_at, '%Y%m%dT%H%M%SZ') || '.json' END AS file_name,
   CASE WHEN status = 'error' THEN coalesce(config_error, failure) END AS error
 FROM s"""
+
+FETCH_FAILURE_SUMMARY_SQL = f"""WITH a AS (
+  SELECT DISTINCT ON (attempt_id) * FROM fetch_attempts
+), k AS (
+  SELECT job_seq,
+    CASE WHEN status_code BETWEEN 200 AND 299 THEN 'ok' WHEN status_code = 429 THEN 'rate_limited'
+         WHEN status_code BETWEEN 400 AND 499 THEN 'client_error' WHEN status_code >= 500 THEN 'server_error'
+         WHEN status_code IS NULL THEN 'no_response' ELSE 'other' END AS kind
+  FROM a
+), per_job AS (
+  SELECT job_seq, count(*) AS attempts, count(*) FILTER (WHERE kind = 'ok') AS ok,
+    count(*) FILTER (WHERE kind = 'client_error') AS client_errors,
+    count(*) FILTER (WHERE kind = 'rate_limited') AS rate_limited,
+    count(*) FILTER (WHERE kind = 'server_error') AS server_errors,
+    count(*) FILTER (WHERE kind = 'no_response') AS no_response
+  FROM k GROUP BY job_seq
+), named AS (
+  SELECT p.*, coalesce({_slug(_NAME)}, 'unknown-job') AS source
+  FROM per_job p LEFT JOIN extract_jobs j ON p.job_seq = j.job_seq
+)
+SELECT source, CAST(sum(attempts) AS BIGINT) AS attempts, CAST(sum(ok) AS BIGINT) AS ok,
+  CAST(sum(client_errors) AS BIGINT) AS client_errors, CAST(sum(rate_limited) AS BIGINT) AS rate_limited,
+  CAST(sum(server_errors) AS BIGINT) AS server_errors, CAST(sum(no_response) AS BIGINT) AS no_response,
+  CAST(count(*) FILTER (WHERE ok = 0) AS BIGINT) AS jobs_never_ok
+FROM named GROUP BY source ORDER BY jobs_never_ok DESC, source"""

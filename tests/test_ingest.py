@@ -124,3 +124,16 @@ def test_text_landing(spark, scripted):
     rows = scripted.text_landings().collect()
     assert [(r["file_name"], r["text"], r["bytes"]) for r in rows] == [
         ("text_20260901T120000Z.txt", 'plain "quoted" text', 19)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_failure_summary_matches_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same_rows(ingest.fetch_failure_report(spark, folder), folder, ingest_sql.FETCH_FAILURE_SUMMARY_SQL,
+                     ordered=True)
+
+
+def test_failure_summary_of_scripted_run(scripted):
+    rows = {r["source"]: tuple(r)[1:] for r in ingest.fetch_failure_summary(scripted.jobs, scripted.attempts).collect()}
+    assert rows["gone"] == (3, 0, 3, 0, 0, 0, 1)
+    assert rows["flaky"] == (3, 1, 0, 0, 1, 1, 0)
