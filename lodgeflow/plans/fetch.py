@@ -88,8 +88,8 @@ def fetch_attempts(jobs: DataFrame, transport: Callable = http_transport, partit
 
 def fetch_to_table(jobs: DataFrame, path: str, transport: Callable = http_transport, partitions: int = 8,
                    sleep: Callable[[float], None] = time.sleep) -> DataFrame:
-    """Send the requests once, store the attempts and return the stored table."""
-    fetch_attempts(jobs, transport, partitions, sleep).write.mode("overwrite").parquet(path)
+    """Send the requests once, store the attempts in a new folder ``path`` and return them."""
+    fetch_attempts(jobs, transport, partitions, sleep).write.mode("errorifexists").parquet(path)
     return jobs.sparkSession.read.parquet(path)
 
 

@@ -34,10 +34,14 @@ def normalize_header(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
-def write_csv_export(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Headered CSV; ``single_file`` only for small, already ordered results."""
+def write_csv_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Headered CSV; ``single_file`` only for small, already ordered results.
+
+    An existing folder at ``path`` is an error unless ``mode`` says otherwise; the
+    warehouse replaces its own exports with ``mode="overwrite"``.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, tokens: list[str] = MISSING_TOKENS) -> DataFrame:

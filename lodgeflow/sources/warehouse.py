@@ -75,7 +75,7 @@ class Warehouse:
         """Headered CSV export (one file in the frame's order for small marts); returns its rows."""
         seen = Observation(f"rows_export_{name}")
         write_csv_export(df.observe(seen, F.count(F.lit(1)).alias("rows")), self.export_path(name),
-                         single_file=single_file)
+                         single_file=single_file, mode="overwrite")
         return int(seen.get["rows"])
 
 
