@@ -7,6 +7,7 @@ is built from stored data rather than from the lineage of the layer below.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -45,7 +46,7 @@ class Warehouse:
     def write_observed(self, df: DataFrame, layer: str, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
         """Replace a table, observing ``rows`` and any named aggregate ``metrics`` during the write."""
         path = self.path(layer, name)
-        seen = Observation(f"observed_{layer}_{name}")
+        seen = Observation(f"observed_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
         df.observe(seen, *exprs).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path), dict(seen.get)
@@ -73,7 +74,7 @@ class Warehouse:
 
     def export_csv(self, df: DataFrame, name: str, single_file: bool = True) -> int:
         """Headered CSV export (one file in the frame's order for small marts); returns its rows."""
-        seen = Observation(f"rows_export_{name}")
+        seen = Observation(f"rows_export_{name}_{uuid.uuid4().hex[:8]}")
         write_csv_export(df.observe(seen, F.count(F.lit(1)).alias("rows")), self.export_path(name),
                          single_file=single_file, mode="overwrite")
         return int(seen.get["rows"])
