@@ -34,6 +34,11 @@ def normalize_header(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column with ``normalize_header``."""
+    return df.toDF(*[normalize_header(c) for c in df.columns])
+
+
 def write_csv_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Headered CSV; ``single_file`` only for small, already ordered results.
 
