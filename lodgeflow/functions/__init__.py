@@ -1,0 +1 @@
+"""Column expressions and small per-row helpers (Arrow-batched) used by the jobs."""

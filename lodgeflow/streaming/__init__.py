@@ -1,0 +1 @@
+"""Restartable running counts over inputs read as file streams."""
