@@ -38,12 +38,11 @@ def snapshot_metrics(spark: SparkSession, table: str, max_files_per_trigger: int
                      home: str | None = None) -> DataFrame:
     """Per-date cleaning counts over the listings export read as a stream."""
     schema = spark.read.parquet(table).schema
-    home = home or stream_home(spark, "snapshot_metrics", table)
-    rows = parquet_stream(spark, table, schema, max_files_per_trigger)
     priced = F.coalesce(parse_number(F.col("price")) > 0, F.lit(False))
-    run_keyed_rollup(rows, ["snapshot_date", "id"],
-                     [F.count("*").alias("lines"), F.min(F.struct("src_line", priced.alias("priced"))).alias("first")],
-                     home)
+    keys = ["snapshot_date", "id"]
+    aggs = [F.count("*").alias("lines"), F.min(F.struct("src_line", priced.alias("priced"))).alias("first")]
+    home = home or stream_home(spark, "snapshot_metrics", table, keys, aggs)
+    run_keyed_rollup(parquet_stream(spark, table, schema, max_files_per_trigger), keys, aggs, home)
     keyed = _logged(spark, home, ["snapshot_date", "id"])
     if keyed is None:
         return spark.createDataFrame([], SNAPSHOT_METRICS_SCHEMA)
@@ -57,13 +56,13 @@ def document_landing(spark: SparkSession, table: str, max_files_per_trigger: int
                      home: str | None = None) -> DataFrame:
     """Per-source landing counts over landed documents read as a stream."""
     schema = spark.read.parquet(table).schema
-    home = home or stream_home(spark, "document_landing", table)
+    keys = ["source", "file_name"]
+    aggs = [F.count("*").alias("documents"), F.count_if(~F.col("_valid")).alias("unparsable"),
+            F.max("fetched_at").alias("last_fetched_at")]
+    home = home or stream_home(spark, "document_landing", table, keys, aggs)
     docs = parquet_stream(spark, table, schema, max_files_per_trigger)
     docs = docs.withColumn("_valid", json_probe(F.col("payload"))["valid"])
-    run_keyed_rollup(docs, ["source", "file_name"],
-                     [F.count("*").alias("documents"), F.count_if(~F.col("_valid")).alias("unparsable"),
-                      F.max("fetched_at").alias("last_fetched_at")],
-                     home)
+    run_keyed_rollup(docs, keys, aggs, home)
     keyed = _logged(spark, home, ["source", "file_name"])
     if keyed is None:
         return spark.createDataFrame([], DOCUMENT_LANDING_SCHEMA)
@@ -78,13 +77,12 @@ def fetch_status(spark: SparkSession, table: str, max_files_per_trigger: int | N
                  home: str | None = None) -> DataFrame:
     """Latest request outcome per job over transport attempts read as a stream."""
     schema = spark.read.parquet(table).schema
-    home = home or stream_home(spark, "fetch_status", table)
-    attempts = parquet_stream(spark, table, schema, max_files_per_trigger)
     ok = F.coalesce(F.col("status_code").between(200, 299), F.lit(False))
-    run_keyed_rollup(attempts, ["job_seq", "attempt_id"],
-                     [F.max(F.struct("attempt", "status_code")).alias("outcome"),
-                      F.max(ok).alias("ok"), F.max("requested_at").alias("requested_at")],
-                     home)
+    keys = ["job_seq", "attempt_id"]
+    aggs = [F.max(F.struct("attempt", "status_code")).alias("outcome"), F.max(ok).alias("ok"),
+            F.max("requested_at").alias("requested_at")]
+    home = home or stream_home(spark, "fetch_status", table, keys, aggs)
+    run_keyed_rollup(parquet_stream(spark, table, schema, max_files_per_trigger), keys, aggs, home)
     keyed = _logged(spark, home, ["job_seq", "attempt_id"])
     if keyed is None:
         return spark.createDataFrame([], FETCH_STATUS_SCHEMA)

@@ -46,10 +46,13 @@ def parquet_stream(spark: SparkSession, table_path: str, schema: StructType,
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def stream_home(spark: SparkSession, name: str, source: str) -> str:
+def stream_home(spark: SparkSession, name: str, source: str, keys: Sequence[str] = (),
+                aggs: Sequence[Column] = ()) -> str:
     """Checkpoint and log folder of one named stream over one source, under the shared
-    checkpoint folder; the same source always maps to the same folder, so a rerun resumes."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    checkpoint folder. The same source and the same keys and aggregates always map to the
+    same folder, so a rerun resumes; a changed definition starts a fresh state."""
+    definition = "|".join([source, *keys, *[str(a) for a in aggs]])
+    digest = hashlib.sha1(definition.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/streams/{name}-{STATE_VERSION}-{digest}"
 
 
