@@ -7,6 +7,7 @@
 * ``run_enrichment_refresh``: title flags, availability buckets, the enriched
   fact and four gold tables over the refreshed warehouse, then the enrichment
   gate.
+* ``run_daily_refresh``: a listings CSV export into the snapshot store, then both refreshes.
 * ``run_document_flatten``: landed documents to four flat staging tables, with
   unparsable documents set aside.
 
@@ -29,7 +30,8 @@ from lodgeflow.plans.listings import (LABEL_DIMENSIONS, WINSOR_HIGH, WINSOR_LOW,
 from lodgeflow.plans.quality import (CORE_CHECKS, CORE_TABLES, ENRICHMENT_TABLES, core_gate, duplicated_ids,
                                      enrichment_gate, flag_total, invalid_price, passes)
 from lodgeflow.session import input_version, materialize
-from lodgeflow.sources.snapshots import latest_snapshot
+from lodgeflow.sources.csv import read_listings_export
+from lodgeflow.sources.snapshots import latest_snapshot, read_store, write_snapshot
 from lodgeflow.sources.tables import listings_raw, read_table, table_path
 from lodgeflow.sources.warehouse import Warehouse, run_concurrently
 
@@ -164,6 +166,22 @@ def run_document_flatten(spark: SparkSession, documents: DataFrame, warehouse: W
     return _counts(spark, counts)
 
 
+def run_daily_refresh(spark: SparkSession, export_csv: str, snapshot_date, store_path: str,
+                      warehouse: Warehouse, enrich: bool = True) -> DataFrame:
+    """The whole daily run from a listings CSV export.
+
+    The export is copied into the snapshot store as the copy of ``snapshot_date``
+    (replacing an earlier copy of that day only). The refresh then reads the store,
+    whose newest partition is selected by a partition filter, and the enrichment
+    follows. Returns the row counts of every table written.
+    """
+    write_snapshot(read_listings_export(spark, export_csv, snapshot_date), store_path, snapshot_date)
+    counts = run_elt_refresh(spark, read_store(spark, store_path), warehouse)
+    if enrich:
+        counts = counts.unionByName(run_enrichment_refresh(spark, warehouse))
+    return counts
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def _input_digest(spark: SparkSession, source_dir: str) -> str:

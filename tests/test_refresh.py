@@ -105,3 +105,22 @@ def test_refresh_records_cleaning_counts(spark, refreshed):
     folder, warehouse, _ = refreshed
     stored = rows_of(warehouse.read("staging", "staging_metrics").collect())
     assert stored == rows_of(listing_jobs.staging_metrics(spark, folder).collect())
+
+
+def test_daily_run_from_a_csv_export(spark, data_root, tmp_path):
+    import datetime as dt
+    from lodgeflow.plans.refresh import run_daily_refresh
+    from lodgeflow.plans.snapshots import hostile_header
+    from lodgeflow.sources.csv import write_csv_export
+    from lodgeflow.sources.snapshots import latest_snapshot
+    from lodgeflow.sources.tables import LISTING_COLUMNS
+    rows = latest_snapshot(listings_raw(spark, f"{data_root}/sf0.001")).orderBy("src_line").select(*LISTING_COLUMNS)
+    export = str(tmp_path / "export")
+    write_csv_export(rows.toDF(*[hostile_header(c) for c in rows.columns]), export, single_file=True)
+    warehouse = Warehouse(spark, str(tmp_path / "wh"))
+    store = str(tmp_path / "store")
+    counts = {r[0]: r[1] for r in run_daily_refresh(spark, export, dt.date(2026, 12, 1), store, warehouse).collect()}
+    assert counts["raw_listings"] == rows.count()
+    assert counts["avg_price_by_area"] > 0 and counts["price_vs_text_features"] > 0
+    stored = warehouse.read("raw", "raw_listings").select("snapshot_date").distinct().collect()
+    assert [r[0] for r in stored] == [dt.date(2026, 12, 1)]
