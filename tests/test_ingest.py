@@ -137,3 +137,24 @@ def test_failure_summary_of_scripted_run(scripted):
     rows = {r["source"]: tuple(r)[1:] for r in ingest.fetch_failure_summary(scripted.jobs, scripted.attempts).collect()}
     assert rows["gone"] == (3, 0, 3, 0, 0, 0, 1)
     assert rows["flaky"] == (3, 1, 0, 0, 1, 1, 0)
+
+
+def test_text_landing_against_python(spark, data_root):
+    folder = f"{data_root}/odd"
+    run = ExtractionRun.from_source(spark, folder)
+    slugs = {r["job_seq"]: r["slug"] for r in run.names().collect()}
+    api_jobs = {r[0] for r in run.jobs.where("type = 'api'").select("job_seq").collect()}
+    want = {}
+    for a in run.attempts.collect():
+        if a["job_seq"] not in api_jobs or a["status_code"] is None or not 200 <= a["status_code"] <= 299:
+            continue
+        try:
+            json.loads(a["body"])
+            continue
+        except (TypeError, ValueError):
+            pass
+        text = a["body"] or ""
+        name = f"{slugs[a['job_seq']]}_{a['requested_at'].strftime('%Y%m%dT%H%M%SZ')}.txt"
+        want[a["attempt_id"]] = (name, text, len(text.encode("utf-8")))
+    got = {r["attempt_id"]: (r["file_name"], r["text"], r["bytes"]) for r in ingest.raw_text_landing(spark, folder).collect()}
+    assert got == want and got
