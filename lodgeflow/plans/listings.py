@@ -118,6 +118,7 @@ class ListingsModel:
         self.spark = spark
         self._materialize = materialize
         self.clean_rows = clean_rows
+        self.priced_path: str | None = None
         self._raw_latest = raw_latest
         self._clean = clean
         self._bounds = bounds
@@ -141,8 +142,8 @@ class ListingsModel:
             model.adopt(priced=priced)
             return model
         model = cls(spark, raw_latest=latest_snapshot(listings_raw(spark, source_dir)), materialize=True)
-        model.bounds
-        _STAGED[key] = {"path": model.priced_path, "raw_latest": model.raw_latest, "bounds": model.bounds,
+        bounds = model.bounds
+        _STAGED[key] = {"path": model.priced_path, "raw_latest": model.raw_latest, "bounds": bounds,
                         "rows": model.clean_rows}
         return model
 
@@ -243,7 +244,7 @@ class ListingsModel:
     @cached_property
     def dim_host(self) -> DataFrame:
         """Distinct (host_id, host_name) pairs keyed by the dense rank of host_id (NULL as -1)."""
-        clean = self.clean
+        clean = self.clean  # builds staging first, so its row count is known for sizing the ranges
         pairs = clean.select("host_id", "host_name").distinct()
         keyed = dense_rank_in_ranges(pairs, F.coalesce(F.col("host_id"), F.lit(-1)), "host_key",
                                      rows_hint=self.clean_rows)
