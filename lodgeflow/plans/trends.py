@@ -5,6 +5,7 @@
 * ``host_portfolio_changes``: listings each host gained and lost between the two
   newest copies.
 * ``availability_trend_by_district``: supply tightness per copy date and district.
+* ``listing_lifecycle``: when each listing entered and left, and the copies it missed.
 
 Each copy is read as the cleaning step reads it: the first line per listing id
 (smallest line number) of that date, with prices parsed leniently.
@@ -87,6 +88,30 @@ def availability_trend_by_district(raw: DataFrame) -> DataFrame:
             .orderBy(DATE_COL, "neighbourhood_group"))
 
 
+def listing_lifecycle(raw: DataFrame) -> DataFrame:
+    """Per non-null listing id: first and last copy date containing it, copies containing it,
+    copies missed between the first and the last, and the raw price text of its first line
+    on the first and on the last date.
+
+    Copy dates are numbered once (a handful of values, one per copy) so that the
+    missed copies are a difference of positions; everything else is one aggregation
+    per id over the first line of each (date, id).
+    """
+    dates = sorted(newest_dates(raw, n=1_000_000))
+    position = F.element_at(F.map_from_arrays(F.array(*[F.lit(d) for d in dates]),
+                                              F.array(*[F.lit(i) for i in range(len(dates))])),
+                            F.col(DATE_COL))
+    first = keep_first(raw.where(F.col("id").isNotNull()), [DATE_COL, "id"], ["src_line"])
+    per_id = first.groupBy("id").agg(
+        F.min(DATE_COL).alias("first_seen"), F.max(DATE_COL).alias("last_seen"),
+        F.count("*").alias("snapshots"),
+        F.min(position).alias("_first_pos"), F.max(position).alias("_last_pos"),
+        F.min_by("price", DATE_COL).alias("entry_price"), F.max_by("price", DATE_COL).alias("exit_price"))
+    missed = (F.col("_last_pos") - F.col("_first_pos") + 1 - F.col("snapshots")).cast("long")
+    return per_id.select("id", "first_seen", "last_seen", "snapshots", missed.alias("missed_snapshots"),
+                         "entry_price", "exit_price")
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def listing_price_drift_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,3 +127,8 @@ def host_portfolio_change_report(spark: SparkSession, source_dir: str) -> DataFr
 def availability_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median availability per copy date and district."""
     return availability_trend_by_district(listings_raw(spark, source_dir))
+
+
+def listing_lifecycle_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entry, exit, presence and gaps of every listing across the dated copies."""
+    return listing_lifecycle(listings_raw(spark, source_dir))

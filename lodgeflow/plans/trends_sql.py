@@ -40,3 +40,16 @@ SELECT snapshot_date, coalesce(neighbourhood_group, 'UNKNOWN') AS neighbourhood_
        CAST(median(availability_365) AS DOUBLE) AS median_availability
 FROM first WHERE ({_number('price')}) > 0
 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+LISTING_LIFECYCLE_SQL = """WITH first AS (
+  SELECT * FROM listings_raw WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY src_line) = 1
+), pos AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) - 1 AS p
+  FROM (SELECT DISTINCT snapshot_date FROM listings_raw)
+)
+SELECT f.id, min(f.snapshot_date) AS first_seen, max(f.snapshot_date) AS last_seen, count(*) AS snapshots,
+       CAST(max(pos.p) - min(pos.p) + 1 - count(*) AS BIGINT) AS missed_snapshots,
+       arg_min_null(f.price, f.snapshot_date) AS entry_price, arg_max_null(f.price, f.snapshot_date) AS exit_price
+FROM first f JOIN pos USING (snapshot_date)
+GROUP BY f.id"""

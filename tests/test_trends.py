@@ -9,6 +9,7 @@ CASES = [
     ("listing_price_drift_by_neighbourhood", "PRICE_DRIFT_BY_NEIGHBOURHOOD_SQL", True),
     ("host_portfolio_change_report", "HOST_PORTFOLIO_CHANGES_SQL", False),
     ("availability_trend", "AVAILABILITY_TREND_BY_DISTRICT_SQL", True),
+    ("listing_lifecycle_report", "LISTING_LIFECYCLE_SQL", False),
 ]
 
 
@@ -27,3 +28,15 @@ def test_moved_listing_counts_for_both_hosts(spark):
             (new, 1, 1, 10, "55"), (new, 2, 2, 30, "60"), (new, 3, 4, 20, "80"), (new, 4, 4, 99, "1")]
     got = {r["host_id"]: tuple(r)[1:] for r in trends.host_portfolio_changes(spark.createDataFrame(rows, schema)).collect()}
     assert got == {10: (2, 1, 0, 1), 30: (0, 1, 1, 0), 20: (1, 1, 1, 1)}
+
+
+def test_lifecycle_counts_missed_copies(spark):
+    import datetime as dt
+    schema = "snapshot_date date, src_line bigint, id bigint, price string"
+    d = [dt.date(2026, m, 1) for m in (8, 9, 10, 11)]
+    rows = [(d[0], 1, 1, "10"), (d[2], 1, 1, None), (d[2], 2, 1, "99"), (d[3], 1, 1, "12"),
+            (d[1], 1, 2, "20"), (d[0], 2, 3, "5"), (d[1], 2, 3, "6"), (d[2], 3, 3, "7"), (d[3], 2, 3, "8"),
+            (d[1], 3, None, "1")]
+    got = {r["id"]: tuple(r)[1:] for r in trends.listing_lifecycle(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {1: (d[0], d[3], 3, 1, "10", "12"), 2: (d[1], d[1], 1, 0, "20", "20"),
+                   3: (d[0], d[3], 4, 0, "5", "8")}
