@@ -184,16 +184,23 @@ class ListingsModel:
     def priced(self) -> DataFrame:
         rows = priced_listings(self.raw_latest)
         if self._materialize:
-            stored = materialize(rows, "priced_listings")
+            stored = materialize(rows, "priced_listings", q=exact_quantiles("price", [WINSOR_LOW, WINSOR_HIGH]))
             rows, self.clean_rows, self.priced_path = stored.frame, stored.rows, stored.path
+            if self._bounds is None:
+                q = stored.metrics["q"] or [None, None]
+                self._bounds = (q[0], q[1], stored.rows)
         return rows
 
     @property
     def bounds(self) -> tuple:
-        """(low_bound, high_bound, n_prices): exact clipping bounds of clean prices."""
+        """(low_bound, high_bound, n_prices): exact clipping bounds of clean prices.
+
+        When the staging rows are materialised, the bounds are observed during that write.
+        """
         if self._bounds is None:
             source = self._clean if self._clean is not None else self.priced
-            self._bounds = quantile_bounds(source, "price", WINSOR_LOW, WINSOR_HIGH)
+            if self._bounds is None:
+                self._bounds = quantile_bounds(source, "price", WINSOR_LOW, WINSOR_HIGH)
         return self._bounds
 
     @property

@@ -91,21 +91,25 @@ class Materialized(NamedTuple):
     frame: DataFrame
     rows: int
     path: str
+    metrics: dict
 
 
-def materialize(df: DataFrame, purpose: str) -> Materialized:
+def materialize(df: DataFrame, purpose: str, **metrics) -> Materialized:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds several consumers: the lineage is cut, and
-    later scans read only the columns they need. The row count is observed during
-    the write.
+    later scans read only the columns they need. The row count and any named
+    aggregate ``metrics`` are observed at the top of the write, where a retried
+    task's update counts once.
     """
     from pyspark.sql import Observation, functions as F
 
     path = fresh_dir(checkpoint_root(df.sparkSession), purpose)
     seen = Observation(f"materialized_{uuid.uuid4().hex[:8]}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return Materialized(df.sparkSession.read.parquet(path), int(seen.get["rows"]), path)
+    exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
+    df.observe(seen, *exprs).write.parquet(path)
+    observed = dict(seen.get)
+    return Materialized(df.sparkSession.read.parquet(path), int(observed.pop("rows")), path, observed)
 
 
 def input_version(spark: SparkSession, path: str) -> tuple:
