@@ -6,6 +6,8 @@
   newest copies.
 * ``availability_trend_by_district``: supply tightness per copy date and district.
 * ``listing_lifecycle``: when each listing entered and left, and the copies it missed.
+* ``neighbourhood_supply_churn``: listings entering, returning and leaving per
+  neighbourhood and copy date.
 
 Each copy is read as the cleaning step reads it: the first line per listing id
 (smallest line number) of that date, with prices parsed leniently.
@@ -13,7 +15,7 @@ Each copy is read as the cleaning step reads it: the first line per listing id
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lodgeflow.functions.parsing import parse_number
 from lodgeflow.operators.dedup import keep_first
@@ -97,10 +99,7 @@ def listing_lifecycle(raw: DataFrame) -> DataFrame:
     missed copies are a difference of positions; everything else is one aggregation
     per id over the first line of each (date, id).
     """
-    dates = sorted(newest_dates(raw, n=1_000_000))
-    position = F.element_at(F.map_from_arrays(F.array(*[F.lit(d) for d in dates]),
-                                              F.array(*[F.lit(i) for i in range(len(dates))])),
-                            F.col(DATE_COL))
+    _, position = _date_positions(raw)
     first = keep_first(raw.where(F.col("id").isNotNull()), [DATE_COL, "id"], ["src_line"])
     per_id = first.groupBy("id").agg(
         F.min(DATE_COL).alias("first_seen"), F.max(DATE_COL).alias("last_seen"),
@@ -112,6 +111,44 @@ def listing_lifecycle(raw: DataFrame) -> DataFrame:
                          "entry_price", "exit_price")
 
 
+def _date_positions(raw: DataFrame) -> tuple[list, Column]:
+    """The copy dates in order (a handful of values) and a column with each row's position."""
+    dates = sorted(newest_dates(raw, n=1_000_000))
+    position = F.element_at(F.map_from_arrays(F.array(*[F.lit(d) for d in dates]),
+                                              F.array(*[F.lit(i) for i in range(len(dates))])),
+                            F.col(DATE_COL))
+    return dates, position
+
+
+def neighbourhood_supply_churn(raw: DataFrame) -> DataFrame:
+    """Per neighbourhood and copy date: listings present, entering for the first time,
+    returning after missing the previous copy, and leaving since the previous copy.
+
+    A listing's neighbourhood is that of its first line on the date; a leaving listing
+    counts for its neighbourhood on the last date it was present. The window runs per
+    listing id over at most one row per copy date.
+    """
+    dates, position = _date_positions(raw)
+    first = keep_first(raw.where(F.col("id").isNotNull()), [DATE_COL, "id"], ["src_line"])
+    lines = first.select("id", position.alias("pos"), label("neighbourhood").alias("neighbourhood"))
+    w = Window.partitionBy("id").orderBy("pos")
+    marked = lines.select("id", "pos", "neighbourhood", F.lag("pos").over(w).alias("prev"),
+                          F.lead("pos").over(w).alias("next"))
+    present = marked.select(
+        F.col("pos"), "neighbourhood", F.lit(1).alias("listings"),
+        F.when(F.col("prev").isNull(), 1).otherwise(0).alias("entering"),
+        F.when(F.col("prev") < F.col("pos") - 1, 1).otherwise(0).alias("returning"),
+        F.lit(0).alias("leaving"))
+    gone = (marked.where((F.col("pos") < len(dates) - 1)
+                         & (F.col("next").isNull() | (F.col("next") > F.col("pos") + 1)))
+            .select((F.col("pos") + 1).alias("pos"), "neighbourhood", F.lit(0).alias("listings"),
+                    F.lit(0).alias("entering"), F.lit(0).alias("returning"), F.lit(1).alias("leaving")))
+    day = F.element_at(F.array(*[F.lit(d) for d in dates]), F.col("pos") + 1)
+    return (present.unionByName(gone).groupBy(day.alias(DATE_COL), "neighbourhood")
+            .agg(*[F.sum(c).cast("long").alias(c) for c in ["listings", "entering", "returning", "leaving"]])
+            .orderBy(DATE_COL, "neighbourhood"))
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def listing_price_drift_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,3 +169,8 @@ def availability_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def listing_lifecycle_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Entry, exit, presence and gaps of every listing across the dated copies."""
     return listing_lifecycle(listings_raw(spark, source_dir))
+
+
+def neighbourhood_supply_churn_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listings present, entering, returning and leaving per neighbourhood and copy date."""
+    return neighbourhood_supply_churn(listings_raw(spark, source_dir))

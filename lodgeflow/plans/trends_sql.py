@@ -53,3 +53,28 @@ SELECT f.id, min(f.snapshot_date) AS first_seen, max(f.snapshot_date) AS last_se
        arg_min_null(f.price, f.snapshot_date) AS entry_price, arg_max_null(f.price, f.snapshot_date) AS exit_price
 FROM first f JOIN pos USING (snapshot_date)
 GROUP BY f.id"""
+
+NEIGHBOURHOOD_SUPPLY_CHURN_SQL = """WITH first AS (
+  SELECT * FROM listings_raw WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY src_line) = 1
+), pos AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) - 1 AS p
+  FROM (SELECT DISTINCT snapshot_date FROM listings_raw)
+), lines AS (
+  SELECT f.id, pos.p, coalesce(f.neighbourhood, 'UNKNOWN') AS neighbourhood,
+         lag(pos.p) OVER (PARTITION BY f.id ORDER BY pos.p) AS prev,
+         lead(pos.p) OVER (PARTITION BY f.id ORDER BY pos.p) AS next
+  FROM first f JOIN pos USING (snapshot_date)
+), events AS (
+  SELECT p, neighbourhood, 1 AS listings, CASE WHEN prev IS NULL THEN 1 ELSE 0 END AS entering,
+         CASE WHEN prev < p - 1 THEN 1 ELSE 0 END AS "returning", 0 AS leaving
+  FROM lines
+  UNION ALL
+  SELECT p + 1, neighbourhood, 0, 0, 0, 1 FROM lines
+  WHERE p < (SELECT max(p) FROM pos) AND (next IS NULL OR next > p + 1)
+)
+SELECT pos.snapshot_date, e.neighbourhood, CAST(sum(listings) AS BIGINT) AS listings,
+       CAST(sum(entering) AS BIGINT) AS entering, CAST(sum("returning") AS BIGINT) AS "returning",
+       CAST(sum(leaving) AS BIGINT) AS leaving
+FROM events e JOIN pos ON e.p = pos.p
+GROUP BY 1, 2 ORDER BY 1, 2"""

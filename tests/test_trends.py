@@ -10,6 +10,7 @@ CASES = [
     ("host_portfolio_change_report", "HOST_PORTFOLIO_CHANGES_SQL", False),
     ("availability_trend", "AVAILABILITY_TREND_BY_DISTRICT_SQL", True),
     ("listing_lifecycle_report", "LISTING_LIFECYCLE_SQL", False),
+    ("neighbourhood_supply_churn_report", "NEIGHBOURHOOD_SUPPLY_CHURN_SQL", True),
 ]
 
 
@@ -40,3 +41,17 @@ def test_lifecycle_counts_missed_copies(spark):
     got = {r["id"]: tuple(r)[1:] for r in trends.listing_lifecycle(spark.createDataFrame(rows, schema)).collect()}
     assert got == {1: (d[0], d[3], 3, 1, "10", "12"), 2: (d[1], d[1], 1, 0, "20", "20"),
                    3: (d[0], d[3], 4, 0, "5", "8")}
+
+
+def test_supply_churn_of_hand_built_copies(spark):
+    import datetime as dt
+    schema = "snapshot_date date, src_line bigint, id bigint, neighbourhood string"
+    d = [dt.date(2026, m, 1) for m in (8, 9, 10)]
+    # id 1 stays, id 2 leaves after the first copy and returns in the third, id 3 enters in the second
+    rows = [(d[0], 1, 1, "A"), (d[1], 1, 1, "A"), (d[2], 1, 1, "A"),
+            (d[0], 2, 2, "B"), (d[2], 2, 2, "A"),
+            (d[1], 2, 3, None), (d[2], 3, 3, None)]
+    got = [tuple(r) for r in trends.neighbourhood_supply_churn(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [(d[0], "A", 1, 1, 0, 0), (d[0], "B", 1, 1, 0, 0),
+                   (d[1], "A", 1, 0, 0, 0), (d[1], "B", 0, 0, 0, 1), (d[1], "UNKNOWN", 1, 1, 0, 0),
+                   (d[2], "A", 2, 0, 1, 0), (d[2], "UNKNOWN", 1, 0, 0, 0)]
