@@ -8,6 +8,8 @@
 * ``listing_lifecycle``: when each listing entered and left, and the copies it missed.
 * ``neighbourhood_supply_churn``: listings entering, returning and leaving per
   neighbourhood and copy date.
+* ``host_concentration_by_district``: the share of listings held by hosts with ten or
+  more listings, per copy date and district.
 
 Each copy is read as the cleaning step reads it: the first line per listing id
 (smallest line number) of that date, with prices parsed leniently.
@@ -149,6 +151,29 @@ def neighbourhood_supply_churn(raw: DataFrame) -> DataFrame:
             .orderBy(DATE_COL, "neighbourhood"))
 
 
+# Listings a host must hold in one copy to count as a professional host.
+PROFESSIONAL_MIN_LISTINGS = 10
+
+
+def host_concentration_by_district(raw: DataFrame, min_listings: int = PROFESSIONAL_MIN_LISTINGS) -> DataFrame:
+    """Per copy date and district: listings (first line per non-null id), those held by hosts
+    with at least ``min_listings`` listings in that copy, and their share.
+
+    Host sizes are counted per (date, host) and joined back, so the lines of a very
+    large host meet one pre-aggregated row instead of forming one window partition.
+    """
+    first = keep_first(raw.where(F.col("id").isNotNull()), [DATE_COL, "id"], ["src_line"])
+    lines = first.select(DATE_COL, "host_id", label("neighbourhood_group").alias("neighbourhood_group"))
+    sizes = (lines.where(F.col("host_id").isNotNull()).groupBy(DATE_COL, "host_id")
+             .agg(F.count("*").alias("_host_listings")))
+    sized = lines.join(sizes, [DATE_COL, "host_id"], "left")
+    professional = F.coalesce(F.col("_host_listings") >= min_listings, F.lit(False))
+    return (sized.groupBy(DATE_COL, "neighbourhood_group")
+            .agg(F.count("*").alias("listings"), F.count_if(professional).alias("professional_listings"))
+            .withColumn("professional_share", F.col("professional_listings") / F.col("listings"))
+            .orderBy(DATE_COL, "neighbourhood_group"))
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def listing_price_drift_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,3 +199,8 @@ def listing_lifecycle_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def neighbourhood_supply_churn_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listings present, entering, returning and leaving per neighbourhood and copy date."""
     return neighbourhood_supply_churn(listings_raw(spark, source_dir))
+
+
+def host_concentration_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of listings held by large hosts per copy date and district."""
+    return host_concentration_by_district(listings_raw(spark, source_dir))

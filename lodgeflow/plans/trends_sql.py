@@ -78,3 +78,15 @@ SELECT pos.snapshot_date, e.neighbourhood, CAST(sum(listings) AS BIGINT) AS list
        CAST(sum(leaving) AS BIGINT) AS leaving
 FROM events e JOIN pos ON e.p = pos.p
 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+HOST_CONCENTRATION_BY_DISTRICT_SQL = """WITH first AS (
+  SELECT * FROM listings_raw WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY src_line) = 1
+), sizes AS (
+  SELECT snapshot_date, host_id, count(*) AS n FROM first WHERE host_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT f.snapshot_date, coalesce(f.neighbourhood_group, 'UNKNOWN') AS neighbourhood_group,
+       count(*) AS listings, count(*) FILTER (WHERE s.n >= 10) AS professional_listings,
+       (count(*) FILTER (WHERE s.n >= 10)) / count(*) AS professional_share
+FROM first f LEFT JOIN sizes s ON f.snapshot_date = s.snapshot_date AND f.host_id = s.host_id
+GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -11,6 +11,7 @@ CASES = [
     ("availability_trend", "AVAILABILITY_TREND_BY_DISTRICT_SQL", True),
     ("listing_lifecycle_report", "LISTING_LIFECYCLE_SQL", False),
     ("neighbourhood_supply_churn_report", "NEIGHBOURHOOD_SUPPLY_CHURN_SQL", True),
+    ("host_concentration_report", "HOST_CONCENTRATION_BY_DISTRICT_SQL", True),
 ]
 
 
@@ -55,3 +56,13 @@ def test_supply_churn_of_hand_built_copies(spark):
     assert got == [(d[0], "A", 1, 1, 0, 0), (d[0], "B", 1, 1, 0, 0),
                    (d[1], "A", 1, 0, 0, 0), (d[1], "B", 0, 0, 0, 1), (d[1], "UNKNOWN", 1, 1, 0, 0),
                    (d[2], "A", 2, 0, 1, 0), (d[2], "UNKNOWN", 1, 0, 0, 0)]
+
+
+def test_host_concentration_threshold(spark):
+    import datetime as dt
+    schema = "snapshot_date date, src_line bigint, id bigint, host_id bigint, neighbourhood_group string"
+    d = dt.date(2026, 11, 1)
+    rows = [(d, i, i, 1, "North") for i in range(1, 11)] + [(d, 11, 11, 2, "North"), (d, 12, 12, None, "South"),
+                                                              (d, 13, 1, 2, "North")]
+    got = [tuple(r) for r in trends.host_concentration_by_district(spark.createDataFrame(rows, schema)).collect()]
+    assert got == [(d, "North", 11, 10, 10 / 11), (d, "South", 1, 0, 0.0)]
