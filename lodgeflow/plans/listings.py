@@ -135,7 +135,7 @@ class ListingsModel:
         """
         key = (id(spark), input_version(spark, table_path(source_dir, "listings_raw")))
         staged = _STAGED.get(key)
-        if staged is not None and path_exists(spark, staged["path"]):
+        if staged is not None and staged["spark"] is spark and path_exists(spark, staged["path"]):
             priced = spark.read.parquet(staged["path"])
             model = cls(spark, raw_latest=staged["raw_latest"], bounds=staged["bounds"],
                         clean_rows=staged["rows"])
@@ -143,8 +143,8 @@ class ListingsModel:
             return model
         model = cls(spark, raw_latest=latest_snapshot(listings_raw(spark, source_dir)), materialize=True)
         bounds = model.bounds
-        _STAGED[key] = {"path": model.priced_path, "raw_latest": model.raw_latest, "bounds": bounds,
-                        "rows": model.clean_rows}
+        _STAGED[key] = {"spark": spark, "path": model.priced_path, "raw_latest": model.raw_latest,
+                        "bounds": bounds, "rows": model.clean_rows}
         return model
 
     @classmethod
