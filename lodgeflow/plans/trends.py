@@ -10,6 +10,7 @@
   neighbourhood and copy date.
 * ``host_concentration_by_district``: the share of listings held by hosts with ten or
   more listings, per copy date and district.
+* ``review_activity_by_room_type``: listings reviewed in the 90 days up to each copy date.
 
 Each copy is read as the cleaning step reads it: the first line per listing id
 (smallest line number) of that date, with prices parsed leniently.
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from lodgeflow.functions.parsing import parse_number
+from lodgeflow.functions.parsing import parse_iso_day, parse_number
 from lodgeflow.operators.dedup import keep_first
 from lodgeflow.operators.quantiles import exact_median
 from lodgeflow.plans.listings import label
@@ -174,6 +175,23 @@ def host_concentration_by_district(raw: DataFrame, min_listings: int = PROFESSIO
             .orderBy(DATE_COL, "neighbourhood_group"))
 
 
+# Days before a copy date within which a last review counts as recent activity.
+RECENT_REVIEW_DAYS = 90
+
+
+def review_activity_by_room_type(raw: DataFrame, days: int = RECENT_REVIEW_DAYS) -> DataFrame:
+    """Per copy date and room type: listings priced above zero (first line per id), those
+    whose last review falls within ``days`` days up to the copy date, and their share."""
+    first = keep_first(raw, [DATE_COL, "id"], ["src_line"])
+    priced = first.where(parse_number(F.col("price")) > 0)
+    reviewed = parse_iso_day(F.col("last_review")).cast("date")
+    recent = F.coalesce(reviewed.between(F.date_sub(F.col(DATE_COL), days), F.col(DATE_COL)), F.lit(False))
+    return (priced.groupBy(DATE_COL, label("room_type").alias("room_type"))
+            .agg(F.count("*").alias("listings"), F.count_if(recent).alias("recently_reviewed"))
+            .withColumn("recent_share", F.col("recently_reviewed") / F.col("listings"))
+            .orderBy(DATE_COL, "room_type"))
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def listing_price_drift_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -204,3 +222,8 @@ def neighbourhood_supply_churn_report(spark: SparkSession, source_dir: str) -> D
 def host_concentration_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of listings held by large hosts per copy date and district."""
     return host_concentration_by_district(listings_raw(spark, source_dir))
+
+
+def review_activity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recently reviewed listings per room type and copy date."""
+    return review_activity_by_room_type(listings_raw(spark, source_dir))

@@ -90,3 +90,15 @@ SELECT f.snapshot_date, coalesce(f.neighbourhood_group, 'UNKNOWN') AS neighbourh
        (count(*) FILTER (WHERE s.n >= 10)) / count(*) AS professional_share
 FROM first f LEFT JOIN sizes s ON f.snapshot_date = s.snapshot_date AND f.host_id = s.host_id
 GROUP BY 1, 2 ORDER BY 1, 2"""
+
+REVIEW_ACTIVITY_BY_ROOM_TYPE_SQL = f"""WITH first AS (
+  SELECT * FROM listings_raw QUALIFY row_number() OVER (PARTITION BY snapshot_date, id ORDER BY src_line) = 1
+), priced AS (
+  SELECT *, CASE WHEN regexp_matches(last_review, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                 THEN CAST(try_strptime(last_review, '%Y-%m-%d') AS DATE) END AS reviewed
+  FROM first WHERE ({_number('price')}) > 0
+)
+SELECT snapshot_date, coalesce(room_type, 'UNKNOWN') AS room_type, count(*) AS listings,
+       count(*) FILTER (WHERE reviewed BETWEEN snapshot_date - 90 AND snapshot_date) AS recently_reviewed,
+       (count(*) FILTER (WHERE reviewed BETWEEN snapshot_date - 90 AND snapshot_date)) / count(*) AS recent_share
+FROM priced GROUP BY 1, 2 ORDER BY 1, 2"""

@@ -12,6 +12,7 @@ CASES = [
     ("listing_lifecycle_report", "LISTING_LIFECYCLE_SQL", False),
     ("neighbourhood_supply_churn_report", "NEIGHBOURHOOD_SUPPLY_CHURN_SQL", True),
     ("host_concentration_report", "HOST_CONCENTRATION_BY_DISTRICT_SQL", True),
+    ("review_activity_report", "REVIEW_ACTIVITY_BY_ROOM_TYPE_SQL", True),
 ]
 
 
