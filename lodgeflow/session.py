@@ -126,3 +126,10 @@ def input_version(spark: SparkSession, path: str) -> tuple:
         st = files.next()
         out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return tuple(sorted(out))
+
+
+def discard(spark: SparkSession, stored: Materialized) -> None:
+    """Delete the files of an intermediate that this run wrote with ``materialize`` and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(stored.path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
