@@ -36,15 +36,15 @@ def with_fields(docs: DataFrame, result: Column, fields: T.StructType) -> DataFr
     return docs.withColumns({f.name: result[f.name] for f in fields})
 
 
-def training_sample(docs: DataFrame, key: str, text: str, label: str, per_class: int) -> list[tuple]:
+def training_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> list[tuple]:
     """(text, label) of up to ``per_class`` documents of each label, chosen by a hash of the key.
 
-    The choice reads keys and labels only, and each map task keeps at most ``per_class``
-    rows of a label before the shuffle; texts are then fetched for the chosen keys alone.
+    The choice reads ``labels`` (key and label) only, and each map task keeps at most
+    ``per_class`` rows of a label before the shuffle; texts are then fetched for the chosen
+    keys alone.
     """
-    by_hash = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    chosen = (docs.filter(F.col(label).isNotNull()).select(key, label)
-              .withColumn("_rank", F.row_number().over(by_hash)).filter(F.col("_rank") <= per_class).select(key))
-    rows = (docs.filter(F.col(label).isNotNull())
-            .join(F.broadcast(chosen), key, "left_semi").select(key, text, label).collect())
-    return [(r[1] or "", r[2]) for r in sorted(rows, key=lambda r: (str(r[0]), r[1] or "", str(r[2])))]
+    by_hash = Window.partitionBy("_label").orderBy(F.xxhash64("_key"), "_key")
+    chosen = (labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).filter("_label is not null")
+              .withColumn("_rank", F.row_number().over(by_hash)).filter(F.col("_rank") <= per_class).drop("_rank"))
+    rows = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(key, text, "_label").collect()
+    return [(r[1] or "", r[2]) for r in sorted(rows, key=lambda r: (r[0], r[1] or "", r[2]))]

@@ -113,7 +113,7 @@ def train_language_model(rows: list[tuple[str, str]], epochs: int = 2, alpha: fl
         logits = np.array([values(b, c) @ w[b] for b, c, _ in kept_back])
         truth = np.array([y for _, _, y in kept_back])
         loss = {t: -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
-                for t in np.geomspace(0.25, 8, 41)}
+                for t in np.geomspace(0.5, 8, 41)}
         temperature = float(min(loss, key=loss.get))
     table = np.concatenate([idf[:, None] * w * scale, idf[:, None]], axis=1).astype(np.float32)
     return LanguageModel(labels, table, np.zeros(len(labels)), temperature)
@@ -122,7 +122,7 @@ def train_language_model(rows: list[tuple[str, str]], epochs: int = 2, alpha: fl
 def fit_language_model(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
                        per_language: int = 500) -> LanguageModel:
     """Train on up to ``per_language`` labelled documents of each language, whole texts."""
-    return train_language_model(training_sample(docs, key, text, label, per_language))
+    return train_language_model(training_sample(docs, docs, key, text, label, per_language))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -101,11 +101,11 @@ def train_quality_model(rows: list[tuple[str, int]], positive_share: float, epoc
     return QualityModel(vectors @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0] + prior))
 
 
-def fit_quality_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+def fit_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
                       per_class: int = 1000) -> QualityModel:
-    """Train on up to ``per_class`` whole texts of either label; the label mix is counted over all rows."""
-    share = labelled.filter(F.col(label).isNotNull()).agg(F.avg(F.col(label).cast("double"))).first()[0]
-    return train_quality_model(training_sample(labelled, key, text, label, per_class), 0.5 if share is None else share)
+    """Train on up to ``per_class`` whole texts of either label; the label mix is counted over all ``labels``."""
+    share = labels.agg(F.avg(F.col(label).cast("double"))).first()[0]
+    return train_quality_model(training_sample(docs, labels, key, text, label, per_class), 0.5 if share is None else share)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
