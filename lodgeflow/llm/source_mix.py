@@ -95,7 +95,9 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     slots = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * F.col("blocks"))).cast("long")
     runs = (sources.withColumn("slots", slots).filter("slots > 0")
             .withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / SHARD_SLOTS))))
-            .select("number", "blocks", "slots", "run").repartition("number", "run"))
+            .select("number", "blocks", "slots", "run")
+            # A stated count keeps these few rows, which become many slots, spread over all tasks.
+            .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number", "run"))
     slot = (runs.withColumn("slot", F.explode(F.sequence(
         F.col("run") * SHARD_SLOTS, F.least((F.col("run") + 1) * SHARD_SLOTS, "slots") - 1)))
         .withColumn("pass", F.floor(F.col("slot") / F.col("blocks")))
@@ -104,7 +106,8 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     shards = 1 + all_slots // SHARD_SLOTS
     drawn = slot.select("number", permuted("place", "blocks", "seed").alias("block"), "pass",
                         F.pmod(F.xxhash64("seed", "place"), F.lit(shards)).alias("shard"))
-    return pieces.join(drawn, ["number", "block"], "left").drop("block", "number")
+    # Slots look few to the optimiser, which would broadcast them; their number grows with the corpus.
+    return pieces.join(drawn.hint("merge"), ["number", "block"], "left").drop("block", "number")
 
 
 def words_taken(mix: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -131,6 +134,7 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text:
                   F.first("size").alias("size")))
     texts = docs.withColumn("text_hash", F.xxhash64(text)).dropDuplicates([key, "text_hash"])
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("pieces", lambda p: F.slice(words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), "")
+    cut = F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform(  # splits the text once
+        "pieces", lambda p: F.slice(all_words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), ""))[0]
     return (texts.join(taken, [key, "text_hash"])
             .withColumn(text, F.when(F.col("taken") == F.col("size"), F.col(text)).otherwise(cut)).select(docs.columns))
