@@ -129,12 +129,14 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text:
     A document gives one row for each pass that takes any of it; its text is cut to the
     words taken, with the white space after each. What no pass takes is left out.
     """
-    taken = (mix.filter(F.col("pass").isNotNull()).groupBy(key, "text_hash", "start", "pass")
-             .agg(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("pieces"), F.sum("words").alias("taken"),
-                  F.first("size").alias("size")))
-    texts = docs.withColumn("text_hash", F.xxhash64(text)).dropDuplicates([key, "text_hash"])
+    taken = (mix.filter(F.col("pass").isNotNull()).groupBy(key, F.col("text_hash").alias("_text_hash"), "start", "pass")
+             .agg(F.struct(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("pieces"),
+                           F.sum("words").alias("words"), F.first("size").alias("size")).alias("_taken"))
+             .select(key, "_text_hash", "_taken"))
+    texts = docs.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"])
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform(  # splits the text once
-        "pieces", lambda p: F.slice(all_words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), ""))[0]
-    return (texts.join(taken, [key, "text_hash"])
-            .withColumn(text, F.when(F.col("taken") == F.col("size"), F.col(text)).otherwise(cut)).select(docs.columns))
+        "_taken.pieces", lambda p: F.slice(all_words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), ""))[0]
+    whole = F.col("_taken.words") == F.col("_taken.size")
+    return (texts.join(taken, [key, "_text_hash"])
+            .withColumn(text, F.when(whole, F.col(text)).otherwise(cut)).select(docs.columns))
