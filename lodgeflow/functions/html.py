@@ -34,15 +34,25 @@ class _PageParser(HTMLParser):
         self.raw_text = 0
         self.links: list[dict] = []
         self.current: dict | None = None
+        self.piece: list[str] = []  # the parser may report one piece of link text in several parts
+
+    def _end_piece(self, *_) -> None:
+        if self.current is not None:
+            self.current["parts"].append("".join(self.piece).strip())
+        self.piece = []
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = _end_piece
 
     def _close_anchor(self) -> None:
         if self.current is not None:
+            self._end_piece()
             text = "".join(self.current.pop("parts"))
             self.current["text"] = text or None
             self.links.append(self.current)
             self.current = None
 
     def handle_starttag(self, tag, attrs):
+        self._end_piece()
         if tag == "a":
             self._close_anchor()
             attrs = dict(attrs)
@@ -55,6 +65,7 @@ class _PageParser(HTMLParser):
             self.raw_text += 1
 
     def handle_endtag(self, tag):
+        self._end_piece()
         if tag == "a":
             self._close_anchor()
         elif tag == "title" and self.in_title:
@@ -69,7 +80,7 @@ class _PageParser(HTMLParser):
         if self.in_title:
             self.title_parts.append(data)
         if self.current is not None:
-            self.current["parts"].append(data.strip())
+            self.piece.append(data)
 
     def result(self) -> tuple[str | None, list[dict]]:
         self._close_anchor()

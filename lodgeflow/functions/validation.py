@@ -20,19 +20,28 @@ from pyspark.sql import Column, functions as F, types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 JSON_PROBE_TYPE = T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("is_object", T.BooleanType()),
-                                T.StructField("error", T.StringType())])
+                                T.StructField("error", T.StringType()), T.StructField("standard", T.StringType())])
 FILE_CHECK_TYPE = T.StructType([T.StructField("valid", T.BooleanType()), T.StructField("detail", T.StringType())])
 
 
-def probe_json_text(text: str | None) -> tuple[bool, bool, str | None]:
-    """(valid, is_object, error message) of one text under Python's JSON rules."""
+def probe_json_text(text: str | None) -> tuple[bool, bool, str | None, str | None]:
+    """(valid, is_object, error message, standard form) of one text under Python's JSON rules.
+
+    The standard form is given only for documents with NaN or Infinity, which Spark's
+    parser rejects: the same document with null in their place. Documents nested too
+    deeply to be read are invalid.
+    """
     if text is None:
-        return False, False, "no document"
+        return False, False, "no document", None
+    constants = []
     try:
-        value = json.loads(text)
+        value = json.loads(text, parse_constant=constants.append)
+        standard = json.dumps(value) if constants else None
     except ValueError as exc:
-        return False, False, str(exc)
-    return True, isinstance(value, dict), None
+        return False, False, str(exc), None
+    except RecursionError:
+        return False, False, "nested too deeply", None
+    return True, isinstance(value, dict), None, standard
 
 
 def probe_csv_text(text: str, records: int = 5) -> str | None:
@@ -98,7 +107,7 @@ def file_check(name: str, content: bytes | None, min_bytes: int = 100) -> tuple[
             text = data.decode("utf-8")
         except UnicodeDecodeError as exc:
             return False, f"invalid json: {exc}"
-        ok, _, err = probe_json_text(text)
+        ok, _, err, _ = probe_json_text(text)
         return (True, "") if ok else (False, f"invalid json: {err}")
     if lower.endswith(".csv"):
         err = probe_csv_text(data.decode("utf-8", errors="replace"))
@@ -109,11 +118,11 @@ def file_check(name: str, content: bytes | None, min_bytes: int = 100) -> tuple[
 @F.pandas_udf(JSON_PROBE_TYPE)
 def _json_probe(texts: pd.Series) -> pd.DataFrame:
     rows = [probe_json_text(t) for t in texts]
-    return pd.DataFrame(rows, columns=["valid", "is_object", "error"])
+    return pd.DataFrame(rows, columns=["valid", "is_object", "error", "standard"])
 
 
 def json_probe(text: Column) -> Column:
-    """Struct ``(valid, is_object, error)`` of a text column under strict JSON rules."""
+    """Struct ``(valid, is_object, error, standard)`` of a text column under strict JSON rules."""
     return _json_probe(text)
 
 

@@ -5,15 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 
-def range_lookup(df: DataFrame, value: Column, ranges: DataFrame, lo: str, hi: str,
-                 max_ranges: int = 10_000) -> DataFrame:
-    """Left join each row to the ranges with ``lo <= value <= hi`` (both ends inclusive).
-
-    The ranges side is a lookup table of bounded size and is broadcast, so the
-    join is a nested loop over a handful of rows per input row with no shuffle.
-    """
-    n = ranges.limit(max_ranges + 1).count()
-    if n > max_ranges:
-        raise ValueError(f"range table has more than {max_ranges} rows")
-    r = F.broadcast(ranges)
-    return df.join(r, value.between(r[lo], r[hi]), "left")
+def range_lookup(df: DataFrame, value: Column, ranges: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Left join each row to the ranges with ``lo <= value <= hi`` (both ends inclusive)."""
+    return df.join(ranges, value.between(ranges[lo], ranges[hi]), "left")

@@ -29,10 +29,8 @@ def _range_index(c: Column, boundaries: list) -> Column:
     return idx.otherwise(F.lit(len(boundaries)))
 
 
-# Rows one ranking task should handle at most when the input size is known, and the
-# most ranges used (beyond it, ranges grow past ROWS_PER_RANGE keys each).
+# Rows that one ranking task should handle when the input size is known.
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 1024
 
 
 def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int | None = None,
@@ -48,7 +46,6 @@ def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int
             ranges = max(1, -(-rows_hint // ROWS_PER_RANGE))
         else:
             ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = min(ranges, MAX_RANGES)
     staged = df.withColumn("_rank_value", rank_col)
     boundaries: list = []
     if ranges > 1:
@@ -56,10 +53,6 @@ def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int
         found = staged.stat.approxQuantile("_rank_value", probs, rank_error)
         integral = isinstance(staged.schema["_rank_value"].dataType, (T.LongType, T.IntegerType, T.ShortType))
         boundaries = sorted({int(b) if integral else b for b in found})
-    if not boundaries:
-        # One range: a plain dense rank over at most ROWS_PER_RANGE rows, no offsets needed.
-        w = Window.orderBy("_rank_value")
-        return staged.withColumn(key, F.dense_rank().over(w).cast("long")).drop("_rank_value")
     staged = staged.withColumn("_rank_range", _range_index(F.col("_rank_value"), boundaries))
     # Distinct key values per range and the running total of earlier ranges: at most
     # len(boundaries) + 1 rows, so the offsets table is broadcast.

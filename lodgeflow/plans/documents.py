@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lodgeflow.functions.validation import json_probe
+from lodgeflow.sources.warehouse import Warehouse
 from lodgeflow.sources.tables import read_table
 
 # File-name prefixes (of the name without its .json suffix) and the flattener each
@@ -73,12 +74,13 @@ class DocumentFlattener:
         probed = docs.withColumn("_probe", json_probe(F.col("payload")))
         return probed.select(
             "doc_id", "file_name", "route", "payload",
-            F.col("_probe.valid").alias("valid"), F.col("_probe.is_object").alias("is_object"))
+            F.col("_probe.valid").alias("valid"), F.col("_probe.is_object").alias("is_object"),
+            F.coalesce("_probe.standard", "payload").alias("standard"))
 
     def _objects(self, route: str) -> DataFrame:
         rows = self.routed.where((F.col("route") == route) & F.col("is_object"))
-        return rows.select("file_name", F.json_object_keys("payload").alias("_keys"),
-                           F.from_json("payload", DOCUMENT_SCHEMA).alias("_doc"))
+        return rows.select("file_name", F.json_object_keys("standard").alias("_keys"),
+                           F.from_json("standard", DOCUMENT_SCHEMA).alias("_doc"))
 
     def ip_rows(self) -> DataFrame:
         d = self._objects("ip")
@@ -124,19 +126,19 @@ def document_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def external_ip_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One origin value per valid IP echo document."""
-    return DocumentFlattener.from_source(spark, source_dir).ip_rows()
+    return Warehouse(spark).write(DocumentFlattener.from_source(spark, source_dir).ip_rows(), "staging", "external_ip")
 
 
 def external_header_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per header entry of valid header echo documents."""
-    return DocumentFlattener.from_source(spark, source_dir).header_rows()
+    return Warehouse(spark).write(DocumentFlattener.from_source(spark, source_dir).header_rows(), "staging", "external_headers")
 
 
 def external_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """One metadata row per valid page document."""
-    return DocumentFlattener.from_source(spark, source_dir).pages()
+    return Warehouse(spark).write(DocumentFlattener.from_source(spark, source_dir).pages(), "staging", "external_pages")
 
 
 def external_page_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per link of valid page documents."""
-    return DocumentFlattener.from_source(spark, source_dir).page_links()
+    return Warehouse(spark).write(DocumentFlattener.from_source(spark, source_dir).page_links(), "staging", "external_page_links")

@@ -57,7 +57,7 @@ def verify_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
     j = manifest.select("entry_id", "path", "bytes", "sha256").join(present, "path", "left")
     status = (F.when(F.col("actual_bytes").isNull(), F.lit("missing"))
               .when(F.col("actual_bytes") != F.col("bytes"), F.lit("size_mismatch"))
-              .when(F.col("_digest") != F.lower(F.col("sha256")), F.lit("digest_mismatch"))
+              .when(F.col("_digest") != F.col("sha256"), F.lit("digest_mismatch"))
               .otherwise(F.lit("ok")))
     return j.select("entry_id", "path", status.alias("status"), "actual_bytes")
 

@@ -1,28 +1,46 @@
 """Listings tables and reports, each as a function of (session, input folder).
 
 Every function reads the newest copy of ``listings_raw.parquet`` in
-``source_dir`` and returns the lazy result; nothing is written. The refresh
-jobs in ``lodgeflow.plans.refresh`` write the same tables layer by layer.
+``source_dir``. Tables of the warehouse are stored there and read back; published marts are
+exported as ordered CSV. Dimensions and analyses are returned without being written. The
+refresh jobs in ``lodgeflow.plans.refresh`` write the same tables layer by layer.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.plans.listings import ListingsModel
 from lodgeflow.sources.snapshots import latest_snapshot
 from lodgeflow.sources.tables import listings_raw
+from lodgeflow.sources.warehouse import Warehouse, run_concurrently
+
+log = logging.getLogger(__name__)
 
 
 def _model(spark: SparkSession, source_dir: str) -> ListingsModel:
     return ListingsModel.from_source(spark, source_dir)
 
 
+def _published(spark: SparkSession, source_dir: str, mart: str) -> DataFrame:
+    """Export a mart, a few ordered rows, as one CSV file and return it."""
+    rows = getattr(_model(spark, source_dir), mart)().persist()
+    Warehouse(spark).export_csv(rows, mart)
+    return rows
+
+
+def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Store a gold table and return it as stored."""
+    return Warehouse(spark).write(getattr(_model(spark, source_dir), name)(), "gold", name)
+
+
 # --- raw and staging --------------------------------------------------------------
 
 def latest_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows of the newest snapshot date, unchanged."""
-    return latest_snapshot(listings_raw(spark, source_dir))
+    return Warehouse(spark).write(latest_snapshot(listings_raw(spark, source_dir)), "raw", "raw_listings")
 
 
 def listings_dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +50,10 @@ def listings_dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staging listings: typed, first line per id, positive price, clipped price and proxies."""
-    return _model(spark, source_dir).clean
+    warehouse = Warehouse(spark)
+    staging = warehouse.write(_model(spark, source_dir).clean, "staging", "staging_listings")
+    warehouse.export_csv(staging, "staging_listings", single_file=False)  # control copy
+    return staging
 
 
 def staging_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +73,7 @@ def approx_winsor_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listing_text_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keyword flags of every clean listing title."""
-    return _model(spark, source_dir).text_features
+    return Warehouse(spark).write(_model(spark, source_dir).text_features, "staging", "listing_text_features")
 
 
 # --- core -------------------------------------------------------------------------------
@@ -79,7 +100,9 @@ def dim_host(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing fact with surrogate keys and measures."""
-    return _model(spark, source_dir).fact_listings
+    model, warehouse = _model(spark, source_dir), Warehouse(spark)
+    tables = ("dim_neighbourhood_group", "dim_neighbourhood", "dim_room_type", "dim_host", "fact_listings")
+    return run_concurrently({t: lambda t=t: warehouse.write(getattr(model, t), "core", t) for t in tables})["fact_listings"]
 
 
 def fact_listings_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,59 +117,63 @@ def core_listing_text_features(spark: SparkSession, source_dir: str) -> DataFram
 
 def fact_duplicate_listing_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Grain check: listing ids present in more than one fact row."""
-    return _model(spark, source_dir).fact_duplicate_listing_ids()
+    repeated, rows = Warehouse(spark).write_counted(
+        _model(spark, source_dir).fact_duplicate_listing_ids(), "core", "fact_duplicate_listing_ids")
+    if rows:
+        log.warning("fact_listings grain: %d listing ids occur in more than one row", rows)
+    return repeated
 
 
 # --- published marts and gold tables --------------------------------------------------------
 
 def avg_price_by_area(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean clipped price per district and neighbourhood, most expensive first."""
-    return _model(spark, source_dir).avg_price_by_area()
+    return _published(spark, source_dir, "avg_price_by_area")
 
 
 def room_type_offer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Listing supply per room type."""
-    return _model(spark, source_dir).room_type_offer()
+    return _published(spark, source_dir, "room_type_offer")
 
 
 def room_type_revenue_proxy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean nightly revenue proxy per room type."""
-    return _model(spark, source_dir).room_type_revenue_proxy()
+    return _published(spark, source_dir, "room_type_revenue_proxy")
 
 
 def top_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty host id and name pairs with the most fact rows."""
-    return _model(spark, source_dir).top_hosts()
+    return _published(spark, source_dir, "top_hosts")
 
 
 def availability_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact median availability per district."""
-    return _model(spark, source_dir).availability_by_district()
+    return _published(spark, source_dir, "availability_by_district")
 
 
 def reviews_monthly_by_ng(spark: SparkSession, source_dir: str) -> DataFrame:
     """Review counts per district and month of last review."""
-    return _model(spark, source_dir).reviews_monthly_by_ng()
+    return _published(spark, source_dir, "reviews_monthly_by_ng")
 
 
 def avg_price_by_area_room(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean clipped price per district, neighbourhood and room type."""
-    return _model(spark, source_dir).avg_price_by_area_room()
+    return _gold(spark, source_dir, "avg_price_by_area_room")
 
 
 def availability_bucket_by_ng(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median availability per district and availability bucket."""
-    return _model(spark, source_dir).availability_bucket_by_ng()
+    return _gold(spark, source_dir, "availability_bucket_by_ng")
 
 
 def corr_availability_reviews_by_ng(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pearson correlation of availability and reviews per district."""
-    return _model(spark, source_dir).corr_availability_reviews_by_ng()
+    return _gold(spark, source_dir, "corr_availability_reviews_by_ng")
 
 
 def price_vs_text_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean clipped price by room type and three title flags."""
-    return _model(spark, source_dir).price_vs_text_features()
+    return _gold(spark, source_dir, "price_vs_text_features")
 
 
 # --- analyses ----------------------------------------------------------------------------------

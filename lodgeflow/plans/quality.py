@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lodgeflow.operators.checks import enforce
 from lodgeflow.plans.listings import ListingsModel
 from lodgeflow.sources.warehouse import run_concurrently
+from lodgeflow.sources.warehouse import Warehouse
 
 CORE_TABLES = ["dim_host", "dim_room_type", "dim_neighbourhood", "dim_neighbourhood_group", "fact_listings"]
 ENRICHMENT_TABLES = [
@@ -107,7 +108,8 @@ def enrichment_tables(model: ListingsModel) -> dict[str, DataFrame]:
 def core_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Core checks over the tables built from the newest snapshot; raises if one fails."""
     model = ListingsModel.from_source(spark, source_dir)
-    return enforce(core_gate(spark, observe_core(model.clean, core_tables(model))))
+    results = core_gate(spark, observe_core(model.clean, core_tables(model)))
+    return enforce(Warehouse(spark).write(results, "core", "core_quality_gate"))
 
 
 def enrichment_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lodgeflow.plans.listings import LABEL_DIMENSIONS, ListingsModel
+from lodgeflow.plans.listings import ListingsModel
+from lodgeflow.sources.warehouse import Warehouse
 
 LOG_SCHEMA = "script string, position int, status string, error string"
-# Scripts shipped with the library for the enrichment layer, in the order they apply.
-ENRICHMENT_SCRIPTS = ["core_enrichment.sql", "gold_availability_buckets.sql"]
+# Scripts shipped with the library, in the order they apply.
+SHIPPED_SCRIPTS = ["listing_activity.sql", "room_type_activity.sql"]
 
 
 def as_compound(text: str) -> str:
@@ -37,7 +38,7 @@ def read_script_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[s
     return out
 
 
-def packaged_scripts(names: Sequence[str] = ENRICHMENT_SCRIPTS) -> list[tuple[str, str]]:
+def packaged_scripts(names: Sequence[str] = SHIPPED_SCRIPTS) -> list[tuple[str, str]]:
     folder = resources.files("lodgeflow.plans").joinpath("sql")
     return [(name, folder.joinpath(name).read_text(encoding="utf-8")) for name in names]
 
@@ -55,29 +56,31 @@ def apply_scripts(spark: SparkSession, scripts: Sequence[tuple[str, str]]) -> tu
         except Exception as exc:
             failed = True
             result = None
-            log.append((name, position, "failed", str(exc).splitlines()[0][:1000]))
+            log.append((name, position, "failed", str(exc)))
     return spark.createDataFrame(log, LOG_SCHEMA), result
 
 
-def register_listing_views(model: ListingsModel) -> None:
-    """Expose the staging and core tables of a model as temporary views."""
-    model.clean.createOrReplaceTempView("staging_listings")
-    for name, _, _ in LABEL_DIMENSIONS:
-        getattr(model, name).createOrReplaceTempView(name)
-    model.dim_host.createOrReplaceTempView("dim_host")
-    model.fact_listings.createOrReplaceTempView("fact_listings")
+def name_table(warehouse: Warehouse, layer: str, name: str) -> None:
+    """Give a stored table its name in the session's catalog; dropping the name leaves the files."""
+    warehouse.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    warehouse.spark.catalog.createTable(name, path=warehouse.path(layer, name), source="parquet")
 
 
 # --- queries of (session, input folder) -------------------------------------------------
 
 def sql_script_apply(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the enrichment scripts over the warehouse views; the last script's result.
+    """Apply the shipped scripts to the stored clean listings and keep the last one's result.
 
-    The result is the median availability per district and bucket, computed by SQL.
+    The result, per room type the listings with and without recent guests and their usual
+    price, is stored and named as gold table ``room_type_activity``.
     """
-    register_listing_views(ListingsModel.from_source(spark, source_dir))
+    warehouse = Warehouse(spark)
+    warehouse.write(ListingsModel.from_source(spark, source_dir).clean, "staging", "staging_listings")
+    name_table(warehouse, "staging", "staging_listings")
     log, result = apply_scripts(spark, packaged_scripts())
     failed = log.where(F.col("status") == "failed").collect()
     if failed:
         raise RuntimeError(f"script {failed[0]['script']} failed: {failed[0]['error']}")
-    return result
+    stored = warehouse.write(result, "gold", "room_type_activity")
+    name_table(warehouse, "gold", "room_type_activity")
+    return stored

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lodgeflow.session import fresh_dir, path_exists, warehouse_root
 from lodgeflow.sources.csv import read_csv_export, write_csv_export
-from lodgeflow.sources.snapshots import DATE_COL, latest_snapshot, newest_dates, read_store, write_snapshot
+from lodgeflow.sources.snapshots import DATE_COL, all_dates, latest_snapshot, newest_dates, read_store, write_snapshot
 from lodgeflow.sources.tables import LISTING_COLUMNS, RAW_LISTING_COLUMNS, listings_raw
 
 # Columns compared to decide that a listing changed between snapshots.
@@ -30,7 +30,7 @@ def write_all_snapshots(raw: DataFrame, store_path: str) -> DataFrame:
     The dates are a handful of small values; each write is one distributed job that
     replaces only its own partition.
     """
-    dates = sorted(newest_dates(raw, n=1_000_000))
+    dates = all_dates(raw)
     for d in dates + dates[-1:]:
         write_snapshot(raw, store_path, d)
     store = read_store(raw.sparkSession, store_path)
@@ -130,7 +130,7 @@ class ListingStateTable:
 
 def merge_all_snapshots(raw: DataFrame, state: ListingStateTable) -> DataFrame:
     """Merge every snapshot date in ascending order and return the final state."""
-    for d in sorted(newest_dates(raw, n=1_000_000)):
+    for d in all_dates(raw):
         state.merge(raw.where(F.col(DATE_COL) == F.lit(d)), d)
     return state.current()
 

@@ -24,7 +24,7 @@ from lodgeflow.functions.parsing import parse_iso_day, parse_number
 from lodgeflow.operators.dedup import keep_first
 from lodgeflow.operators.quantiles import exact_median
 from lodgeflow.plans.listings import label
-from lodgeflow.sources.snapshots import DATE_COL, newest_dates
+from lodgeflow.sources.snapshots import DATE_COL, all_dates, newest_dates
 from lodgeflow.sources.tables import listings_raw
 
 
@@ -116,7 +116,7 @@ def listing_lifecycle(raw: DataFrame) -> DataFrame:
 
 def _date_positions(raw: DataFrame) -> tuple[list, Column]:
     """The copy dates in order (a handful of values) and a column with each row's position."""
-    dates = sorted(newest_dates(raw, n=1_000_000))
+    dates = all_dates(raw)
     position = F.element_at(F.map_from_arrays(F.array(*[F.lit(d) for d in dates]),
                                               F.array(*[F.lit(i) for i in range(len(dates))])),
                             F.col(DATE_COL))

@@ -128,8 +128,8 @@ def input_version(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def discard(spark: SparkSession, stored: Materialized) -> None:
-    """Delete the files of an intermediate that this run wrote with ``materialize`` and no longer reads."""
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote and no longer reads."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(stored.path)
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

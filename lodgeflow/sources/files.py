@@ -11,6 +11,8 @@ with '.' or '_'), which the reports leave out anyway.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 FILES_SCHEMA = "path string, content binary, modified_at timestamp_ntz"
@@ -35,7 +37,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     relative = F.expr(f"substring(path, instr(path, '{root}') + {len(root) + 1})")
     files = scan.select(relative.alias("path"), "content",
                         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
-    listed = {_relative(p, root) for p in scan.inputFiles()}
+    listed = {_relative(unquote(p), root) for p in scan.inputFiles()}
     read = {r[0] for r in files.select("path").collect()}
     empty = sorted(listed - read)
     if not empty:

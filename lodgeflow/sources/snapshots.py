@@ -26,6 +26,11 @@ def newest_dates(df: DataFrame, n: int = 1, date_col: str = DATE_COL) -> list[_d
     return [r[0] for r in rows if r[0] is not None]
 
 
+def all_dates(df: DataFrame, date_col: str = DATE_COL) -> list[_dt.date]:
+    """Every distinct date, oldest first."""
+    return sorted(r[0] for r in df.select(date_col).distinct().collect() if r[0] is not None)
+
+
 def latest_snapshot(df: DataFrame, date_col: str = DATE_COL) -> DataFrame:
     """Rows of the greatest date, unchanged. An empty input is an error."""
     newest = df.agg(F.max(date_col)).first()[0]

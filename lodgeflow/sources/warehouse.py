@@ -1,8 +1,9 @@
 """The layered warehouse: raw, staging, core and gold Parquet tables plus CSV exports.
 
-Every write replaces the whole table, so a rerun, also after a stop midway,
-leaves the same tables. Tables are read back after writing, so each layer
-is built from stored data rather than from the lineage of the layer below.
+Every write replaces the whole table: it goes to a new version folder, and readers take
+the newest version that was committed. An interrupted write, or another run at the same
+time, therefore never leaves a table unreadable. Tables are read back after writing, so
+each layer is built from stored data rather than from the lineage of the layer below.
 """
 
 from __future__ import annotations
@@ -10,13 +11,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
-from lodgeflow.session import path_exists, warehouse_root
+from lodgeflow.session import discard, warehouse_root
 from lodgeflow.sources.csv import write_csv_export
 
 LAYERS = ("raw", "staging", "core", "gold")
+BUILD_SCHEMA = "job string, input_digest string"
+KEPT_VERSIONS = 3
+WRITTEN: dict[str, list[str]] = {}  # versions that this process wrote, by table
 
 
 class Warehouse:
@@ -25,18 +30,40 @@ class Warehouse:
         self.root = (root or warehouse_root(spark)).rstrip("/")
 
     def path(self, layer: str, name: str) -> str:
+        """Folder of the table's newest complete version (of the table itself while it has none)."""
         if layer not in LAYERS:
             raise ValueError(f"unknown layer {layer!r}")
-        return f"{self.root}/{layer}/{name}"
+        return self._newest(f"{self.root}/{layer}/{name}") or f"{self.root}/{layer}/{name}"
 
     def export_path(self, name: str) -> str:
-        return f"{self.root}/exports/{name}"
+        return self._newest(f"{self.root}/exports/{name}") or f"{self.root}/exports/{name}"
+
+    def _newest(self, table: str) -> str | None:
+        """The last version whose write was committed; interrupted ones have no success marker."""
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{table}/*/_SUCCESS")
+        found = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        return max((f.getPath().getParent().toString() for f in found or ()), default=None)
+
+    def _replace(self, table: str, write: Callable[[str], None]) -> str:
+        """Write a new version of a table and return its folder.
+
+        Readers keep the version they opened. Of the versions that this process wrote, the
+        last ``KEPT_VERSIONS`` of each table stay.
+        """
+        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        version = f"{table}/{stamp}-{uuid.uuid4().hex[:8]}"
+        write(version)
+        mine = WRITTEN.setdefault(table, [])
+        mine.append(version)
+        while len(mine) > KEPT_VERSIONS:
+            discard(self.spark, mine.pop(0))
+        return version
 
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a table (an empty input still writes an empty, typed table) and read it back."""
-        path = self.path(layer, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        self.path(layer, name)
+        return self.spark.read.schema(df.schema).parquet(self._replace(f"{self.root}/{layer}/{name}", df.write.parquet))
 
     def write_counted(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, int]:
         """Replace a table and return it with its row count, observed during the write."""
@@ -45,28 +72,23 @@ class Warehouse:
 
     def write_observed(self, df: DataFrame, layer: str, name: str, **metrics: Column) -> tuple[DataFrame, dict]:
         """Replace a table, observing ``rows`` and any named aggregate ``metrics`` during the write."""
-        path = self.path(layer, name)
         seen = Observation(f"observed_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
-        df.observe(seen, *exprs).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path), dict(seen.get)
+        return self.write(df.observe(seen, *exprs), layer, name), dict(seen.get)
 
-    def record_build(self, job: str, input_digest: str) -> None:
+    def record_build(self, job: str, input_digest: str | None) -> None:
         """Note that ``job`` finished building the warehouse from the input with this digest."""
-        self.spark.createDataFrame([(job, input_digest)], "job string, input_digest string") \
-            .write.mode("overwrite").parquet(f"{self.root}/builds/{job}")
+        marker = self.spark.createDataFrame([(job, input_digest)], BUILD_SCHEMA)
+        self._replace(f"{self.root}/builds/{job}", marker.write.parquet)
 
     def forget_build(self, job: str) -> None:
         """Mark ``job``'s build as unfinished before it rewrites its tables."""
-        self.spark.createDataFrame([], "job string, input_digest string") \
-            .write.mode("overwrite").parquet(f"{self.root}/builds/{job}")
+        self.record_build(job, None)
 
     def built_from(self, job: str) -> str | None:
         """Digest of the input that ``job`` last finished building from, if any."""
-        path = f"{self.root}/builds/{job}"
-        if not path_exists(self.spark, path):
-            return None
-        row = self.spark.read.parquet(path).first()
+        marker = self._newest(f"{self.root}/builds/{job}")
+        row = self.spark.read.schema(BUILD_SCHEMA).parquet(marker).first() if marker else None
         return row["input_digest"] if row else None
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -75,8 +97,8 @@ class Warehouse:
     def export_csv(self, df: DataFrame, name: str, single_file: bool = True) -> int:
         """Headered CSV export (one file in the frame's order for small marts); returns its rows."""
         seen = Observation(f"rows_export_{name}_{uuid.uuid4().hex[:8]}")
-        write_csv_export(df.observe(seen, F.count(F.lit(1)).alias("rows")), self.export_path(name),
-                         single_file=single_file, mode="overwrite")
+        counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        self._replace(f"{self.root}/exports/{name}", lambda path: write_csv_export(counted, path, single_file=single_file))
         return int(seen.get["rows"])
 
 

@@ -21,9 +21,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
-from lodgeflow.session import checkpoint_root
+from lodgeflow.session import checkpoint_root, input_version, path_exists
 
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
+INPUT_SCHEMA = "path string, size long, changed long"
 
 
 def _is_directory(spark: SparkSession, path: str) -> bool:
@@ -46,14 +47,33 @@ def parquet_stream(spark: SparkSession, table_path: str, schema: StructType,
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
+def _generation(spark: SparkSession, base: str, source: str) -> str:
+    """State folder for the source's current files.
+
+    State is resumed while all files read so far are still there unchanged. Once one was
+    removed or rewritten, its rows can't be taken back, so a new state starts.
+    """
+    files = {(p, size, changed) for p, size, changed in input_version(spark, source)}
+    number = 0
+    while path_exists(spark, seen := f"{base}/{number}/inputs"):
+        known = {tuple(r) for r in spark.read.schema(INPUT_SCHEMA).parquet(seen).collect()}
+        if known <= files:
+            files -= known
+            break
+        number += 1
+    if files:
+        spark.createDataFrame(sorted(files), INPUT_SCHEMA).write.mode("append").parquet(f"{base}/{number}/inputs")
+    return f"{base}/{number}"
+
+
 def stream_home(spark: SparkSession, name: str, source: str, keys: Sequence[str] = (),
                 aggs: Sequence[Column] = ()) -> str:
     """Checkpoint and log folder of one named stream over one source, under the shared
     checkpoint folder. The same source and the same keys and aggregates always map to the
-    same folder, so a rerun resumes; a changed definition starts a fresh state."""
+    same folder, so a rerun resumes; a changed definition or rewritten input starts a fresh state."""
     definition = "|".join([source, *keys, *[str(a) for a in aggs]])
     digest = hashlib.sha1(definition.encode("utf-8")).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/streams/{name}-{STATE_VERSION}-{digest}"
+    return _generation(spark, f"{checkpoint_root(spark)}/streams/{name}-{STATE_VERSION}-{digest}", source)
 
 
 def run_keyed_rollup(stream: DataFrame, keys: Sequence[str], aggs: Sequence[Column], home: str) -> None:

@@ -1,7 +1,8 @@
 """Plan shape: pushed filters, no Python on the listings path, no global window over hosts."""
 
-from lodgeflow.plans import listing_jobs
 from lodgeflow.plans.listings import ListingsModel
+from lodgeflow.sources.snapshots import latest_snapshot
+from lodgeflow.sources.tables import listings_raw
 
 
 def plan_text(df) -> str:
@@ -9,7 +10,7 @@ def plan_text(df) -> str:
 
 
 def test_latest_snapshot_filter_reaches_the_scan(spark, data_root):
-    text = plan_text(listing_jobs.latest_snapshot_load(spark, f"{data_root}/sf0.001"))
+    text = plan_text(latest_snapshot(listings_raw(spark, f"{data_root}/sf0.001")))
     assert "PushedFilters: [IsNotNull(snapshot_date), EqualTo(snapshot_date," in text
 
 

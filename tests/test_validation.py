@@ -17,7 +17,7 @@ from lodgeflow.functions.validation import file_check, probe_csv_text, probe_jso
     ('"just text"', True, False),
 ])
 def test_json_probe(text, valid, is_object):
-    ok, obj, err = probe_json_text(text)
+    ok, obj, err, _ = probe_json_text(text)
     assert (ok, obj) == (valid, is_object)
     assert (err is None) == valid
 
