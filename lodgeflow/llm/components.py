@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                    .unionByName(lowest.select("a", F.col("low").alias("b"))).distinct())
         after = materialize(smaller, "components", checksum=checksum)
         settled = (after.rows, after.metrics) == (now.rows, now.metrics)
-        discard(spark, now)
+        discard(spark, now.path)
         now = after
         if settled:
             break
