@@ -110,8 +110,8 @@ def add_token_counts(docs: DataFrame, model_file: str, text: str = "text", limit
             for run in text_runs(texts):
                 split = [counter.split(t) for t in run]
                 counter.words.learn(split)
-                for t, words in zip(run, split, strict=True):
-                    n = sum(map(counter.words.__getitem__, words))
+                totals = [sum(map(counter.words.__getitem__, words)) for words in split]  # before fitting() may learn others
+                for t, n in zip(run, totals, strict=True):
                     rows.append((len(t.encode("utf-8", "surrogatepass")), n, n > limit, counter.fitting(t, limit) if n > limit else len(t)))
             yield pd.DataFrame(rows, columns=COUNTS.names)
 

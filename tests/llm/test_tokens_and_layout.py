@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from lodgeflow.llm import word_cache
 from lodgeflow.llm.hash_ring import shard_rows
 from lodgeflow.llm.perfect_hash import PerfectHash
 from lodgeflow.llm.source_mix import mix_sources, mixed_documents, words_taken
@@ -40,6 +41,14 @@ def test_token_counts_of_odd_rows(odd_documents, no_documents, tokenizer_dir):
     assert add_token_counts(no_documents, model).count() == 0
 
 
+def test_token_counts_survive_a_full_word_cache(spark, tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(word_cache, "MOST_WORDS", 3)
+    docs = spark.createDataFrame([(i, f"word{i} " * 30) for i in range(20)], "doc_id int, text string").coalesce(1)
+    model = f"{tokenizer_dir}/piece_bpe_32k.model"
+    library = SentencePieceProcessor(model_file=model)
+    assert all(r.n_tokens == len(library.encode(r.text)) for r in add_token_counts(docs, model, limit=10).collect())
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 5000))
     assert sorted(PerfectHash.of(keys).slots(keys)) == list(range(len(keys)))
