@@ -24,5 +24,5 @@ class WordCache(dict):
         """Encode all words of ``texts`` that are new."""
         if len(self) > MOST_WORDS:
             self.clear()
-        new = list(set().union(*texts).difference(self))
+        new = [w for w in set().union(*texts) if w not in self]
         self.update(zip(new, self.encode(new), strict=True))
