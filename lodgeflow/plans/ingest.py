@@ -190,6 +190,29 @@ def _run_id() -> str:
     return fresh_dir("", "run").rsplit("/", 1)[-1]
 
 
+PAGE_USER_AGENT = "Mozilla/5.0 (compatible; ELT-Extractor/1.0; +https://example.org)"
+
+
+def planned_requests(jobs: DataFrame) -> DataFrame:
+    """The request of every job that would send one.
+
+    API jobs send a POST unless their method is GET or missing. Page requests carry a
+    browser-like agent header, except where the job has its own.
+    """
+    api = F.col("type") == "api"
+    target = F.when(api, F.col("endpoint")).when(F.col("type") == "scrape", F.col("url"))
+    is_get = ~api | (F.upper(F.coalesce(F.nullif("method", F.lit("")), F.lit("GET"))) == "GET")
+    agent = F.create_map(F.lit("User-Agent"), F.lit(PAGE_USER_AGENT))
+    has_agent = F.exists(F.map_keys("headers"), lambda name: F.lower(name) == "user-agent")
+    page_headers = F.when(F.col("headers").isNull(), agent).when(has_agent, F.col("headers")).otherwise(
+        F.map_concat("headers", agent))
+    return jobs.where(F.coalesce("enabled", F.lit(True)) & (target != "")).select(
+        "job_seq", F.when(is_get, "GET").otherwise("POST").alias("method"), target.alias("url"),
+        F.when(api, F.col("params")).alias("params"),
+        F.when(api, F.col("headers")).otherwise(page_headers).alias("headers"),
+        F.when(api, F.col("json")).alias("json"))
+
+
 def failure_kind(status: Column) -> Column:
     """Outcome class of one attempt: ok, client_error, rate_limited, server_error or no_response."""
     return (F.when(status.between(200, 299), F.lit("ok"))
@@ -232,6 +255,11 @@ def raw_document_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return ExtractionRun.from_source(spark, source_dir).names()
 
 
+def extract_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dry run of the job list: what each job would request."""
+    return planned_requests(read_table(spark, source_dir, "extract_jobs"))
+
+
 def api_payload_decode(spark: SparkSession, source_dir: str) -> DataFrame:
     """JSON payloads to land for successful API responses."""
     return ExtractionRun.from_source(spark, source_dir).api_payloads().select("attempt_id", "is_json", "payload")

@@ -71,10 +71,13 @@ def dedup_first(raw: DataFrame) -> DataFrame:
     return keep_first(raw, ["id"], ["src_line"])
 
 
-def typed_listings(rows: DataFrame) -> DataFrame:
-    """Lenient types: numbers and dates that do not parse become NULL, NaN becomes NULL."""
+def typed_listings(rows: DataFrame, *also: str) -> DataFrame:
+    """Lenient types: numbers and dates that do not parse become NULL, NaN becomes NULL.
+
+    Columns named in ``also`` are kept as they are.
+    """
     return rows.select(
-        "id", "name", "host_id", "host_name", "neighbourhood_group", "neighbourhood", "room_type",
+        *also, "id", "name", "host_id", "host_name", "neighbourhood_group", "neighbourhood", "room_type",
         parse_number("price").alias("price"),
         parse_number("minimum_nights").alias("minimum_nights"),
         "number_of_reviews",
@@ -89,13 +92,13 @@ def priced_listings(raw_latest: DataFrame) -> DataFrame:
     return typed_listings(dedup_first(raw_latest)).where(F.col("price") > 0)
 
 
-def add_proxies(kept: DataFrame, low: float | None, high: float | None) -> DataFrame:
+def add_proxies(kept: DataFrame, low: float | Column | None, high: float | Column | None, *also: str) -> DataFrame:
     """Clipped price, occupancy proxy (missing availability reads as 365) and revenue proxy."""
     occupancy = 1 - F.coalesce(F.col("availability_365"), F.lit(365)) / F.lit(365.0)
     return (kept.withColumn("price_winsor", clip(F.col("price"), low, high))
             .withColumn("occupancy_proxy", occupancy)
             .withColumn("revenue_proxy", F.col("price_winsor") * F.col("occupancy_proxy"))
-            .select(*STAGING_COLUMNS))
+            .select(*also, *STAGING_COLUMNS))
 
 
 def listing_text_features(clean: DataFrame) -> DataFrame:
