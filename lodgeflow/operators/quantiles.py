@@ -29,11 +29,16 @@ def quantile_bounds(df: DataFrame, col: str, low: float, high: float, exact: boo
                     rank_error: float = 1e-4) -> tuple[float | None, float | None, int]:
     """Global (low, high) quantiles and the non-null count, as Python values.
 
+    Exact quantiles come from the rows per distinct value, which are counted in parallel.
     The result is one small row; it is brought to the driver so the bounds become
     literals in the clipping expression.
     """
-    q = exact_quantiles(col, [low, high]) if exact else approx_quantiles(col, [low, high], rank_error)
-    row = df.agg(q.alias("q"), F.count(col).alias("n")).first()
+    if exact:
+        values = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("_rows"))
+        found = values.agg(F.percentile(col, [low, high], F.col("_rows")).alias("q"), F.coalesce(F.sum("_rows"), F.lit(0)).alias("n"))
+    else:
+        found = df.agg(approx_quantiles(col, [low, high], rank_error).alias("q"), F.count(col).alias("n"))
+    row = found.first()
     if row["q"] is None:
         return None, None, row["n"]
     lo, hi = row["q"]

@@ -43,6 +43,12 @@ def unique_attempts(attempts: DataFrame) -> DataFrame:
     return attempts.dropDuplicates(["attempt_id"])
 
 
+def api_document() -> Column:
+    """The ``body`` if its ``_probe`` found valid JSON, else a wrapper around its text."""
+    wrapped = F.to_json(F.struct(F.coalesce(F.col("body"), F.lit("")).alias("_raw_text")))
+    return F.when(F.col("_probe.valid"), F.col("body")).otherwise(wrapped)
+
+
 def manifest_rows(documents: DataFrame) -> DataFrame:
     """Manifest rows of landed documents; commas in paths are written as '_'."""
     return documents.select(
@@ -78,13 +84,9 @@ class ExtractionRun:
 
     def api_payloads(self) -> DataFrame:
         """Decoded API bodies: the body when it is JSON, else a ``_raw_text`` wrapper."""
-        ok = self._successes("api")
-        probed = ok.withColumn("_probe", json_probe(F.col("body")))
-        wrapped = F.to_json(F.struct(F.coalesce(F.col("body"), F.lit("")).alias("_raw_text")))
-        return probed.select(
-            "attempt_id", "job_seq", "requested_at", "body",
-            F.col("_probe.valid").alias("is_json"),
-            F.when(F.col("_probe.valid"), F.col("body")).otherwise(wrapped).alias("payload"))
+        probed = self._successes("api").withColumn("_probe", json_probe(F.col("body")))
+        return probed.select("attempt_id", "job_seq", "requested_at", "body",
+                             F.col("_probe.valid").alias("is_json"), api_document().alias("payload"))
 
     def pages(self) -> DataFrame:
         """Title, length and links of every successful scrape response."""
@@ -98,6 +100,12 @@ class ExtractionRun:
 
     # --- statuses -----------------------------------------------------------------------------
     def statuses(self) -> DataFrame:
+        """One row per job with its outcome."""
+        return self._outcomes.drop("_attempt_id")
+
+    @cached_property
+    def _outcomes(self) -> DataFrame:
+        """Statuses with the id of each job's first successful attempt; reads no response bodies."""
         att = (self.attempts_once.where(F.col("attempt").between(1, MAX_ATTEMPTS))
                .select("job_seq", "attempt", "attempt_id", "requested_at", "status_code", "error"))
         ok = is_success(F.col("status_code"))
@@ -131,23 +139,26 @@ class ExtractionRun:
             F.when(F.col("status") == "ok",
                    F.concat(slug, F.lit("_"), document_tag(F.col("_first_ok.requested_at")), F.lit(".json")))
             .alias("file_name"),
-            F.when(F.col("status") == "error", F.coalesce(config_error, failure)).alias("error"))
+            F.when(F.col("status") == "error", F.coalesce(config_error, failure)).alias("error"),
+            F.col("_first_ok.attempt_id").alias("_attempt_id"))
 
     # --- landed documents and manifest ------------------------------------------------------------
     def documents(self) -> DataFrame:
-        """One landed document per ok job: source slug, type, file name and stored text."""
-        ok = (self.statuses().where(F.col("status") == "ok")
-              .select("job_seq", slugify(F.col("name")).alias("source"), "type", "file_name"))
-        first_ok = (self.attempts_once.where(F.col("attempt").between(1, MAX_ATTEMPTS)
-                                             & is_success(F.col("status_code")))
-                    .groupBy("job_seq").agg(F.min(F.struct("attempt", "requested_at", "attempt_id")).alias("_s"))
-                    .select("job_seq", F.col("_s.attempt_id").alias("attempt_id")))
-        api = self.api_payloads().select("attempt_id", F.col("payload").alias("document"))
-        page_doc = F.to_json(F.struct("url", "title", "links", "length_html"), {"ignoreNullFields": "false"})
-        pages = self.pages().select("attempt_id", page_doc.alias("document"))
-        bodies = api.unionByName(pages)
-        return (ok.join(first_ok, "job_seq").join(bodies, "attempt_id")
-                .select("job_seq", "source", "type", "file_name", "document"))
+        """One landed document per ok job: source slug, type, file name and stored text.
+
+        Each job's successful attempt is chosen first; only the bodies of chosen attempts
+        are then moved and parsed.
+        """
+        chosen = self._outcomes.where(F.col("status") == "ok").select(
+            F.col("_attempt_id").alias("attempt_id"), "job_seq", slugify(F.col("name")).alias("source"), "type", "file_name")
+        bodies = (self.attempts.select("attempt_id", "url", "body").join(chosen, "attempt_id")
+                  .dropDuplicates(["attempt_id"]))
+        api = F.col("type") == "api"
+        parsed = (bodies.withColumn("_probe", json_probe(F.when(api, F.col("body"))))
+                  .withColumn("_page", page_parts(F.when(~api, F.col("body")))))
+        page = F.struct("url", "_page.title", "_page.links", F.char_length("body").cast("long").alias("length_html"))
+        document = F.when(api, api_document()).otherwise(F.to_json(page, {"ignoreNullFields": "false"}))
+        return parsed.select("job_seq", "source", "type", "file_name", document.alias("document"))
 
     def manifest_entries(self) -> DataFrame:
         """Manifest rows of the landed documents: size and SHA-256 of the stored text."""

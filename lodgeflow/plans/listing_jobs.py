@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.plans.listings import ListingsModel
+from lodgeflow.plans.listings import ListingsModel, dedup_first
 from lodgeflow.sources.snapshots import latest_snapshot
 from lodgeflow.sources.tables import listings_raw
 from lodgeflow.sources.warehouse import Warehouse, run_concurrently
@@ -45,7 +45,7 @@ def latest_snapshot_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def listings_dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """First export line per listing id of the newest snapshot, raw text unchanged."""
-    return _model(spark, source_dir).deduped
+    return dedup_first(latest_snapshot(listings_raw(spark, source_dir)))
 
 
 def clean_listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def winsor_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_winsor_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clipping bounds from a quantile sketch, for inputs too varied for exact counting."""
-    return _model(spark, source_dir).approx_winsor_bounds()
+    return ListingsModel.unstaged(spark, source_dir).approx_winsor_bounds()
 
 
 def listing_text_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,7 +225,7 @@ def availability_review_pairs(spark: SparkSession, source_dir: str) -> DataFrame
 
 def approx_median_availability_by_district(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sketch-based median availability per district."""
-    return _model(spark, source_dir).approx_median_availability_by_district()
+    return ListingsModel.unstaged(spark, source_dir).approx_median_availability_by_district()
 
 
 def host_listing_count_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,6 +101,12 @@ def add_proxies(kept: DataFrame, low: float | Column | None, high: float | Colum
             .select(*also, *STAGING_COLUMNS))
 
 
+def one_row_per_host_name(listings: DataFrame) -> DataFrame:
+    """Repeat each listing for every name of its host, counted in ``_names`` (one if unknown)."""
+    copies = F.array_repeat(F.lit(True), F.coalesce("_names", F.lit(1)).cast("int"))
+    return listings.withColumn("_copy", F.explode(copies)).drop("_copy", "_names")
+
+
 def listing_text_features(clean: DataFrame) -> DataFrame:
     """Keyword flags from each clean listing's title."""
     return clean.select("id", "name", *keyword_flags(F.col("name")))
@@ -173,6 +179,11 @@ class ListingsModel:
                 self.__dict__[name] = df
 
     # --- staging ---------------------------------------------------------------
+    @classmethod
+    def unstaged(cls, spark: SparkSession, source_dir: str) -> "ListingsModel":
+        """Model over the newest snapshot that stores nothing; for queries that need no clipped price."""
+        return cls(spark, raw_latest=latest_snapshot(listings_raw(spark, source_dir)))
+
     @property
     def raw_latest(self) -> DataFrame:
         if self._raw_latest is None:
@@ -187,23 +198,16 @@ class ListingsModel:
     def priced(self) -> DataFrame:
         rows = priced_listings(self.raw_latest)
         if self._materialize:
-            stored = materialize(rows, "priced_listings", q=exact_quantiles("price", [WINSOR_LOW, WINSOR_HIGH]))
+            stored = materialize(rows, "priced_listings")
             rows, self.clean_rows, self.priced_path = stored.frame, stored.rows, stored.path
-            if self._bounds is None:
-                q = stored.metrics["q"] or [None, None]
-                self._bounds = (q[0], q[1], stored.rows)
         return rows
 
     @property
     def bounds(self) -> tuple:
-        """(low_bound, high_bound, n_prices): exact clipping bounds of clean prices.
-
-        When the staging rows are materialised, the bounds are observed during that write.
-        """
+        """(low_bound, high_bound, n_prices): exact clipping bounds of clean prices."""
         if self._bounds is None:
             source = self._clean if self._clean is not None else self.priced
-            if self._bounds is None:
-                self._bounds = quantile_bounds(source, "price", WINSOR_LOW, WINSOR_HIGH)
+            self._bounds = quantile_bounds(source, "price", WINSOR_LOW, WINSOR_HIGH)
         return self._bounds
 
     @property
@@ -227,7 +231,7 @@ class ListingsModel:
 
     def approx_winsor_bounds(self, rank_error: float = 1e-4) -> DataFrame:
         q = approx_quantiles("price", [WINSOR_LOW, WINSOR_HIGH], rank_error)
-        return self.clean.agg(q.alias("q")).select(
+        return self.priced.agg(q.alias("q")).select(
             F.col("q")[0].cast("double").alias("low_bound"), F.col("q")[1].cast("double").alias("high_bound"))
 
     @cached_property
@@ -274,8 +278,7 @@ class ListingsModel:
         for name, col, key in LABEL_DIMENSIONS:
             dim = self.label_dims[name].withColumnRenamed(col, "_label")
             f = f.join(dim, label(col) == F.col("_label"), "left").drop("_label")
-        f = f.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.coalesce("_names", F.lit(1)).cast("int"))))
-        return f.select(F.col("id").alias("listing_id"), *FACT_COLUMNS[1:])
+        return one_row_per_host_name(f).select(F.col("id").alias("listing_id"), *FACT_COLUMNS[1:])
 
     @cached_property
     def dim_availability_bucket(self) -> DataFrame:
@@ -440,10 +443,12 @@ class ListingsModel:
             subset=["availability_365", "number_of_reviews"])
 
     def approx_median_availability_by_district(self, rank_error: float = 1e-4) -> DataFrame:
-        agg = self.fact_listings.groupBy("ng_id").agg(
+        """Over one row per listing and host name, as in the fact; needs neither keys nor clipped prices."""
+        rows = self.priced.select("host_id", "availability_365", label("neighbourhood_group").alias("neighbourhood_group"))
+        names = (self.priced.where(F.col("host_id").isNotNull()).groupBy("host_id", "host_name").agg(F.lit(1).alias("_one"))
+                 .groupBy("host_id").agg(F.count("*").alias("_names")))
+        return one_row_per_host_name(rows.join(names, "host_id", "left")).groupBy("neighbourhood_group").agg(
             approx_median("availability_365", rank_error).alias("median_availability_365"))
-        out = self._with_labels(agg, "dim_neighbourhood_group")
-        return out.select("neighbourhood_group", "median_availability_365")
 
     def host_listing_count_check(self) -> DataFrame:
         """Hosts whose reported listing count is missing or differs from their clean rows."""

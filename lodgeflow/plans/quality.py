@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.operators.checks import enforce
 from lodgeflow.plans.listings import ListingsModel
-from lodgeflow.sources.warehouse import run_concurrently
-from lodgeflow.sources.warehouse import Warehouse
+from lodgeflow.session import materialize
+from lodgeflow.sources.warehouse import Warehouse, run_concurrently
 
 CORE_TABLES = ["dim_host", "dim_room_type", "dim_neighbourhood", "dim_neighbourhood_group", "fact_listings"]
 ENRICHMENT_TABLES = [
@@ -115,5 +115,7 @@ def core_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 def enrichment_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enrichment checks over the tables built from the newest snapshot; raises if one fails."""
     model = ListingsModel.from_source(spark, source_dir)
+    model.adopt(fact_listings=materialize(model.fact_listings, "checked_fact").frame)
+    model.adopt(core_listing_text_features=materialize(model.core_listing_text_features, "checked_flags").frame)
     return enforce(enrichment_gate(spark, observe_enrichment(enrichment_tables(model), model.fact_listings,
                                                              model.core_listing_text_features)))

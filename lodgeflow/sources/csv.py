@@ -42,11 +42,14 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
 def write_csv_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Headered CSV; ``single_file`` only for small, already ordered results.
 
-    An existing folder at ``path`` is an error unless ``mode`` says otherwise; the
+    Rows are numbered in the frame's order before they move to one task, which sorts them
+    by that number: tasks may deliver their parts in any order. An existing folder at ``path`` is an error unless ``mode`` says otherwise; the
     warehouse replaces its own exports with ``mode="overwrite"``.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    if single_file:
+        numbered = df.withColumn("_place", F.monotonically_increasing_id())
+        df = numbered.repartition(1).sortWithinPartitions("_place").drop("_place")
+    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, tokens: list[str] = MISSING_TOKENS) -> DataFrame:
