@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lodgeflow.functions.validation import file_check_column
-from lodgeflow.sources.tables import read_table
+from lodgeflow.sources.csv import MISSING_TOKENS
+from lodgeflow.sources.csv_files import csv_problem, read_csv_files
+from lodgeflow.sources.tables import LISTING_COLUMNS, read_table
 from lodgeflow.sources.warehouse import Warehouse
 
 MIN_VALID_BYTES = 100
@@ -62,6 +64,18 @@ def verify_manifest(manifest: DataFrame, files: DataFrame) -> DataFrame:
     return j.select("entry_id", "path", status.alias("status"), "actual_bytes")
 
 
+def load_listing_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace raw table ``listings_files`` with the records of all sound listings exports.
+
+    Exports that can't be read whole are listed in ``rejected_listings_files`` with the reason.
+    """
+    name = F.lower(file_name(F.col("path")))
+    exports = files.where(name.startswith("listings_") & name.endswith(".csv")).select("path", "content", csv_problem("content").alias("reason"))
+    warehouse.write(exports.where("reason is not null").select("path", "reason"), "raw", "rejected_listings_files")
+    sound = exports.where("reason is null")
+    return warehouse.write(read_csv_files(sound, LISTING_COLUMNS, MISSING_TOKENS), "raw", "listings_files")
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def raw_file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,3 +94,8 @@ def manifest_verify(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landing manifest reconciled with the files present."""
     return verify_manifest(read_table(spark, source_dir, "landing_manifest"),
                            read_table(spark, source_dir, "raw_files"))
+
+
+def listings_files_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every listings export of the landing folder into one raw table of text columns."""
+    return load_listing_exports(read_table(spark, source_dir, "raw_files"), Warehouse(spark))
