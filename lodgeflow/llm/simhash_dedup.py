@@ -122,15 +122,13 @@ def star_links(anchor: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.n
     a = np.concatenate([p[0] for p in pairs] or [np.zeros(0, np.int64)])
     b = np.concatenate([p[1] for p in pairs] or [np.zeros(0, np.int64)])
     root = np.arange(len(anchor))
-    while len(a):
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], low)
-        np.minimum.at(root, root[b], low)
-        root = root[root]
-        apart = root[a] != root[b]
+    while len(a):  # links join roots only, so rows that once have a root in common keep one
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        apart = a != b
         a, b = a[apart], b[apart]
-    while (root[root] != root).any():
-        root = root[root]
     linked = np.flatnonzero(root != np.arange(len(root)))
     return prints[linked], prints[root[linked]]
 

@@ -100,6 +100,17 @@ def test_many_rows_at_one_anchor_link_like_few():
     assert groups_of(nodes, zip(a.tolist(), b.tolist(), strict=True)) == groups_of(nodes, near) and len(a) < len(prints)
 
 
+def test_rows_stay_linked_when_a_neighbour_finds_a_lower_root():
+    # Rows 0, 6, 4, 5 and 7 form a ring, and 3, 2 and 1 a chain from row 4; only neighbours are within two bits.
+    bits = {0: [], 6: [0, 3], 4: [0, 1, 3, 4], 5: [1, 2, 3, 4], 7: [2, 4],
+            3: [0, 1, 3, 4, 5, 6], 2: [0, 1, 3, 4, 5, 6, 7, 8], 1: [0, 1, 3, 4, 5, 6, 7, 8, 9, 10]}
+    prints = np.array([sum(1 << b for b in bits[row]) for row in range(8)], np.uint64)
+    near = {(i, j) for j in range(8) for i in range(j) if (int(prints[i]) ^ int(prints[j])).bit_count() <= 2}
+    assert near == {(1, 2), (2, 3), (3, 4), (4, 5), (4, 6), (5, 7), (0, 6), (0, 7)}
+    a, b = star_links(np.zeros(8, np.int64), prints)
+    assert a.tolist() == prints[1:].tolist() and set(b.tolist()) == {0}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
