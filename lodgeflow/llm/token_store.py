@@ -30,6 +30,7 @@ from lodgeflow.llm.word_cache import WordCache
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_KEY = -(1 << 63)
+SPACE_RUN = re.compile(r"\s\s")
 MANIFEST = "shard int, first_key long, documents long, tokens long, id_bytes int"
 
 
@@ -41,9 +42,9 @@ def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
 def byte_level_encoder(tokenizer: Tokenizer, end_id: int, dtype: type) -> Callable[[list[str]], list[bytes]]:
     """Encodes texts to raw ids with the end id last.
 
-    A byte-level tokenizer cuts before every space that follows a word, so where all white
-    space is single, words with the space before them are encoded once each. Other texts
-    are encoded whole.
+    A byte-level tokenizer cuts before every space that follows a word, so where no white
+    space character follows another, words with the space before them are encoded once each.
+    Other texts are encoded whole, as one token can stand for a run of white space.
     """
     def raw(texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -52,7 +53,7 @@ def byte_level_encoder(tokenizer: Tokenizer, end_id: int, dtype: type) -> Callab
     end = np.array([end_id], dtype).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
-        single = [len(t.split()) == 1 + t.count(" ") + t.count("\n") for t in texts]
+        single = [SPACE_RUN.search(t) is None for t in texts]
         parts = [t.split(" ") if s else [] for t, s in zip(texts, single, strict=True)]
         whole = iter(raw([p[0] if s else t for t, p, s in zip(texts, parts, single, strict=True)]))
         words.learn(p[1:] for p in parts)

@@ -13,7 +13,7 @@ from lodgeflow.llm.hash_ring import shard_rows
 from lodgeflow.llm.perfect_hash import PerfectHash
 from lodgeflow.llm.source_mix import mix_sources, mixed_documents, words_taken
 from lodgeflow.llm.token_counts import PrefixCounter, add_token_counts
-from lodgeflow.llm.token_store import read_token_store, write_token_store
+from lodgeflow.llm.token_store import byte_level_encoder, read_token_store, write_token_store
 from lodgeflow.llm.url_filter import judge_urls
 
 PARTS = ["a", "b ", " ", "  ", "\n", "\t", "é", "\u00a0", "▁", "1", "'s", "</s>", "<|endoftext|>", "tion", "ing", "\U0001D49C", "漢", "\r\n", "."]
@@ -55,6 +55,14 @@ def test_perfect_hash_is_minimal():
     assert len(PerfectHash.of(keys[:0]).slots(keys)) == len(keys)
 
 
+def test_runs_of_mixed_white_space_keep_their_tokens(tokenizer_dir):
+    library, rng = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), random.Random(6)
+    texts = ["a\u00a0b\u00a0c \u00a0 \u00a0 d", " a", "a ", "\n", "a\tb c\nd"]
+    texts += ["".join(rng.choices(["a", "b", "1", ".", " ", " \u00a0", "\u00a0", "\t", "\n", "\x1f", "\u3000"], k=12)) for _ in range(2000)]
+    got = byte_level_encoder(library, 2, np.dtype("<u2"))(texts)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_stored_ids_come_back(spark, odd_documents, no_documents, tokenizer_dir, tmp_path):
     file = f"{tokenizer_dir}/byte_bpe_50k.json"
     more = spark.createDataFrame([(100 + i, t) for i, t in enumerate(odd_texts(2, 300))] + [(None, "no key")], "doc_id long, text string")
