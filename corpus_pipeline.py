@@ -7,7 +7,7 @@ document's token ids lie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.llm import decontaminate, language_id, queries, simhash_dedup, source_mix
 from lodgeflow.session import materialize
@@ -16,14 +16,22 @@ from lodgeflow.session import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null, empty and letterless texts."""
     model = language_id.fit_language_model(docs)
+    if not model.labels:  # without labelled documents no text has a predicted language
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     kept = language_id.identify_language(docs, model).filter(f"lang_pred != '{language_id.UNDETERMINED}'")
     return kept.select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_dedup.near_duplicate_groups(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document of each near-duplicate group: the one with the smallest id, null last.
+
+    Rows are told apart by a number of their own, as ids can be null or repeat. The numbered
+    rows are stored, so that each keeps its number.
+    """
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents").frame
+    ranked = numbered.withColumn("_rank", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row"))
+    groups = simhash_dedup.near_duplicate_groups(ranked, "_rank")
+    return numbered.join(groups.filter("_rank = component_id").select("_rank._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -132,11 +132,11 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text:
     taken = (mix.filter(F.col("pass").isNotNull()).groupBy(key, F.col("text_hash").alias("_text_hash"), "start", "pass")
              .agg(F.struct(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("pieces"),
                            F.sum("words").alias("words"), F.first("size").alias("size")).alias("_taken"))
-             .select(key, "_text_hash", "_taken"))
+             .select(F.col(key).alias("_key"), F.col("_text_hash").alias("_hash"), "_taken"))
     texts = docs.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"])
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
     cut = F.transform(F.array(words), lambda all_words: F.array_join(F.flatten(F.transform(  # splits the text once
         "_taken.pieces", lambda p: F.slice(all_words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), ""))[0]
     whole = F.col("_taken.words") == F.col("_taken.size")
-    return (texts.join(taken, [key, "_text_hash"])
+    return (texts.join(taken, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")))
             .withColumn(text, F.when(whole, F.col(text)).otherwise(cut)).select(docs.columns))

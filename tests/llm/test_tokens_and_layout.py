@@ -135,6 +135,18 @@ def test_stages_pass_odd_rows_on(spark, request, data_root, rows):
         assert rows == "odd_documents" or after.count() == 0
 
 
+def test_documents_without_id_or_language_stay_and_copies_go(spark, data_root):
+    # Made-up rows: null and repeated ids, no language labels, and one text without letters.
+    word = lambda i, j: "".join(chr(97 + (i * 7919 + j * 104729) // 26 ** k % 26) for k in range(4))
+    text = [" ".join(word(i, j) for j in range(200)) for i in range(5)]
+    rows = [(None, text[0]), (None, text[1]), (3, text[2]), (3, text[2]), (3, text[3]), (4, text[4]), (None, text[4]), (5, "12 !")]
+    docs = spark.createDataFrame([(i, t, None, "a") for i, t in rows], "doc_id long, text string, lang string, source string")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, f"{data_root}/sf0.001")
+    kept = sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    assert kept == sorted([(0, text[0]), (0, text[1]), (3, text[2]), (3, text[3]), (4, text[4])])
+
+
 def test_pipeline_removes_copies_and_stores_the_rest(spark, data_root):
     rows = corpus_pipeline.run(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(0 <= r.ids_crc32 < 1 << 32 and r.n_tokens > 0 for r in rows)
