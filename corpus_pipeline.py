@@ -14,7 +14,10 @@ from lodgeflow.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null, empty and letterless texts."""
+    """Drop documents whose language can't be told: null, empty and letterless texts.
+
+    Only these are rejected. Documents in any language stay, whichever one is predicted.
+    """
     model = language_id.fit_language_model(docs)
     if not model.labels:  # without labelled documents no text has a predicted language
         return docs.filter(F.col("text").rlike(r"\p{L}"))
