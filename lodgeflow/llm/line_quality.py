@@ -1,9 +1,9 @@
 """Line-first cleaning: rules judge each line, failing lines go, and documents that lose too much go too.
 
 Three rules apply to a line that has words. It fails as *punctuation* if a large share of
-its words carries symbols, as *navigation* if separators cut it into short labels, and as
-*boilerplate* if it repeats an earlier line, consists of repeats, or has a phrase that
-sites put on every page.
+its words carries symbols or repeated punctuation marks, as *navigation* if separators cut
+it into short labels, and as *boilerplate* if it repeats an earlier line, consists of
+repeats, or has a phrase that sites put on every page.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from lodgeflow.llm.batches import text_runs, with_fields
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SYMBOLS = "#*$%&|<>"
+MARKS = (*SYMBOLS, "!!", "??", ",,", ";;")  # not "..", which ordinary writing has
 SPACES = " \t\n\v\f\r"
 SEPARATOR = re.compile(r"[|>»•·]")
 # Phrases of page furniture in English, French, German and Spanish, in lower case.
@@ -52,7 +53,7 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 def line_fails(line: str) -> bool:
     """Whether a line breaks one of the rules that look at it alone."""
     words = line.split()
-    if any(s in line for s in SYMBOLS) and 3 * sum(any(s in w for s in SYMBOLS) for w in words) > len(words):
+    if any(m in line for m in MARKS) and 3 * sum(any(m in w for m in MARKS) for w in words) > len(words):
         return True
     parts = SEPARATOR.split(line)
     if len(parts) > 2 and len(words) <= 4 * len(parts):

@@ -38,6 +38,13 @@ def test_lines_fail_by_rule_and_documents_by_loss(spark):
     assert not rows[3].kept
 
 
+def test_lines_of_repeated_punctuation_marks_fail():
+    # Made-up text.
+    loud = "Buy!! our?? new!! lamps!! now?? and!! save!! half!! your?? money!! today!!"
+    calm = "Nobody minded the rain ... it fell for most of the season, and then it stopped!!"
+    assert judge(f"{calm}\n{loud}", 0.5)[-2:] == (True, calm) and not judge(loud, 0.5)[-2]
+
+
 def test_odd_rows_get_verdicts(odd_documents, no_documents):
     rows = {r.doc_id: r for r in clean_lines(odd_documents).collect()}
     assert rows[1].kept and rows[1].n_words == len(rows[1].text.split()) and rows[1].score == "own"
