@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lodgeflow.llm import (decontaminate, hash_ring, language_id, line_quality, quality_classifier, simhash_dedup, source_mix,
+from lodgeflow.llm import (decontaminate, hash_ring, language_id, line_quality, merkle_manifest, quality_classifier, simhash_dedup, source_mix,
                            token_counts, token_store, url_filter)
 from lodgeflow.session import checkpoint_root, fresh_dir
 
@@ -103,3 +103,21 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return token_counts.add_token_counts(
         _table(spark, sf_dir, "documents").select("doc_id", "text"),
         os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).select("doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars")
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digest and inclusion proof of every document, and whether the proof finds changed rows.
+
+    A seventh of the documents, by id, are checked as if their ``n_chars`` had been one more.
+    """
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    leaf, changed_leaf = (merkle_manifest.leaf_digest(*fields[:3], n_chars, fields[4]) for n_chars in (fields[3], fields[3] + 1))
+    leaves = _table(spark, sf_dir, "documents").select(
+        "doc_id", "lang", leaf.alias("digest"), F.when(changed, changed_leaf).alias("changed_digest"))
+    proofs, root = merkle_manifest.merkle_proofs(leaves, "lang", ["doc_id"])
+    hexed, found = merkle_manifest.hexed, merkle_manifest.folded(F.coalesce("changed_digest", "digest"), F.col("path"))
+    return proofs.select(
+        "doc_id", hexed("digest").alias("leaf"), hexed("subroot").alias("subroot"), hexed(F.lit(root)).alias("root"),
+        F.sha2(merkle_manifest.siblings(F.col("path")), 256).alias("proof_sha256"), hexed(found).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
