@@ -110,6 +110,11 @@ def pointer(tree: Column, level: Column, place: Column) -> Column:
     return F.struct(tree.alias("tree"), level.cast("int").alias("level"), place.cast("long").alias("place"))
 
 
+def sent_whole(table: DataFrame, rows: int) -> DataFrame:
+    """``table`` marked for a broadcast if its counted ``rows`` are few enough."""
+    return F.broadcast(table) if rows <= SMALL_TABLE_ROWS else table
+
+
 def jumped(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Takes the ``up`` pointer of ``rows`` one stretch of ``nodes`` further, and appends its steps to ``path``."""
     ahead = nodes.select(F.col("node").alias("_node"), F.col("up").alias("_up"), F.col("path").alias("_path"))
@@ -155,12 +160,13 @@ def merkle_proofs(leaves: DataFrame, branch: str, order: list[str]) -> tuple[Dat
     height = (largest - 1).bit_length() + 1 + (widest - 1).bit_length()
     while climbed < height:
         stored = materialize(stretches, "merkle_stretches")
-        nodes = F.broadcast(stored.frame) if stored.rows <= SMALL_TABLE_ROWS else stored.frame
+        nodes = sent_whole(stored.frame, stored.rows)
         rows, climbed = jumped(rows, nodes), climbed + reach
         # Every leaf points at least ``climbed`` levels up by now, or into the top tree.
         higher = (F.col("node.level") >= climbed) | (F.col("node.tree") == TOP)
         stretches, reach = jumped(stored.frame.filter(higher), nodes), 2 * reach
-    subroots = roots.select("tree", F.col("digest").alias("subroot"))
+    # One row per branch; a branch may hold most rows, which a shuffle by branch would bring to one task.
+    subroots = sent_whole(roots.select("tree", F.col("digest").alias("subroot")), widest)
     return rows.join(subroots, "tree").drop("tree", "place", "size", "up"), bytes(top_root.first()["digest"])
 
 
