@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lodgeflow.llm import (decontaminate, hash_ring, language_id, line_quality, merkle_manifest, quality_classifier, simhash_dedup, source_mix,
-                           token_counts, token_store, url_filter)
+from lodgeflow.llm import (decontaminate, hash_ring, language_id, line_quality, merkle_manifest, quality_classifier, simhash_dedup,
+                           source_mix, token_alignment, token_counts, token_store, url_filter)
 from lodgeflow.session import checkpoint_root, fresh_dir
 
 SHARDS = 16
@@ -121,3 +121,13 @@ def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", hexed("digest").alias("leaf"), hexed("subroot").alias("subroot"), hexed(F.lit(root)).alias("root"),
         F.sha2(merkle_manifest.siblings(F.col("path")), 256).alias("proof_sha256"), hexed(found).alias("folded_root"),
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    aligned = token_alignment.align_tokens(
+        _table(spark, sf_dir, "documents").select("doc_id", "text"),
+        *(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
