@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from lodgeflow.llm import (decontaminate, hash_ring, language_id, line_quality, merkle_manifest, quality_classifier, simhash_dedup,
-                           source_mix, token_alignment, token_counts, token_store, url_filter)
+from lodgeflow.llm import (decontaminate, hash_ring, language_id, line_quality, merkle_manifest, personal_data, quality_classifier,
+                           simhash_dedup, source_mix, token_alignment, token_counts, token_store, url_filter)
 from lodgeflow.session import checkpoint_root, fresh_dir
 
 SHARDS = 16
@@ -131,3 +131,17 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return token_alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the patterns' matches, and all spans."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit_field_model(docs))
+    sure = F.filter("spans", lambda s: s["sure"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(sure, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(sure), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
