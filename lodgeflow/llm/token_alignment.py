@@ -10,9 +10,13 @@ different word is aligned once and its alignment used for all its occurrences.
 
 from __future__ import annotations
 
+import gc
+import os
 import re
 import sys
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,12 +26,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lodgeflow.llm.batches import text_runs, with_fields
-from lodgeflow.llm.word_cache import WordCache
+from lodgeflow.llm.byte_level import byte_of_character
+from lodgeflow.llm.word_cache import WordCache, held_by_worker
 from lodgeflow.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD_CUT = re.compile(r"(?<=\S) ")
+WORDS_AT_ONCE = 5_000
 PIECE_CHARS = 1_000_000  # a text is aligned in pieces of about this length
 FREQUENT = 100_000  # a pair is frequent if it has more than this fraction (1 / FREQUENT) of all links
 ALIGNMENT = T.StructType([T.StructField(n, T.LongType()) for n in ("n_a", "n_b", "n_groups", "n_links")] + [
@@ -35,13 +41,6 @@ ALIGNMENT = T.StructType([T.StructField(n, T.LongType()) for n in ("n_a", "n_b",
     T.StructField("times", T.ArrayType(T.IntegerType()))])
 
 
-def byte_of_character() -> dict[str, int]:
-    """The characters that byte-level vocabularies write for bytes: printable ones stand for themselves, others follow from 256 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0x100)} - {0xAD}
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def cut_words(text: str) -> Iterator[list[str]]:
     """The words of a text, without the space before each, in lists of limited size; further white space stays with a word."""
     at = 0
@@ -56,53 +55,83 @@ def cut_words(text: str) -> Iterator[list[str]]:
         yield words
 
 
+def offsets_of(lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths) - lengths
+
+
+class Vocabulary:
+    """Decoded bytes of each id, and the id as text before a comma and before the sign that ends its side of a group."""
+
+    def __init__(self, token_bytes: list[bytes], end: str):
+        self.sizes = np.array([len(t) for t in token_bytes])
+        self.token_bytes = np.array([*token_bytes, None], object)[:-1]
+        self.text = np.array([[f"{i}," for i in range(len(token_bytes))], [f"{i}{end}" for i in range(len(token_bytes))]], object)
+
+
 class Aligner:
-    """Aligns words: counts of tokens of A and B, groups as text, and linked id pairs as raw 64-bit numbers."""
+    """Aligns words: counts of tokens of A and B and of groups, the groups as text, and linked id pairs as raw 64-bit numbers."""
 
     def __init__(self, a_json: str, b_model: bytes):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_str(a_json)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=b_model)
         byte = byte_of_character()
-        self.a_bytes = {i: bytes(map(byte.__getitem__, t)) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in byte for c in t)}
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        a_tokens = map(self.a.id_to_token, range(self.a.get_vocab_size()))
+        self.in_a = Vocabulary([bytes(byte.get(c, 0) for c in t or "") for t in a_tokens], "|")
+        self.in_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                                for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))], ";")
         self.words = WordCache(self.align_words)
 
     def align_words(self, words: list[str]) -> Iterator[tuple[int, int, int, str, bytes] | None]:
-        spaced = [" " + w for w in words]
-        a_tokens = self.a.encode_batch(spaced, add_special_tokens=False)
-        b_tokens = self.b.encode(words, return_type="offset_mapping", num_threads=1) if words else []
-        for word, a, b in zip(spaced, a_tokens, b_tokens, strict=True):
-            yield self.align(word, a.ids, a.offsets, b["ids"], b["offsets"])
-
-    def align(self, word: str, a_ids: list[int], a_spans: list[tuple], b_ids: list[int], b_spans: list[tuple]):
-        """None if the tokens' bytes don't make up the word."""
-        a_bytes, b_bytes = [self.a_bytes.get(i, b"") for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        raw = word.encode("utf-8", "surrogatepass")
-        if b"".join(a_bytes) != raw or b"".join(b_bytes) != raw:
-            return None
-        a_ends, b_ends = [end for _, end in a_spans], [end + 1 for _, end in b_spans]  # B's offsets leave out the first space
-        if len(raw) > len(word):
-            a_ends, b_ends = refined(word, a_ends, a_bytes), refined(word, b_ends, b_bytes)
-        i, j, group_a, group_b, groups, links = 0, 0, 0, 0, [], []
-        while i < len(a_ids):
-            links.append(a_ids[i] << 32 | b_ids[j])
-            step = a_ends[i] - b_ends[j]
-            i, j = i + (step <= 0), j + (step >= 0)
-            if step == 0:
-                groups.append(f"{','.join(map(str, a_ids[group_a:i]))}|{','.join(map(str, b_ids[group_b:j]))}")
-                group_a, group_b = i, j
-        return len(a_ids), len(b_ids), len(groups), ";".join(groups), np.array(links, np.int64).tobytes()
-
-    def row(self, text: str) -> tuple:
-        """The fields of ``ALIGNMENT`` for a whole text."""
+        """The alignment of each word; None where a tokenizer doesn't keep its bytes."""
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            part = words[at:at + WORDS_AT_ONCE]
+            spaced = [" " + w for w in part]
+            a_tokens = self.a.encode_batch(spaced, add_special_tokens=False)
+            b_tokens = self.b.encode(part, return_type="offset_mapping", num_threads=1)
+            # B's offsets leave out the first space.
+            yield from self.align(spaced, [t.ids for t in a_tokens], [t.offsets for t in a_tokens], 0,
+                                  [t["ids"] for t in b_tokens], [t["offsets"] for t in b_tokens], 1)
+
+    def align(self, words: list[str], a_ids: list, a_spans: list, a_ahead: int, b_ids: list, b_spans: list, b_ahead: int) -> Iterator:
+        raw = [w.encode("utf-8", "surrogatepass") for w in words]
+        text = TextOffsets("".join(words), np.array([len(w) for w in words]), np.array([len(r) for r in raw]))
+        a, a_ends, a_words, a_kept = text.ends(self.in_a, a_ids, a_spans, a_ahead, raw)
+        b, b_ends, b_words, b_kept = text.ends(self.in_b, b_ids, b_spans, b_ahead, raw)
+        kept = a_kept & b_kept
+        a, a_ends, b, b_ends = a[kept[a_words]], a_ends[kept[a_words]], b[kept[b_words]], b_ends[kept[b_words]]
+        # Between two neighbouring ends of either side lies the text that one token of A and one of B share.
+        ends = np.union1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        shown = np.empty(len(a) + len(b), object)
+        shown[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = self.in_a.text[np.isin(a_ends, cuts).astype(int), a]
+        shown[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = self.in_b.text[np.isin(b_ends, cuts).astype(int), b]
+        limits = [np.searchsorted(x, text.word_ends, side="right").tolist() for x in (a_ends, b_ends, cuts, ends)]
+        shown, links = shown.tolist(), links.astype("<i8").tobytes()
+        i = j = g = n = 0
+        for keep, i_end, j_end, g_end, n_end in zip(kept.tolist(), *limits, strict=True):
+            yield (i_end - i, j_end - j, g_end - g, "".join(shown[i + j:i_end + j_end])[:-1], links[8 * n:8 * n_end]) if keep else None
+            i, j, g, n = i_end, j_end, g_end, n_end
+
+    def rows(self, texts: list[str]) -> list[tuple]:
+        """The fields of ``ALIGNMENT`` for each whole text; a text above ``PIECE_CHARS`` comes alone."""
+        short = [next(cut_words(t)) if 0 < len(t) <= PIECE_CHARS else None for t in texts]
+        self.words.learn(filter(None, short))
+        return [self.row([words] if words else self.learned(t) if t else ()) for t, words in zip(texts, short, strict=True)]
+
+    def learned(self, text: str) -> Iterator[list[str]]:
+        for words in cut_words(text):
+            self.words.learn([words])
+            yield words
+
+    def row(self, pieces: Iterable[list[str]]) -> tuple:
         n_a = n_b = n_groups = 0
         groups, counts = [], []
-        for words in cut_words(text) if text else ():
-            self.words.learn([words])
-            found = [self.words[w] for w in words]
+        for words in pieces:
+            found = list(map(self.words.__getitem__, words))
             if None in found:
                 return 0, 0, 0, 0, "", [], []
             a, b, n, own, links = zip(*found, strict=True)
@@ -116,17 +145,29 @@ class Aligner:
         return n_a, n_b, n_groups, int(times.sum()), ";".join(groups), links, times.astype(np.int32)
 
 
-def refined(word: str, ends: list[int], token_bytes: list[bytes]) -> list[int]:
-    """Ends in characters as ends in bytes; where a token begins or ends inside a character, its own bytes count."""
-    byte_at = [0]
-    for c in word:
-        byte_at.append(byte_at[-1] + len(c.encode("utf-8", "surrogatepass")))
-    out, at = [], 0
-    for end, own in zip(ends, token_bytes, strict=True):
-        whole = own[0] & 0xC0 != 0x80 and byte_at[end] == at + len(own)
-        at = byte_at[end] if whole else at + len(own)
-        out.append(at)
-    return out
+class TextOffsets:
+    """Places in words that stand one after another, in characters and in bytes."""
+
+    def __init__(self, text: str, chars: np.ndarray, sizes: np.ndarray):
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        self.byte_at = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
+        self.word_starts, self.word_ends = offsets_of(chars), np.cumsum(sizes)
+
+    def ends(self, vocabulary: Vocabulary, ids: list[list[int]], spans: list[list[tuple]], ahead: int, raw: list[bytes]):
+        """Ids of all tokens, where they end in bytes, their words, and which words the tokens' bytes make up."""
+        counts = np.array([len(i) for i in ids])
+        word = np.repeat(np.arange(len(ids)), counts)
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, len(word))
+        in_chars = np.fromiter((end for own in spans for _, end in own), np.int64, len(word)) + ahead
+        coarse = self.byte_at[np.minimum(self.word_starts[word] + in_chars, len(self.byte_at) - 1)]
+        # A token that begins or ends inside a character has an offset that its decoded bytes don't reach, or pass.
+        sizes = vocabulary.sizes[flat]
+        first = np.append(0, self.word_ends[:-1])[word]
+        exact = first + np.cumsum(sizes) - (offsets_of(sizes)[offsets_of(counts)[word]] if len(word) else 0)
+        tokens = vocabulary.token_bytes[flat].tolist()
+        starts = np.append(offsets_of(counts), len(tokens)).tolist()
+        kept = np.array([b"".join(tokens[i:j]) == r for i, j, r in zip(starts, starts[1:], raw, strict=False)], bool)
+        return flat, np.where(coarse == exact, coarse, exact), word, kept
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text") -> DataFrame:
@@ -146,9 +187,13 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text")
 
     @F.pandas_udf(ALIGNMENT)
     def align(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        aligner = Aligner(a_json, b_model)
-        for texts in batches:
-            yield pd.DataFrame([aligner.row(t) for run in text_runs(texts) for t in run], columns=ALIGNMENT.names)
+        aligner = held_by_worker(("alignment", zlib.crc32(a_json.encode()), zlib.crc32(b_model)), lambda: Aligner(a_json, b_model))
+        gc.disable()  # it would walk the cached words over and over, and nothing here has cycles
+        try:
+            for run in (run for texts in batches for run in text_runs(texts, PIECE_CHARS)):
+                yield pd.DataFrame(aligner.rows(run), columns=ALIGNMENT.names)
+        finally:
+            gc.enable()
 
     return with_fields(docs, align(F.col(text)), ALIGNMENT)
 

@@ -14,6 +14,7 @@ import os
 import re
 import sys
 import uuid
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from lodgeflow.llm.batches import text_runs
+from lodgeflow.llm.byte_level import WordEncoder
 from lodgeflow.llm.perfect_hash import PerfectHash, mixed
-from lodgeflow.llm.word_cache import WordCache
+from lodgeflow.llm.word_cache import WordCache, held_by_worker
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -46,16 +48,14 @@ def byte_level_encoder(tokenizer: Tokenizer, end_id: int, dtype: type) -> Callab
     space character follows another, words with the space before them are encoded once each.
     Other texts are encoded whole, as one token can stand for a run of white space.
     """
-    def raw(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    words = WordCache(lambda new: raw([" " + w for w in new]))
+    encoder = WordEncoder(tokenizer, np.dtype(dtype).char)
+    words = WordCache(encoder.words)
     end = np.array([end_id], dtype).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
         single = [SPACE_RUN.search(t) is None for t in texts]
         parts = [t.split(" ") if s else [] for t, s in zip(texts, single, strict=True)]
-        whole = iter(raw([p[0] if s else t for t, p, s in zip(texts, parts, single, strict=True)]))
+        whole = iter(encoder.whole([p[0] if s else t for t, p, s in zip(texts, parts, single, strict=True)]))
         words.learn(p[1:] for p in parts)
         return [next(whole) + b"".join(map(words.__getitem__, p[1:])) + end for p in parts]
 
@@ -68,11 +68,14 @@ def shard_writer(root: str, tokenizer_json: str, key: str, text: str, end_id: in
     Files get their names only when they are complete, and a repeated task writes the
     same bytes again.
     """
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def make_encoder() -> tuple[Callable, np.dtype]:
         tokenizer = Tokenizer.from_str(tokenizer_json)
         dtype = np.dtype("<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        encode = byte_level_encoder(tokenizer, end_id, dtype)
+        return byte_level_encoder(tokenizer, end_id, dtype), dtype
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encode, dtype = held_by_worker(("token store", zlib.crc32(tokenizer_json.encode()), end_id), make_encoder)
         files, folder = file_system(root)
         files.create_dir(folder, recursive=True)
         shard = TaskContext.get().partitionId()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterable
+from types import ModuleType
 from typing import Any
 
 from pyspark import cloudpickle
@@ -11,6 +12,20 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOST_WORDS = 500_000
+HOLDER = "lodgeflow_worker_state"
+
+
+def held_by_worker(name: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept for later tasks of the same Python worker until one asks for another name.
+
+    Tasks receive this package by value, each with globals of its own, so a module of the
+    worker's process holds the object.
+    """
+    held = vars(sys.modules.setdefault(HOLDER, ModuleType(HOLDER)))
+    if held.get("name") != name:
+        held.update(name=None, value=None)  # frees the old one first
+        held.update(name=name, value=make())
+    return held["value"]
 
 
 class WordCache(dict):

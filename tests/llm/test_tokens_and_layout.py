@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lodgeflow.llm import word_cache
+from lodgeflow.llm.byte_level import WordEncoder
 from lodgeflow.llm.hash_ring import shard_rows
 from lodgeflow.llm.perfect_hash import PerfectHash
 from lodgeflow.llm.source_mix import mix_sources, mixed_documents, words_taken
@@ -151,3 +152,9 @@ def test_pipeline_removes_copies_and_stores_the_rest(spark, data_root):
     rows = corpus_pipeline.run(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(0 <= r.ids_crc32 < 1 << 32 and r.n_tokens > 0 for r in rows)
     assert zlib.crc32(b"") == 0 and max(r.start + r.n_tokens for r in rows) == sum(r.n_tokens for r in rows)
+
+
+def test_words_of_every_letter_keep_their_tokens(tokenizer_dir):
+    encoder = WordEncoder(Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), "H")
+    words = ["", "a.", "a'", "ab,", "Ġ", *(f"x{chr(c)}{'.' * (c % 2)}" for c in range(0x20, 0x3000)), *map(chr, range(0x20, 0x600))]
+    assert encoder.words(words) == encoder.whole([" " + w for w in words])
