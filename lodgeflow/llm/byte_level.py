@@ -22,35 +22,51 @@ def byte_of_character() -> dict[str, int]:
 
 
 class WordEncoder:
-    """Raw ids of words that have a space before them.
+    """Tokens of words that have a space before them.
 
     The tokenizer cuts between letters and a mark after them and does nothing else to such words,
     so its model reads them directly, which takes a fifth of the time. All other words go
     through the whole tokenizer.
     """
 
-    def __init__(self, tokenizer: Tokenizer, code: str):
+    def __init__(self, tokenizer: Tokenizer, code: str = "I"):
         self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, code  # ``code`` is the array type of an id
         self.shown = {b: c for c, b in byte_of_character().items()}
-        self.marks = {m: self.ids(m) for m in MARKS}
+        self.marks = {m: self.model.tokenize(m)[0].id for m in MARKS}
 
-    def ids(self, part: str) -> bytes:
-        """Ids of letters, with a space before them, or of one mark."""
-        return self.read(part.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.shown))
-
-    def read(self, shown: str) -> bytes:
-        return array(self.code, [t.id for t in self.model.tokenize(shown)]).tobytes()
+    def plain(self, word: str) -> tuple[list, int | None] | None:
+        """The model's tokens of a word's letters and the id of the mark after them, or None for any other word."""
+        letters, mark = (word, None) if word.isalpha() else (word[:-1], self.marks.get(word[-1:]))
+        if not letters.isalpha() or (mark is None and letters is not word):
+            return None
+        return self.model.tokenize(SPACE + letters if letters.isascii() else
+                                   (" " + letters).encode("utf-8", "surrogatepass").decode("latin-1").translate(self.shown)), mark
 
     def whole(self, texts: list[str]) -> list[bytes]:
+        """Raw ids of texts as they are."""
         return [array(self.code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def words(self, words: list[str]) -> list[bytes]:
-        out = []
-        for w in words:
-            letters, mark = (w, b"") if w.isalpha() else (w[:-1], self.marks.get(w[-1:]))
-            if mark is None or not letters.isalpha():
-                out.append(None)
+        """Raw ids of words."""
+        found = list(map(self.plain, words))
+        others = iter(self.whole([" " + w for w, own in zip(words, found, strict=True) if own is None]))
+        return [next(others) if own is None else array(self.code, [t.id for t in own[0]] + ([] if own[1] is None else [own[1]])).tobytes()
+                for own in found]
+
+    def spans(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of words, and where their tokens end in characters; the ends are right for words in ASCII only."""
+        found = list(map(self.plain, words))
+        others = iter(self.tokenizer.encode_batch([" " + w for w, own in zip(words, found, strict=True) if own is None], add_special_tokens=False))
+        ids, ends = [], []
+        for word, own in zip(words, found, strict=True):
+            if own is None:
+                whole = next(others)
+                ids.append(whole.ids)
+                ends.append([end for _, end in whole.offsets])
             else:
-                out.append((self.read(SPACE + letters) if letters.isascii() else self.ids(" " + letters)) + mark)
-        others = iter(self.whole([" " + w for w, ids in zip(words, out, strict=True) if ids is None]))
-        return [next(others) if ids is None else ids for ids in out]
+                ids.append([t.id for t in own[0]])
+                ends.append([t.offsets[1] - 1 for t in own[0]])  # the sign for the space has two bytes
+                if own[1] is not None:
+                    ids[-1].append(own[1])
+                    ends[-1].append(len(word) + 1)
+        return ids, ends

@@ -26,13 +26,14 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from lodgeflow.llm.batches import text_runs, with_fields
-from lodgeflow.llm.byte_level import byte_of_character
+from lodgeflow.llm.byte_level import WordEncoder, byte_of_character
 from lodgeflow.llm.word_cache import WordCache, held_by_worker
 from lodgeflow.session import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD_CUT = re.compile(r"(?<=\S) ")
+MOST_WORDS = 700_000  # to keep aligned; about 350 bytes each
 WORDS_AT_ONCE = 5_000
 PIECE_CHARS = 1_000_000  # a text is aligned in pieces of about this length
 FREQUENT = 100_000  # a pair is frequent if it has more than this fraction (1 / FREQUENT) of all links
@@ -55,10 +56,6 @@ def cut_words(text: str) -> Iterator[list[str]]:
         yield words
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
-    return np.cumsum(lengths) - lengths
-
-
 class Vocabulary:
     """Decoded bytes of each id, and the id as text before a comma and before the sign that ends its side of a group."""
 
@@ -73,32 +70,36 @@ class Aligner:
 
     def __init__(self, a_json: str, b_model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a = Tokenizer.from_str(a_json)
-        self.a.encode_special_tokens = True
+        tokenizer = Tokenizer.from_str(a_json)
+        tokenizer.encode_special_tokens = True
+        self.encoder = WordEncoder(tokenizer)
         self.b = SentencePieceProcessor(model_proto=b_model)
         byte = byte_of_character()
-        a_tokens = map(self.a.id_to_token, range(self.a.get_vocab_size()))
+        a_tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.in_a = Vocabulary([bytes(byte.get(c, 0) for c in t or "") for t in a_tokens], "|")
         self.in_b = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                                 for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))], ";")
-        self.words = WordCache(self.align_words)
+        self.words = WordCache(self.align_words, MOST_WORDS)
 
     def align_words(self, words: list[str]) -> Iterator[tuple[int, int, int, str, bytes] | None]:
         """The alignment of each word; None where a tokenizer doesn't keep its bytes."""
         for at in range(0, len(words), WORDS_AT_ONCE):
             part = words[at:at + WORDS_AT_ONCE]
-            spaced = [" " + w for w in part]
-            a_tokens = self.a.encode_batch(spaced, add_special_tokens=False)
-            b_tokens = self.b.encode(part, return_type="offset_mapping", num_threads=1)
-            # B's offsets leave out the first space.
-            yield from self.align(spaced, [t.ids for t in a_tokens], [t.offsets for t in a_tokens], 0,
-                                  [t["ids"] for t in b_tokens], [t["offsets"] for t in b_tokens], 1)
-
-    def align(self, words: list[str], a_ids: list, a_spans: list, a_ahead: int, b_ids: list, b_spans: list, b_ahead: int) -> Iterator:
+            a_ids, a_ends = self.encoder.spans(part)
+            b_ids, b_ends = [[]] * len(part), [[]] * len(part)
+            for plain in (True, False):  # offsets serve words in ASCII only, and cost more than the ids
+                own = [i for i, w in enumerate(part) if w.isascii() == plain]
+                tokens = self.b.encode([part[i] for i in own], return_type="offset_mapping" if plain else int, num_threads=1)
+                for i, t in zip(own, tokens, strict=True):
+                    b_ids[i] = t["ids"] if plain else t
+                    b_ends[i] = [end + 1 for _, end in t["offsets"]] if plain else [0] * len(t)  # offsets leave out the first space
+            yield from self.align([" " + w for w in part], a_ids, a_ends, b_ids, b_ends)
+
+    def align(self, words: list[str], a_ids: list, a_ends: list, b_ids: list, b_ends: list) -> Iterator:
         raw = [w.encode("utf-8", "surrogatepass") for w in words]
-        text = TextOffsets("".join(words), np.array([len(w) for w in words]), np.array([len(r) for r in raw]))
-        a, a_ends, a_words, a_kept = text.ends(self.in_a, a_ids, a_spans, a_ahead, raw)
-        b, b_ends, b_words, b_kept = text.ends(self.in_b, b_ids, b_spans, b_ahead, raw)
+        word_ends, ascii_only = np.cumsum([len(r) for r in raw]), np.array([w.isascii() for w in words])
+        a, a_ends, a_words, a_kept = token_ends(self.in_a, a_ids, a_ends, raw, word_ends, ascii_only)
+        b, b_ends, b_words, b_kept = token_ends(self.in_b, b_ids, b_ends, raw, word_ends, ascii_only)
         kept = a_kept & b_kept
         a, a_ends, b, b_ends = a[kept[a_words]], a_ends[kept[a_words]], b[kept[b_words]], b_ends[kept[b_words]]
         # Between two neighbouring ends of either side lies the text that one token of A and one of B share.
@@ -109,7 +110,7 @@ class Aligner:
         shown = np.empty(len(a) + len(b), object)
         shown[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = self.in_a.text[np.isin(a_ends, cuts).astype(int), a]
         shown[np.arange(len(b)) + np.searchsorted(a_group, b_group, side="right")] = self.in_b.text[np.isin(b_ends, cuts).astype(int), b]
-        limits = [np.searchsorted(x, text.word_ends, side="right").tolist() for x in (a_ends, b_ends, cuts, ends)]
+        limits = [np.searchsorted(x, word_ends, side="right").tolist() for x in (a_ends, b_ends, cuts, ends)]
         shown, links = shown.tolist(), links.astype("<i8").tobytes()
         i = j = g = n = 0
         for keep, i_end, j_end, g_end, n_end in zip(kept.tolist(), *limits, strict=True):
@@ -145,29 +146,25 @@ class Aligner:
         return n_a, n_b, n_groups, int(times.sum()), ";".join(groups), links, times.astype(np.int32)
 
 
-class TextOffsets:
-    """Places in words that stand one after another, in characters and in bytes."""
-
-    def __init__(self, text: str, chars: np.ndarray, sizes: np.ndarray):
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        self.byte_at = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
-        self.word_starts, self.word_ends = offsets_of(chars), np.cumsum(sizes)
-
-    def ends(self, vocabulary: Vocabulary, ids: list[list[int]], spans: list[list[tuple]], ahead: int, raw: list[bytes]):
-        """Ids of all tokens, where they end in bytes, their words, and which words the tokens' bytes make up."""
-        counts = np.array([len(i) for i in ids])
-        word = np.repeat(np.arange(len(ids)), counts)
-        flat = np.fromiter(chain.from_iterable(ids), np.int64, len(word))
-        in_chars = np.fromiter((end for own in spans for _, end in own), np.int64, len(word)) + ahead
-        coarse = self.byte_at[np.minimum(self.word_starts[word] + in_chars, len(self.byte_at) - 1)]
-        # A token that begins or ends inside a character has an offset that its decoded bytes don't reach, or pass.
-        sizes = vocabulary.sizes[flat]
-        first = np.append(0, self.word_ends[:-1])[word]
-        exact = first + np.cumsum(sizes) - (offsets_of(sizes)[offsets_of(counts)[word]] if len(word) else 0)
-        tokens = vocabulary.token_bytes[flat].tolist()
-        starts = np.append(offsets_of(counts), len(tokens)).tolist()
+def token_ends(vocabulary: Vocabulary, ids: list[list[int]], ends: list[list[int]], raw: list[bytes], word_ends: np.ndarray,
+               ascii_only: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all tokens, where they end in bytes, their words, and which words the tokens' bytes make up.
+
+    In a word of ASCII characters, the libraries' offsets are the ends. In other words a token can
+    end inside a character, and the sizes of the decoded tokens count.
+    """
+    counts = np.array([len(i) for i in ids])
+    word = np.repeat(np.arange(len(ids)), counts)
+    flat, coarse = (np.fromiter(chain.from_iterable(x), np.int64, len(word)) for x in (ids, ends))
+    reached = np.append(0, np.cumsum(vocabulary.sizes[flat]))
+    begun = np.append(0, np.cumsum(counts))
+    fine = reached[1:] - reached[begun[:-1]][word]
+    tokens, starts = vocabulary.token_bytes[flat].tolist(), begun.tolist()
+    if b"".join(tokens) == b"".join(raw) and np.array_equal(reached[begun[1:]], word_ends):
+        kept = np.ones(len(raw), bool)
+    else:
         kept = np.array([b"".join(tokens[i:j]) == r for i, j, r in zip(starts, starts[1:], raw, strict=False)], bool)
-        return flat, np.where(coarse == exact, coarse, exact), word, kept
+    return flat, np.append(0, word_ends[:-1])[word] + np.where(ascii_only[word], coarse, fine), word, kept
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str, text: str = "text") -> DataFrame:

@@ -33,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_KEY = -(1 << 63)
 SPACE_RUN = re.compile(r"\s\s")
+MOST_WORDS = 1_000_000  # to keep encoded; about 200 bytes each
 MANIFEST = "shard int, first_key long, documents long, tokens long, id_bytes int"
 
 
@@ -49,7 +50,7 @@ def byte_level_encoder(tokenizer: Tokenizer, end_id: int, dtype: type) -> Callab
     Other texts are encoded whole, as one token can stand for a run of white space.
     """
     encoder = WordEncoder(tokenizer, np.dtype(dtype).char)
-    words = WordCache(encoder.words)
+    words = WordCache(encoder.words, MOST_WORDS)
     end = np.array([end_id], dtype).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:

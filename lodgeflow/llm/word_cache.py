@@ -29,15 +29,15 @@ def held_by_worker(name: Any, make: Callable[[], Any]) -> Any:
 
 
 class WordCache(dict):
-    """What ``encode`` returns for each word met so far. It starts anew once it holds ``MOST_WORDS`` words."""
+    """What ``encode`` returns for each word met so far. It starts anew once it holds ``most_words`` words."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], most_words: int | None = None):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most_words = encode, most_words or MOST_WORDS
 
     def learn(self, texts: Iterable[list[str]]) -> None:
         """Encode all words of ``texts`` that are new."""
-        if len(self) > MOST_WORDS:
+        if len(self) > self.most_words:
             self.clear()
         new = [w for w in set().union(*texts) if w not in self]
         self.update(zip(new, self.encode(new), strict=True))
