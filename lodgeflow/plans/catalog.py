@@ -39,7 +39,7 @@ class Catalog:
         self.warehouse.write(rows, schema, table)
         name = f"{schema}.{table}"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=self.warehouse.path(schema, table), source="parquet")
+        self.spark.catalog.createTable(name, path=self.warehouse.in_catalog(schema, table), source="parquet")
         self.written.append((schema, table))
         return self.spark.table(name)
 

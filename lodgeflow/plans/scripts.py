@@ -63,7 +63,7 @@ def apply_scripts(spark: SparkSession, scripts: Sequence[tuple[str, str]]) -> tu
 def name_table(warehouse: Warehouse, layer: str, name: str) -> None:
     """Give a stored table its name in the session's catalog; dropping the name leaves the files."""
     warehouse.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    warehouse.spark.catalog.createTable(name, path=warehouse.path(layer, name), source="parquet")
+    warehouse.spark.catalog.createTable(name, path=warehouse.in_catalog(layer, name), source="parquet")
 
 
 # --- queries of (session, input folder) -------------------------------------------------
