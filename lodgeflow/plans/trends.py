@@ -10,6 +10,7 @@
   neighbourhood and copy date.
 * ``host_concentration_by_district``: the share of listings held by hosts with ten or
   more listings, per copy date and district.
+* ``reviews_received_by_district``: reviews that came in between copies.
 * ``review_activity_by_room_type``: listings reviewed in the 90 days up to each copy date.
 
 Each copy is read as the cleaning step reads it: the first line per listing id
@@ -192,6 +193,22 @@ def review_activity_by_room_type(raw: DataFrame, days: int = RECENT_REVIEW_DAYS)
             .orderBy(DATE_COL, "room_type"))
 
 
+def reviews_received_by_district(raw: DataFrame) -> DataFrame:
+    """Reviews received since earlier copies, per copy date and district.
+
+    A listing's count is compared with the highest of its earlier copies: what it has above that
+    came in, however many copies missed the listing, and a count that falls and recovers adds
+    nothing. A first count has nothing to compare with. Lines without a count are left out.
+    """
+    lines = raw.where("id is not null").select(DATE_COL, "src_line", "id", "number_of_reviews", "neighbourhood_group")
+    first = keep_first(lines.repartition("id"), [DATE_COL, "id"], ["src_line"]).where("number_of_reviews is not null")
+    earlier = Window.partitionBy("id").orderBy(DATE_COL).rowsBetween(Window.unboundedPreceding, -1)
+    compared = first.withColumn("highest", F.max("number_of_reviews").over(earlier)).where("highest is not null")
+    more = F.col("number_of_reviews") - F.col("highest")
+    return compared.groupBy(DATE_COL, label("neighbourhood_group").alias("neighbourhood_group")).agg(
+        F.count("*").alias("listings"), F.sum(F.greatest(more, F.lit(0))).alias("reviews_received"), F.count_if(more < 0).alias("falls"))
+
+
 # --- queries of (session, input folder) -------------------------------------------------
 
 def listing_price_drift_by_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,3 +244,8 @@ def host_concentration_report(spark: SparkSession, source_dir: str) -> DataFrame
 def review_activity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recently reviewed listings per room type and copy date."""
     return review_activity_by_room_type(listings_raw(spark, source_dir))
+
+
+def reviews_received_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews received between dated copies per district."""
+    return reviews_received_by_district(listings_raw(spark, source_dir))
