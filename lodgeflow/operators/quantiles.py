@@ -52,9 +52,9 @@ def clip(c: Column, lo: float | None, hi: float | None) -> Column:
     return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(lo)), F.lit(hi)))
 
 
-def exact_median(col: str) -> Column:
-    """Exact median (mean of the two middle values for an even count), as double."""
-    return F.median(F.col(col)).cast("double")
+def exact_median(col: str, times: str | None = None) -> Column:
+    """Exact median (mean of the two middle values for an even count), as double; each row counts ``times`` times."""
+    return (F.percentile(F.col(col), 0.5, F.col(times)) if times else F.median(F.col(col))).cast("double")
 
 
 def approx_median(col: str, rank_error: float = 1e-4) -> Column:

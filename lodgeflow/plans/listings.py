@@ -25,7 +25,7 @@ from lodgeflow.functions.parsing import nan_to_null, parse_iso_day, parse_number
 from lodgeflow.functions.text import keyword_flags
 from lodgeflow.operators.dedup import keep_first
 from lodgeflow.operators.histogram import equal_width_histogram
-from lodgeflow.operators.joins import range_lookup
+from lodgeflow.operators.joins import left_join_known, range_lookup
 from lodgeflow.operators.keys import dense_rank_in_ranges, label_keys
 from lodgeflow.operators.quantiles import (approx_median, approx_quantiles, clip, exact_median,
                                            exact_quantiles, quantile_bounds)
@@ -274,7 +274,7 @@ class ListingsModel:
         """
         hosts = (self.dim_host.where(F.col("host_id").isNotNull())
                  .groupBy("host_id").agg(F.min("host_key").alias("host_key"), F.count("*").alias("_names")))
-        f = self.clean.join(hosts, "host_id", "left")
+        f = left_join_known(self.clean, hosts, "host_id", "id")
         for name, col, key in LABEL_DIMENSIONS:
             dim = self.label_dims[name].withColumnRenamed(col, "_label")
             f = f.join(dim, label(col) == F.col("_label"), "left").drop("_label")
@@ -309,40 +309,50 @@ class ListingsModel:
         return df
 
     # --- published marts ----------------------------------------------------------
+    @cached_property
+    def counted_listings(self) -> DataFrame:
+        """Clean listings with the number of ``copies`` that each has in the fact: one per name of its host.
+
+        Reports over the fact that need labels instead of keys are computed from these, without
+        the copies and without the dimensions. Only hosts with several names take part in the join.
+        """
+        names = self.clean.where(F.col("host_id").isNotNull()).select("host_id", "host_name").distinct()
+        several = names.groupBy("host_id").agg(F.count("*").alias("copies")).where("copies > 1")
+        joined = left_join_known(self.clean, several, "host_id", "id")
+        return joined.withColumns({"copies": F.coalesce("copies", F.lit(1)), **{c: label(c) for _, c, _ in LABEL_DIMENSIONS}})
+
+    @staticmethod
+    def _mean(value: str) -> Column:
+        """Mean over the fact; rows without a value don't count."""
+        return F.sum(F.col(value) * F.col("copies")) / F.sum(F.when(F.col(value).isNotNull(), F.col("copies")))
+
     def avg_price_by_area(self) -> DataFrame:
-        agg = self.fact_listings.groupBy("ng_id", "n_id").agg(F.avg("price_winsor").alias("avg_price"))
-        out = self._with_labels(agg, "dim_neighbourhood_group", "dim_neighbourhood")
-        return (out.select("neighbourhood_group", "neighbourhood", "avg_price")
+        return (self.counted_listings.groupBy("neighbourhood_group", "neighbourhood").agg(self._mean("price_winsor").alias("avg_price"))
                 .orderBy(F.col("avg_price").desc_nulls_last(), "neighbourhood_group", "neighbourhood"))
 
     def room_type_offer(self) -> DataFrame:
-        agg = self.fact_listings.groupBy("rt_id").agg(F.count("*").alias("listings"))
-        out = self._with_labels(agg, "dim_room_type")
-        return out.select("room_type", "listings").orderBy(F.col("listings").desc(), "room_type")
+        return (self.counted_listings.groupBy("room_type").agg(F.sum("copies").alias("listings"))
+                .orderBy(F.col("listings").desc(), "room_type"))
 
     def room_type_revenue_proxy(self) -> DataFrame:
-        agg = self.fact_listings.groupBy("rt_id").agg(F.avg("revenue_proxy").alias("avg_revenue_proxy"))
-        out = self._with_labels(agg, "dim_room_type")
-        return (out.select("room_type", "avg_revenue_proxy")
+        return (self.counted_listings.groupBy("room_type").agg(self._mean("revenue_proxy").alias("avg_revenue_proxy"))
                 .orderBy(F.col("avg_revenue_proxy").desc_nulls_last(), "room_type"))
 
     def top_hosts(self, k: int = 20) -> DataFrame:
-        """Fact rows per host key, paired with every name of that key, top k.
+        """Fact rows per host, paired with every name of the host, top k.
 
-        Counting per key before meeting the host dimension gives the same numbers as
-        pairing every fact row with every name, without materialising the pairs.
+        Each of a host's names stands beside all copies of all its listings, so both are
+        counted per host first and no pairs are made.
         """
-        per_key = (self.fact_listings.where(F.col("host_key").isNotNull())
-                   .groupBy("host_key").agg(F.count("*").alias("properties")))
-        pairs = self.dim_host.join(per_key, "host_key")
-        out = pairs.groupBy("host_name", "host_id").agg(F.sum("properties").cast("long").alias("properties"))
+        per_name = self.clean.where(F.col("host_id").isNotNull()).groupBy("host_id", "host_name").agg(F.count("*").alias("own"))
+        per_host = per_name.groupBy("host_id").agg((F.sum("own") * F.count("*")).alias("properties"))
+        out = per_name.join(per_host, "host_id").select("host_name", "host_id", "properties")
         return top_k(out, k, [F.col("properties").desc(), F.col("host_id").asc_nulls_last(),
                               F.col("host_name").asc_nulls_last()])
 
     def availability_by_district(self) -> DataFrame:
-        agg = self.fact_listings.groupBy("ng_id").agg(exact_median("availability_365").alias("median_availability_365"))
-        out = self._with_labels(agg, "dim_neighbourhood_group")
-        return (out.select("neighbourhood_group", "median_availability_365")
+        return (self.counted_listings.groupBy("neighbourhood_group")
+                .agg(exact_median("availability_365", "copies").alias("median_availability_365"))
                 .orderBy(F.col("median_availability_365").asc_nulls_last(), "neighbourhood_group"))
 
     def reviews_monthly_by_ng(self) -> DataFrame:

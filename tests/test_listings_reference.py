@@ -2,20 +2,20 @@
 
 import pytest
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, rows_of, same_rows
 from lodgeflow.plans import listing_jobs, listings_sql
+from mart_rows import expected
 
 CASES = [
     ("latest_snapshot_load", False), ("listings_dedup_first", False), ("clean_listings", False),
     ("staging_metrics", False), ("winsor_bounds", False), ("listing_text_features", False),
     ("dim_neighbourhood_group", False), ("dim_neighbourhood", False), ("dim_room_type", False),
     ("dim_host", False), ("fact_listings", False), ("fact_listings_enriched", False),
-    ("core_listing_text_features", False), ("fact_duplicate_listing_ids", False),
-    ("avg_price_by_area", True), ("room_type_offer", True), ("room_type_revenue_proxy", True),
-    ("top_hosts", True), ("availability_by_district", True), ("reviews_monthly_by_ng", True),
-    ("avg_price_by_area_room", False), ("availability_bucket_by_ng", True),
-    ("corr_availability_reviews_by_ng", True), ("price_vs_text_features", True),
-    ("top_priced_areas", True), ("host_price_stats", True), ("availability_by_room_type", True),
+    ("fact_duplicate_listing_ids", False),
+    ("availability_by_district", True), ("reviews_monthly_by_ng", True),
+    ("availability_bucket_by_ng", True),
+    ("corr_availability_reviews_by_ng", True),
+    ("availability_by_room_type", True),
     ("top_districts_by_reviews", True), ("top_district_timeline", True), ("top_neighbourhoods", True),
     ("price_histogram", False), ("corr_availability_reviews", False), ("availability_review_pairs", False),
     ("host_listing_count_check", False),
@@ -30,6 +30,26 @@ def test_matches_reference_sql(spark, data_root, scale, name, ordered):
     assert_same_rows(df, folder, getattr(listings_sql, name.upper() + "_SQL"), ordered=ordered)
 
 
+MARTS = ["avg_price_by_area", "top_priced_areas", "room_type_offer", "room_type_revenue_proxy", "avg_price_by_area_room", "top_hosts",
+         "host_price_stats", "core_listing_text_features", "price_vs_text_features"]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", MARTS)
+def test_reports_equal_loops_over_clean_listings(spark, data_root, scale, name):
+    folder = f"{data_root}/{scale}"
+    clean, flags = (getattr(listing_jobs, t)(spark, folder).collect() for t in ("clean_listings", "listing_text_features"))
+    assert same_rows(rows_of(getattr(listing_jobs, name)(spark, folder).collect()), rows_of(expected(name, clean, flags)))
+
+
+@pytest.mark.parametrize("name, order", [
+    ("avg_price_by_area", lambda r: (-r[2], r[0], r[1])), ("room_type_offer", lambda r: (-r[1], r[0])),
+    ("room_type_revenue_proxy", lambda r: (-r[1], r[0])), ("top_hosts", lambda r: (-r[2], r[1], r[0] is None, r[0]))])
+def test_reports_are_in_order(spark, data_root, name, order):
+    rows = getattr(listing_jobs, name)(spark, f"{data_root}/sf0.001").collect()
+    assert rows == sorted(rows, key=order)
+
+
 def test_approx_bounds_within_rank_error(spark, data_root):
     folder = f"{data_root}/sf0.01"
     prices = sorted(r[0] for r in listing_jobs.clean_listings(spark, folder).select("price").collect())

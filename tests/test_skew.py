@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, rows_of, same_rows
 from lodgeflow.plans import listing_jobs, listings_sql
+from lodgeflow.plans.listings import ListingsModel
+from mart_rows import expected
 
 HOT_HOST = 990000000000001
 
@@ -24,13 +26,24 @@ def skewed(spark, data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", ["listings_dedup_first", "clean_listings", "staging_metrics", "dim_host",
-                                  "fact_listings", "top_hosts", "host_price_stats", "host_listing_count_check",
-                                  "price_vs_text_features"])
+                                  "fact_listings", "host_listing_count_check"])
 def test_hot_keys_give_exact_results(spark, skewed, name):
     df = getattr(listing_jobs, name)(spark, skewed)
     assert_same_rows(df, skewed, getattr(listings_sql, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", ["avg_price_by_area", "top_hosts", "host_price_stats", "price_vs_text_features"])
+def test_hot_keys_give_exact_reports(spark, skewed, name):
+    clean, flags = (getattr(listing_jobs, t)(spark, skewed).collect() for t in ("clean_listings", "listing_text_features"))
+    assert same_rows(rows_of(getattr(listing_jobs, name)(spark, skewed).collect()), rows_of(expected(name, clean, flags)))
+
+
+def test_rows_without_a_host_are_spread_over_the_join(spark, skewed):
+    model = ListingsModel.from_source(spark, skewed)
+    plan = model.fact_listings._jdf.queryExecution().optimizedPlan().toString()
+    assert "_spread" in plan
+
+
 def test_hot_host_dominates_top_hosts(spark, skewed):
     top = listing_jobs.top_hosts(spark, skewed).first()
     assert top["host_id"] == HOT_HOST
