@@ -48,10 +48,18 @@ class WordEncoder:
 
     def words(self, words: list[str]) -> list[bytes]:
         """Raw ids of words."""
-        found = list(map(self.plain, words))
-        others = iter(self.whole([" " + w for w, own in zip(words, found, strict=True) if own is None]))
-        return [next(others) if own is None else array(self.code, [t.id for t in own[0]] + ([] if own[1] is None else [own[1]])).tobytes()
-                for own in found]
+        out, others, code, plain = [], [], self.code, self.plain
+        for word in words:
+            if own := plain(word):
+                ids = [t.id for t in own[0]]
+                if own[1] is not None:
+                    ids.append(own[1])
+                out.append(array(code, ids).tobytes())
+            else:
+                others.append(" " + word)
+                out.append(None)
+        whole = iter(self.whole(others))
+        return [next(whole) if ids is None else ids for ids in out]
 
     def spans(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of words, and where their tokens end in characters; the ends are right for words in ASCII only."""

@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NULL_KEY = -(1 << 63)
 SPACE_RUN = re.compile(r"\s\s")
-MOST_WORDS = 1_000_000  # to keep encoded; about 200 bytes each
+MOST_WORDS = 1_250_000  # to keep encoded; about 200 bytes each
 MANIFEST = "shard int, first_key long, documents long, tokens long, id_bytes int"
 
 
@@ -54,11 +54,10 @@ def byte_level_encoder(tokenizer: Tokenizer, end_id: int, dtype: type) -> Callab
     end = np.array([end_id], dtype).tobytes()
 
     def encode(texts: list[str]) -> list[bytes]:
-        single = [SPACE_RUN.search(t) is None for t in texts]
-        parts = [t.split(" ") if s else [] for t, s in zip(texts, single, strict=True)]
-        whole = iter(encoder.whole([p[0] if s else t for t, p, s in zip(texts, parts, single, strict=True)]))
-        words.learn(p[1:] for p in parts)
-        return [next(whole) + b"".join(map(words.__getitem__, p[1:])) + end for p in parts]
+        parts = [t.split(" ") if SPACE_RUN.search(t) is None else [t] for t in texts]
+        whole = encoder.whole([p.pop(0) for p in parts])  # what remains are words with a space before them
+        words.learn(parts)
+        return [first + b"".join(map(words.__getitem__, p)) + end for first, p in zip(whole, parts, strict=True)]
 
     return encode
 
