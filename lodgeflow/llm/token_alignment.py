@@ -33,7 +33,7 @@ from lodgeflow.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WORD_CUT = re.compile(r"(?<=\S) ")
-MOST_WORDS = 350_000  # to keep aligned; about 350 bytes each
+MOST_WORDS = 500_000  # to keep aligned; about 350 bytes each
 WORDS_AT_ONCE = 5_000
 PIECE_CHARS = 1_000_000  # a text is aligned in pieces of about this length
 FREQUENT = 100_000  # a pair is frequent if it has more than this fraction (1 / FREQUENT) of all links
