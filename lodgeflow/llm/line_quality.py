@@ -25,12 +25,12 @@ MARKS = (*SYMBOLS, "!!", "??", ",,", ";;")  # not "..", which ordinary writing h
 SPACES = " \t\n\v\f\r"
 SEPARATOR = re.compile(r"[|>»•·]")
 # Phrases of page furniture in English, French, German and Spanish, in lower case.
-PHRASES = re.compile("|".join(map(re.escape, (
+PHRASES = re.compile(r"(?<!\w)(?:" + "|".join(map(re.escape, (
     "all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "uses cookies",
     "enable javascript", "click here", "read more", "sign up", "log in", "share this",
     "tous droits réservés", "politique de confidentialité", "mentions légales", "lire la suite",
     "alle rechte vorbehalten", "datenschutzerklärung", "impressum", "weiterlesen",
-    "todos los derechos reservados", "política de privacidad", "aviso legal", "leer más"))))
+    "todos los derechos reservados", "política de privacidad", "aviso legal", "leer más"))) + r")(?!\w)")
 WINDOW = 5
 RESULT = T.StructType([T.StructField(n, T.LongType()) for n in (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_failed_words")] + [

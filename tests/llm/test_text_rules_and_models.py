@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from lodgeflow.llm.language_id import fit_language_model, identify_language
-from lodgeflow.llm.line_quality import clean_lines, judge
+from lodgeflow.llm.line_quality import clean_lines, judge, line_fails
 from lodgeflow.llm.quality_classifier import fit_quality_model, score_quality, subword_features
 
 
@@ -45,6 +45,10 @@ def test_lines_of_repeated_punctuation_marks_fail():
     assert judge(f"{calm}\n{loud}", 0.5)[-2:] == (True, calm) and not judge(loud, 0.5)[-2]
 
 
+def test_phrases_count_as_whole_words_only():
+    assert not line_fails("She kept a blog in French.") and line_fails("Please log in!") and line_fails("LOG IN")
+
+
 def test_odd_rows_get_verdicts(odd_documents, no_documents):
     rows = {r.doc_id: r for r in clean_lines(odd_documents).collect()}
     assert rows[1].kept and rows[1].n_words == len(rows[1].text.split()) and rows[1].score == "own"
