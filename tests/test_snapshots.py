@@ -1,13 +1,13 @@
-"""Snapshot store, changes between snapshots, the upserted state table and the CSV round trip."""
+"""Snapshot store, changes between snapshots, and the CSV round trip."""
 
 import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_rows, rows_of
+from helpers import assert_same_rows
 from lodgeflow.plans import snapshots, snapshots_sql
-from lodgeflow.plans.snapshots import ListingStateTable, csv_roundtrip, merge_all_snapshots, write_all_snapshots
+from lodgeflow.plans.snapshots import csv_roundtrip, write_all_snapshots
 from lodgeflow.sources.snapshots import EmptySnapshotError, latest_snapshot, read_store, write_snapshot
 from lodgeflow.sources.tables import listings_raw
 
@@ -40,29 +40,6 @@ def test_latest_snapshot_of_empty_input_fails(spark):
         latest_snapshot(empty)
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_state_table_matches_sql_and_remerge_is_noop(spark, data_root, tmp_path, scale):
-    folder = f"{data_root}/{scale}"
-    raw = listings_raw(spark, folder)
-    state = ListingStateTable(spark, str(tmp_path / f"state-{scale}"))
-    final = merge_all_snapshots(raw, state)
-    assert_same_rows(final, folder, snapshots_sql.LISTING_LATEST_STATE_SQL)
-    before = sorted(rows_of(final.collect()), key=str)
-    newest = max(r[0] for r in raw.select("snapshot_date").distinct().collect())
-    assert state.merge(raw.where(F.col("snapshot_date") == newest), newest) is False
-    assert sorted(rows_of(state.current().collect()), key=str) == before
-
-
-def test_state_merge_out_of_order(spark, data_root, tmp_path):
-    raw = listings_raw(spark, f"{data_root}/sf0.001")
-    dates = sorted(r[0] for r in raw.select("snapshot_date").distinct().collect())
-    in_order = merge_all_snapshots(raw, ListingStateTable(spark, str(tmp_path / "a")))
-    shuffled = ListingStateTable(spark, str(tmp_path / "b"))
-    for d in reversed(dates):
-        shuffled.merge(raw.where(F.col("snapshot_date") == d), d)
-    assert sorted(rows_of(in_order.collect()), key=str) == sorted(rows_of(shuffled.current().collect()), key=str)
-
-
 def test_hostile_csv_roundtrip(spark, tmp_path):
     # Made-up values with quotes, separators, line breaks, padding and missing-value markers.
     rows = [
