@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgeflow.operators.dedup import keep_first
 from lodgeflow.operators.histogram import equal_width_histogram, histogram_edges
 from lodgeflow.operators.keys import dense_rank_in_ranges
-from lodgeflow.operators.quantiles import quantile_bounds
+from lodgeflow.operators.quantiles import quantile_bounds, selected_quantiles
 from lodgeflow.operators.stats import pearson
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -78,3 +78,24 @@ def test_pearson_degenerate_cases(spark):
     assert got[1] is None and got[2] is None
     assert got[3] == pytest.approx(float(np.corrcoef([4, 6], [4, 9])[0, 1]))
     assert not any(isinstance(v, float) and math.isnan(v) for v in got.values())
+
+
+@pytest.mark.parametrize("values", [
+    "xxhash64(id) / 7.0",  # every value differs
+    "exp(id % 700)",  # a range that equal steps would not divide
+    "if(id % 3 = 0, 5, id)",  # one value holds a third of the rows
+    "if(id % 50 = 0, null, id % 2)",
+    "42",
+])
+def test_selected_quantiles_equal_percentile(spark, values):
+    df = spark.range(20_001).selectExpr(f"cast({values} as double) as v")
+    wanted = [0.0, 0.01, 0.3333, 0.5, 0.99, 1.0]
+    expected = df.agg(F.percentile("v", wanted)).first()[0]
+    assert selected_quantiles(df, "v", wanted, most_held=50) == pytest.approx(expected, rel=1e-12)
+
+
+def test_bounds_are_the_same_whichever_way_they_are_found(spark):
+    df = spark.range(3_000).selectExpr("sqrt(id) as v")
+    assert quantile_bounds(df, "v", 0.01, 0.99, most_counters=100) == pytest.approx(quantile_bounds(df, "v", 0.01, 0.99))
+    assert selected_quantiles(df.limit(0), "v", [0.5]) is None
+    assert quantile_bounds(df.limit(0), "v", 0.01, 0.99) == (None, None, 0)
