@@ -36,15 +36,29 @@ def with_fields(docs: DataFrame, result: Column, fields: T.StructType) -> DataFr
     return docs.withColumns({f.name: result[f.name] for f in fields})
 
 
+def least_by_hash(rows: DataFrame, group: str, keys: list[str], most: int, ranges: int = 64) -> DataFrame:
+    """Up to ``most`` rows of each group, those with the least hashes of ``keys``.
+
+    Rows are ranked within ranges of the hash first, so no task ranks a whole group.
+    """
+    hashed = F.xxhash64(*keys)
+    rows = rows.withColumn("_range", F.pmod(hashed, F.lit(ranges)))
+    for within in ([group, "_range"], [group]):
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(hashed, *keys))
+        rows = rows.withColumn("_rank", place).filter(F.col("_rank") <= most).drop("_rank")
+    return rows.drop("_range")
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> list[tuple]:
     """(text, label) of up to ``per_class`` documents of each label, chosen by a hash of the key.
 
-    The choice reads ``labels`` (key and label) only, and each map task keeps at most
-    ``per_class`` rows of a label before the shuffle; texts are then fetched for the chosen
-    keys alone.
+    The choice reads ``labels`` (key and label) only; texts are then fetched for the chosen
+    keys alone. Where keys repeat, all documents of a chosen key are candidates, and a hash of
+    their texts chooses among them, so the sample never exceeds its bound. Documents without
+    a key aren't chosen.
     """
-    by_hash = Window.partitionBy("_label").orderBy(F.xxhash64("_key"), "_key")
-    chosen = (labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).filter("_label is not null")
-              .withColumn("_rank", F.row_number().over(by_hash)).filter(F.col("_rank") <= per_class).drop("_rank"))
-    rows = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key")).select(key, text, "_label").collect()
+    named = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).filter("_key is not null and _label is not null")
+    chosen = least_by_hash(named, "_label", ["_key"], per_class).distinct()
+    candidates = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
+    rows = least_by_hash(candidates, "_label", ["_key", "_text"], per_class).select("_key", "_text", "_label").collect()
     return [(r[1] or "", r[2]) for r in sorted(rows, key=lambda r: (r[0], r[1] or "", r[2]))]
