@@ -43,25 +43,36 @@ def words_of(text: str) -> list[bytes]:
 
 @dataclass
 class Passages:
-    """Windows of benchmark items as rows of word numbers from 2 on, padded on the right."""
+    """The different windows of benchmark items, as rows of word numbers from 2 on, padded on the right.
+
+    ``owners`` gives each window's place in ``item_groups``, the different lists of items that
+    windows belong to.
+    """
 
     numbers: dict[bytes, int]
     windows: np.ndarray
     lengths: np.ndarray
-    items: list[str | None]
+    owners: np.ndarray
+    item_groups: list[tuple[str, ...]]
 
     @staticmethod
     def of(items: list[tuple], window: int) -> Passages:
         numbers: dict[bytes, int] = {}
-        rows, lengths, names = [], [], []
-        for name, text in items:
-            own = [numbers.setdefault(w, len(numbers) + GAP + 1) for w in words_of(text or "")]
-            for first in range(max(1, len(own) - window + 1) if own else 0):
-                part = own[first:first + window]
-                rows.append(part + [0] * (window - len(part)))
-                lengths.append(len(part))
-                names.append(None if name is None else str(name))
-        return Passages(numbers, np.array(rows, np.int64).reshape(-1, window), np.array(lengths, np.int64), names)
+        parts, owner = [np.zeros((0, window), np.int64)], []
+        for place, (_, text) in enumerate(items):
+            own = np.array([numbers.setdefault(w, len(numbers) + GAP + 1) for w in words_of(text or "")], np.int64)
+            if len(own):
+                padded = np.pad(own, (0, max(0, window - len(own))))
+                parts.append(np.lib.stride_tricks.sliding_window_view(padded, window))
+                owner += [place] * len(parts[-1])
+        windows, which = np.unique(np.concatenate(parts), axis=0, return_inverse=True)
+        named: list[set] = [set() for _ in windows]
+        for w, place in zip(which.ravel().tolist(), owner, strict=True):
+            if items[place][0] is not None:
+                named[w].add(str(items[place][0]))
+        groups: dict[tuple, int] = {}
+        owners = np.array([groups.setdefault(tuple(sorted(names)), len(groups)) for names in named], np.int64)
+        return Passages(numbers, windows, np.count_nonzero(windows, axis=1), owners, list(groups))
 
 
 def search_shard(texts: list[str], passages: Passages, found_before: list) -> list[tuple]:
@@ -100,9 +111,9 @@ def search_shard(texts: list[str], passages: Passages, found_before: list) -> li
         np.add.at(edge, at, 1)
         np.add.at(edge, at + passages.lengths[window], -1)
         doc = np.searchsorted(starts, at, side="right") - 1
-        for d, w in zip(doc.tolist(), window.tolist(), strict=True):
-            if passages.items[w] is not None:
-                items[d].add(passages.items[w])
+        found = np.unique(np.stack([doc, passages.owners[window]]), axis=1)
+        for d, group in found.T.tolist():
+            items[d].update(passages.item_groups[group])
     hit = np.cumsum(edge)[:-1] > 0
     out = []
     for start, n, names in zip(starts, counts, items, strict=True):
