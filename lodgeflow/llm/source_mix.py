@@ -111,27 +111,34 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
 
 
 def words_taken(mix: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per document: key, ``size``, ``source_size``, ``target`` and ``taken``, the words taken with repeats.
+    """One row per document: key, ``size``, ``source_size``, ``target``, ``taken`` and ``shards``.
+
+    ``taken`` counts the words taken, with repeats; ``shards`` lists the output shards that they were drawn for.
 
     Repeated rows without words can't be told apart, so they are counted and written out again.
     """
     words = F.when(F.col("pass").isNotNull(), F.col("words")).otherwise(0)
     rows = F.when(F.col("size") == 0, F.count(F.lit(1))).otherwise(1)
     grouped = mix.groupBy(key, "text_hash", "size", "source_size", "target", "start").agg(
-        F.sum(words).alias("taken"), F.count(F.lit(1)).alias("n"))
+        F.sum(words).alias("taken"), F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("shard")).alias("shards"))
     copies = F.when(F.col("size") == 0, F.col("n")).otherwise(1)
-    return grouped.select(key, "size", "source_size", "target", "taken", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("col")
+    return grouped.select(key, "size", "source_size", "target", "taken", "shards", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).drop("col")
 
 
-def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text: str = "text", shard: str | None = None) -> DataFrame:
     """The text that the mix takes, with the columns of ``docs``.
 
     A document gives one row for each pass that takes any of it; its text is cut to the
     words taken, with the white space after each. What no pass takes is left out.
+
+    With ``shard``, a column of that name holds the output shard that the text was drawn for,
+    and a document gives one row for each pass and shard. Writing the rows partitioned by it
+    gives shards that each hold the mix of sources drawn for them.
     """
-    taken = (mix.filter(F.col("pass").isNotNull()).groupBy(key, F.col("text_hash").alias("_text_hash"), "start", "pass")
+    drawn = ["shard"] if shard else []
+    taken = (mix.filter(F.col("pass").isNotNull()).groupBy(key, F.col("text_hash").alias("_text_hash"), "start", "pass", *drawn)
              .agg(F.struct(F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("pieces"),
-                           F.sum("words").alias("words"), F.first("size").alias("size")).alias("_taken"))
+                           F.sum("words").alias("words"), F.first("size").alias("size"), *(F.first(c).alias(c) for c in drawn)).alias("_taken"))
              .select(F.col(key).alias("_key"), F.col("_text_hash").alias("_hash"), "_taken"))
     texts = docs.withColumn("_text_hash", F.xxhash64(text)).dropDuplicates([key, "_text_hash"])
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
@@ -139,4 +146,5 @@ def mixed_documents(docs: DataFrame, mix: DataFrame, key: str = "doc_id", text:
         "_taken.pieces", lambda p: F.slice(all_words, (p["first_word"] + 1).cast("int"), p["words"].cast("int")))), ""))[0]
     whole = F.col("_taken.words") == F.col("_taken.size")
     return (texts.join(taken, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text_hash") == F.col("_hash")))
-            .withColumn(text, F.when(whole, F.col(text)).otherwise(cut)).select(docs.columns))
+            .withColumn(text, F.when(whole, F.col(text)).otherwise(cut))
+            .select(*(F.col(c) for c in docs.columns if c != shard), *(F.col("_taken.shard").alias(shard) for _ in drawn)))
