@@ -99,10 +99,11 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bytes and tokens of every document."""
+    """Bytes and tokens of every document, with the table that answers other token limits."""
     return token_counts.add_token_counts(
         _table(spark, sf_dir, "documents").select("doc_id", "text"),
-        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).select("doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars")
+        os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).select(
+            "doc_id", "n_bytes", "n_tokens", "over_limit", "fitting_chars", "prefix_chars", "prefix_tokens")
 
 
 def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Subword pieces never run past the end of a word, so the count of a prefix that ends with
 a word is the count of the prefix before it plus that word's own. Inside a word, the
-last piece of each prefix follows from those of shorter prefixes. With these tables,
-questions about truncation and budgets need no further encoding.
+last piece of each prefix follows from those of shorter prefixes. Every text's table of
+counts at the ends of its words is returned with it, so questions about truncation and
+budgets need no further encoding.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 from sentencepiece import SentencePieceProcessor
 
 from lodgeflow.llm.batches import text_runs, with_fields
@@ -27,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPACE = "▁"  # stands for a space inside pieces
 SPACED_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 COUNTS = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType()),
-                       T.StructField("over_limit", T.BooleanType()), T.StructField("fitting_chars", T.LongType())])
+                       T.StructField("over_limit", T.BooleanType()), T.StructField("fitting_chars", T.LongType()),
+                       T.StructField("prefix_chars", T.ArrayType(T.IntegerType())), T.StructField("prefix_tokens", T.ArrayType(T.IntegerType()))])
 
 
 class PrefixCounter:
@@ -72,32 +74,38 @@ class PrefixCounter:
                 last.append("")
         return counts
 
-    def after_words(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """(characters, tokens) up to the end of each word, from the empty prefix on."""
-        words = self.split(text)
-        self.words.learn([words])
-        chars = np.cumsum([0, *(len(w) + 1 for w in words)])
-        chars[1:] -= 1  # the first word has no space before it
-        return chars, np.cumsum([0, *map(self.words.__getitem__, words)])
-
-    def fitting(self, text: str, limit: int) -> int:
+    def tables(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, (characters, tokens) up to the end of each word, from the empty prefix on."""
+        split = [self.split(t) for t in texts]
+        self.words.learn(split)
+        found = []
+        for words in split:
+            chars = np.cumsum([0, *map(len, words)], dtype=np.int32)
+            chars[1:] += np.arange(len(words), dtype=np.int32)  # the spaces between words
+            found.append((chars, np.cumsum([0, *map(self.words.__getitem__, words)], dtype=np.int32)))
+        return found
+
+    def fitting(self, text: str, limit: int, table: tuple[np.ndarray, np.ndarray]) -> int:
         """Characters of the longest prefix that has at most ``limit`` tokens."""
-        chars, tokens = self.after_words(text)
+        chars, tokens = table
         # A longer prefix can have fewer tokens, but only inside the same word.
-        word = int(np.flatnonzero(tokens <= limit)[-1])
+        word = int(np.searchsorted(tokens, limit, side="right")) - 1
         if word == len(tokens) - 1:
             return len(text)
-        inside = self.within_word(SPACE + self.split(text)[word])
+        at = int(chars[word])
+        inside = self.within_word(SPACE + text[at + (word > 0):int(chars[word + 1])].replace(" ", SPACE))
         best = max(i for i, n in enumerate(inside) if tokens[word] + n <= limit)
-        return max(int(chars[word]), int(chars[word]) + best - (word == 0))
+        return max(at, at + best - (word == 0))
 
 
 def add_token_counts(docs: DataFrame, model_file: str, text: str = "text", limit: int = 4096) -> DataFrame:
     """Add token counts of every whole text, without begin, end or other added tokens.
 
     ``n_bytes`` (UTF-8), ``n_tokens``, ``over_limit`` (more tokens than ``limit``) and
-    ``fitting_chars``, the length of the longest prefix within the limit. Null counts as the
-    empty text. Columns of these names are replaced, all others kept.
+    ``fitting_chars``, the length of the longest prefix within the limit. ``prefix_chars`` and
+    ``prefix_tokens`` are the table that these come from: the length and the tokens of the empty
+    prefix and of each one that ends with a word. Null counts as the empty text. Columns of
+    these names are replaced, all others kept.
     """
     with open(model_file, "rb") as f:
         model = f.read()
@@ -108,11 +116,14 @@ def add_token_counts(docs: DataFrame, model_file: str, text: str = "text", limit
         for texts in batches:
             rows = []
             for run in text_runs(texts):
-                split = [counter.split(t) for t in run]
-                counter.words.learn(split)
-                totals = [sum(map(counter.words.__getitem__, words)) for words in split]  # before fitting() may learn others
-                for t, n in zip(run, totals, strict=True):
-                    rows.append((len(t.encode("utf-8", "surrogatepass")), n, n > limit, counter.fitting(t, limit) if n > limit else len(t)))
+                for t, table in zip(run, counter.tables(run), strict=True):
+                    n = int(table[1][-1])
+                    rows.append((len(t.encode("utf-8", "surrogatepass")), n, n > limit, counter.fitting(t, limit, table), *table))
             yield pd.DataFrame(rows, columns=COUNTS.names)
 
     return with_fields(docs, count(F.col(text)), COUNTS)
+
+
+def chars_within(limit: int) -> Column:
+    """Length of the longest prefix that ends with a word and has at most ``limit`` tokens, from the stored table."""
+    return F.element_at("prefix_chars", F.size(F.filter("prefix_tokens", lambda n: n <= limit)))

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from lodgeflow.llm.components import connected_components
-from lodgeflow.llm.decontaminate import find_benchmark_passages, remove_spans
+from lodgeflow.llm.decontaminate import Passages, find_benchmark_passages, remove_spans, search_shard
 from lodgeflow.llm.fm_index import FMIndex
 from lodgeflow.llm.simhash_dedup import anchor_copies, fingerprint_links, near_duplicate_groups, star_links
 
@@ -51,6 +51,14 @@ def plain_hits(text, items, window):
     return len(words), len(hit), sorted(names)
 
 
+def test_a_passage_of_many_items_is_searched_once():
+    passage = " ".join(f"w{i}" for i in range(20))
+    passages = Passages.of([(i, passage) for i in range(4000)] + [(None, passage), ("own", "short one")], 13)
+    assert len(passages.windows) == 9 and len(passages.item_groups) == 2
+    found = search_shard([f"before {passage} after", "a short one", ""], passages, [None] * 3)
+    assert [(n, hit, len(items)) for n, hit, items, _ in found] == [(22, 20, 4000), (3, 2, 1), (0, 0, 0)]
+
+
 @pytest.mark.parametrize("block_bytes", [1_000_000, 40])
 def test_passages_equal_a_plain_search(spark, block_bytes):
     rng = random.Random(9)

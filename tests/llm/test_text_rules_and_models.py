@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lodgeflow.llm.batches import training_sample
 from lodgeflow.llm.language_id import fit_language_model, identify_language
 from lodgeflow.llm.line_quality import clean_lines, judge, line_fails
 from lodgeflow.llm.quality_classifier import fit_quality_model, score_quality, subword_features
@@ -69,6 +70,15 @@ def test_language_accuracy_on_rows_it_has_not_seen(spark, data_root):
     assert np.mean(unseen) > 0.97 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_training_sample_keeps_its_bound(spark):
+    docs = spark.createDataFrame([(1, f"copy {i}", "en") for i in range(200)] + [(i, f"text {i}", "de") for i in range(2, 300)] + [(None, "x", "fr")],
+                                 "doc_id long, text string, lang string")
+    for most in (50, 250):
+        rows = training_sample(docs, docs, "doc_id", "text", "lang", most)
+        assert Counter(label for _, label in rows) == {"en": min(200, most), "de": min(298, most)} and len(set(rows)) == len(rows)
+    assert training_sample(docs, docs, "doc_id", "text", "lang", 50) == training_sample(docs.repartition(7), docs, "doc_id", "text", "lang", 50)
+
+
 def test_language_of_odd_rows(odd_documents, no_documents):
     rows = {r.doc_id: r for r in identify_language(odd_documents, fit_language_model(odd_documents)).collect()}
     assert all(rows[i].lang_pred == "und" and rows[i].score == 0 for i in (4, 5, 6, 7))

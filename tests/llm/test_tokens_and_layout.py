@@ -8,12 +8,12 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from lodgeflow.llm import word_cache
+from lodgeflow.llm import source_mix, word_cache
 from lodgeflow.llm.byte_level import WordEncoder
 from lodgeflow.llm.hash_ring import shard_rows
 from lodgeflow.llm.perfect_hash import PerfectHash
 from lodgeflow.llm.source_mix import mix_sources, mixed_documents, words_taken
-from lodgeflow.llm.token_counts import PrefixCounter, add_token_counts
+from lodgeflow.llm.token_counts import PrefixCounter, add_token_counts, chars_within
 from lodgeflow.llm.token_store import byte_level_encoder, read_token_store, write_token_store
 from lodgeflow.llm.url_filter import judge_urls
 
@@ -30,8 +30,9 @@ def test_prefix_counts_equal_the_library(tokenizer_dir):
         counter = PrefixCounter(f.read())
     count = lambda t: len(counter.model.encode(t))
     for i, text in enumerate(odd_texts(1, 500)):
-        assert counter.after_words(text)[1][-1] == count(text)
-        assert counter.fitting(text, i % 8) == max(k for k in range(len(text) + 1) if count(text[:k]) <= i % 8)
+        table = counter.tables([text])[0]
+        assert table[1].tolist() == [count(text[:k]) for k in table[0]] and table[0][-1] == len(text)
+        assert counter.fitting(text, i % 8, table) == max(k for k in range(len(text) + 1) if count(text[:k]) <= i % 8)
 
 
 def test_token_counts_of_odd_rows(odd_documents, no_documents, tokenizer_dir):
@@ -42,6 +43,16 @@ def test_token_counts_of_odd_rows(odd_documents, no_documents, tokenizer_dir):
     assert add_token_counts(no_documents, model).count() == 0
 
 
+def test_stored_tables_answer_other_limits(spark, tokenizer_dir):
+    docs = spark.createDataFrame([(t,) for t in odd_texts(4, 60, most=40)] + [("",), (None,)], "text string")
+    model = f"{tokenizer_dir}/piece_bpe_32k.model"
+    library = SentencePieceProcessor(model_file=model)
+    for limit in (0, 7):
+        for r in add_token_counts(docs, model).withColumn("cut", chars_within(limit)).collect():
+            fits = [k for k in r.prefix_chars if len(library.encode((r.text or "")[:k])) <= limit]
+            assert r.cut == max(fits)
+
+
 def test_token_counts_survive_a_full_word_cache(spark, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(word_cache, "MOST_WORDS", 3)
     docs = spark.createDataFrame([(i, f"word{i} " * 30) for i in range(20)], "doc_id int, text string").coalesce(1)
@@ -109,6 +120,19 @@ def test_mix_meets_targets(spark, odd_documents, no_documents):
     assert mixed_documents(no_documents, mix_sources(no_documents)).count() == 0
 
 
+def test_shards_hold_the_words_drawn_for_them(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_SLOTS", 40)
+    docs = spark.createDataFrame([(i, "w x y z " * 100, "ab"[i % 4 > 0]) for i in range(120)], "doc_id long, text string, source string")
+    mix = mix_sources(docs).cache()
+    drawn = {(r.source, r.shard): r.n for r in mix.filter("pass is not null").join(docs.select("doc_id", "source"), "doc_id")
+             .groupBy("source", "shard").agg(F.sum("words").alias("n")).collect()}
+    written = mixed_documents(docs, mix, shard="part").groupBy("source", "part").agg(
+        F.sum(F.size(F.split(F.trim("text"), " +"))).alias("n")).collect()
+    assert {(r.source, r.part): r.n for r in written} == drawn and len({part for _, part in drawn}) > 10
+    shards = {r.doc_id: r.shards for r in words_taken(mix).collect()}
+    assert set().union(*shards.values()) == {part for _, part in drawn}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("b.org", "/x", "block")], "host string, path string, verdict string")
     urls = ["http://B.org/x?y", "http://a.b.org/xy", "http://b.org/y", "http://cb.org/x", "org/x", None, "", "http://b.org?/x", "s://q://b.org/x"]
