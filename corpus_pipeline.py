@@ -12,17 +12,21 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from lodgeflow.llm import decontaminate, language_id, queries, simhash_dedup, source_mix
 from lodgeflow.session import materialize
 
+LANGUAGES = ("de", "en", "es", "fr")
+LEAST_CERTAINTY = 0.5
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null, empty and letterless texts.
 
-    Only these are rejected. Documents in any language stay, whichever one is predicted.
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents that the model finds to be in one of ``LANGUAGES``, with at least ``LEAST_CERTAINTY``.
+
+    The others go: texts in other languages that the labels name, texts that could be in
+    several languages alike, and null, empty and letterless ones.
     """
     model = language_id.fit_language_model(docs)
     if not model.labels:  # without labelled documents no text has a predicted language
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    kept = language_id.identify_language(docs, model).filter(f"lang_pred != '{language_id.UNDETERMINED}'")
-    return kept.select(docs.columns)
+    found = language_id.identify_language(docs.select(F.struct(*docs.columns).alias("_doc"), F.col("text").alias("_text")), model, "_text")
+    return found.filter(F.col("lang_pred").isin(*LANGUAGES) & (F.col("score") >= LEAST_CERTAINTY)).select("_doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +62,7 @@ def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 STAGES = [
-    ("language ID", keep_known_languages),
+    ("language ID", keep_wanted_languages),
     ("SimHash near-dedup", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
     ("source mix", mix_to_weights),
