@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def text_runs(texts: pd.Series, most_chars: int = 2_000_000) -> Iterator[list[str]]:
+def text_runs(texts: Iterable[str | None], most_chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts in order, in lists of at most ``most_chars`` characters (a longer text stands alone).
 
     Null counts as the empty text. Working memory then follows this bound, not the

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,13 +27,18 @@ LATIN_LETTERS = np.array([chr(c).isalpha() for c in range(0x250)] + [True])
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
 
-def hashed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all character pairs and triples, and where each text's buckets begin.
+def framed_pieces(text: str, most_grams: int = 1_000_000) -> list[str]:
+    """The text in lower case between spaces, in pieces that together have each of its grams once."""
+    framed = f" {text.lower()}  "
+    return [framed[at:at + most_grams + 2] for at in range(0, len(framed) - 2, most_grams)]
 
-    Letter case is folded and everything but letters counts as a space. Every text is
-    framed by spaces of its own, so its grams don't depend on its neighbours.
+
+def hashed_grams(framed: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character pairs and triples of framed pieces, and where each one's buckets begin.
+
+    Everything but letters counts as a space. The last two characters of a piece only
+    complete the grams before them, so grams don't depend on the next piece.
     """
-    framed = [f" {t.lower()}  " for t in texts]
     codes = np.frombuffer("".join(framed).encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.where(LATIN_LETTERS[np.minimum(codes, 0x250)], codes, np.uint32(32))
     lengths = np.array([len(t) for t in framed])
@@ -53,8 +59,13 @@ class LanguageModel:
     temperature: float
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
-        grams, starts = hashed_grams(texts)
-        sums = np.add.reduceat(self.weights[grams], starts, axis=0, dtype=np.float64)
+        pieces = [framed_pieces(t) for t in texts]
+        parts = []
+        for run in text_runs(chain.from_iterable(pieces)):
+            grams, starts = hashed_grams(run)
+            parts.append(np.add.reduceat(self.weights[grams], starts, axis=0, dtype=np.float64))
+        first = np.cumsum([0, *map(len, pieces[:-1])])
+        sums = np.add.reduceat(np.concatenate(parts), first, axis=0)
         logits = (sums[:, :-1] / np.maximum(sums[:, -1:], 1e-9) + self.bias) / self.temperature
         return softmax(logits)
 
@@ -76,8 +87,9 @@ def train_language_model(rows: list[tuple[str, str]], epochs: int = 2, alpha: fl
         return LanguageModel([], np.zeros((BUCKETS, 1), np.float32), np.zeros(0), 1.0)
     features = []
     for text, label in rows:
-        buckets, counts = np.unique(hashed_grams([text])[0], return_counts=True)
-        features.append((buckets[buckets > 0], counts[buckets > 0], labels.index(label)))
+        counts = sum(np.bincount(hashed_grams([piece])[0], minlength=BUCKETS) for piece in framed_pieces(text))
+        buckets = np.flatnonzero(counts[1:]) + 1
+        features.append((buckets, counts[buckets], labels.index(label)))
     seen = np.zeros(BUCKETS)
     for buckets, _, _ in features:
         seen[buckets] += 1

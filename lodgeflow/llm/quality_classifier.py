@@ -8,7 +8,9 @@ so scoring needs one number per bucket.
 
 from __future__ import annotations
 
+import re
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BUCKETS = 1 << 17
 REPEATED = 0  # bucket of any word that repeats the word before it
-SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BLANKS = " \t\n\v\f\r"
+BLANK = re.compile(f"[{BLANKS}]")
+SPACE = np.isin(np.arange(256), list(BLANKS.encode()))
 POWERS = np.cumprod(np.full(64, 0x01000193, np.uint32), dtype=np.uint32)
 SCORE = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())])
 
@@ -59,15 +63,36 @@ def subword_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.concatenate([text[begins], text, text[longer]])
 
 
+def pieces_after_words(text: str, most_chars: int) -> Iterator[tuple[str, str]]:
+    """The text cut at white space, each piece with the word before it."""
+    start, before = 0, ""
+    while start < len(text):
+        blank = BLANK.search(text, start + most_chars)
+        end = blank.end() if blank else len(text)
+        yield before, text[start:end]
+        words = text[start:end].rstrip(BLANKS)
+        before = words[max(map(words.rfind, BLANKS)) + 1:] or before
+        start = end
+
+
 @dataclass
 class QualityModel:
     shares: np.ndarray  # by bucket: what one feature adds to the log odds of label 1
     bias: float
 
-    def scores(self, texts: list[str]) -> np.ndarray:
+    def sums(self, texts: list[str]) -> np.ndarray:
+        """What each text's features add up to, and how many there are."""
         buckets, text = subword_features(texts)
-        total = np.bincount(text, weights=self.shares[buckets], minlength=len(texts))
-        odds = total / np.maximum(np.bincount(text, minlength=len(texts)), 1) + self.bias
+        return np.stack([np.bincount(text, w, minlength=len(texts)) for w in (self.shares[buckets], None)])
+
+    def scores(self, texts: list[str], most_chars: int = 2_000_000) -> np.ndarray:
+        if sum(map(len, texts)) <= most_chars:
+            total, features = self.sums(texts)
+        else:  # piece by piece; the word before a piece tells whether its first word repeats it
+            each = [sum(self.sums([f"{before} {piece}"]) - self.sums([before]) for before, piece in pieces_after_words(t, most_chars))
+                    if t else np.zeros((2, 1)) for t in texts]
+            total, features = np.concatenate(each, axis=1)
+        odds = total / np.maximum(features, 1) + self.bias
         return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
 

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from lodgeflow.llm.batches import training_sample
-from lodgeflow.llm.language_id import fit_language_model, identify_language
+from lodgeflow.llm.language_id import fit_language_model, framed_pieces, hashed_grams, identify_language
 from lodgeflow.llm.line_quality import clean_lines, judge, line_fails
-from lodgeflow.llm.quality_classifier import fit_quality_model, score_quality, subword_features
+from lodgeflow.llm.quality_classifier import BUCKETS, QualityModel, fit_quality_model, score_quality, subword_features
 
 
 def plain_counts(text):
@@ -106,3 +106,13 @@ def test_features_do_not_depend_on_neighbours(texts):
     buckets, owner = subword_features(texts)
     for i, text in enumerate(texts):
         assert sorted(buckets[owner == i]) == sorted(subword_features([text])[0])
+
+
+def test_long_texts_score_the_same_in_pieces():
+    rng = random.Random(8)
+    texts = ["".join(rng.choices(["a", "bc ", "bc ", "É", " \n", "Σ ", "1", "\u00a0"], k=n)) for n in (0, 1, 5, 300, 900)]
+    model = QualityModel(np.random.default_rng(2).normal(size=BUCKETS), 0.1)
+    assert model.scores(texts, most_chars=7) == pytest.approx(model.scores(texts))
+    for text in texts:
+        whole, pieces = (Counter(hashed_grams(framed_pieces(text, n))[0].tolist()) for n in (10_000, 7))
+        assert {g: n for g, n in whole.items() if g} == {g: n for g, n in pieces.items() if g}

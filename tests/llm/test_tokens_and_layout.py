@@ -160,6 +160,16 @@ def test_stages_pass_odd_rows_on(spark, request, data_root, rows):
         assert rows == "odd_documents" or after.count() == 0
 
 
+def test_language_stage_rejects_other_languages(spark, data_root):
+    # Made-up texts; "xx" stands for a language that the training set isn't meant to have.
+    texts = {"en": "the cat and the dog went there", "xx": "ukko akka kukko pukki takka"}
+    docs = spark.createDataFrame([(i, " ".join(random.Random(i).choices(texts[lang].split(), k=30)), lang, "a")
+                                  for i, lang in enumerate(["en", "xx"] * 40)] + [(90, "1 2", "en", "a"), (91, None, None, None)],
+                                 "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_wanted_languages(spark, docs, f"{data_root}/sf0.001")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == list(range(0, 80, 2))
+
+
 def test_documents_without_id_or_language_stay_and_copies_go(spark, data_root):
     # Made-up rows: null and repeated ids, no language labels, and one text without letters.
     word = lambda i, j: "".join(chr(97 + (i * 7919 + j * 104729) // 26 ** k % 26) for k in range(4))
