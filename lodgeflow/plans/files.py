@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from lodgeflow.functions.validation import file_check_column
+from lodgeflow.session import materialize
 from lodgeflow.sources.csv import MISSING_TOKENS
 from lodgeflow.sources.csv_files import csv_problem, read_csv_files
 from lodgeflow.sources.tables import LISTING_COLUMNS, read_table
@@ -71,6 +72,7 @@ def load_listing_exports(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     name = F.lower(file_name(F.col("path")))
     exports = files.where(name.startswith("listings_") & name.endswith(".csv")).select("path", "content", csv_problem("content").alias("reason"))
+    exports = materialize(exports, "checked_listings_files").frame  # each file is checked once
     warehouse.write(exports.where("reason is not null").select("path", "reason"), "raw", "rejected_listings_files")
     sound = exports.where("reason is null")
     return warehouse.write(read_csv_files(sound, LISTING_COLUMNS, MISSING_TOKENS), "raw", "listings_files")
@@ -85,9 +87,7 @@ def raw_file_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def raw_files_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity report of every landing-folder file, also written as the report table."""
-    report = validate_files(read_table(spark, source_dir, "raw_files"))
-    Warehouse(spark).write(report, "raw", "raw_files_validation")
-    return report
+    return Warehouse(spark).write(validate_files(read_table(spark, source_dir, "raw_files")), "raw", "raw_files_validation")
 
 
 def manifest_verify(spark: SparkSession, source_dir: str) -> DataFrame:

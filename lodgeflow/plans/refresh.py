@@ -67,9 +67,9 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
     positive = F.col("price") > 0
     done = run_concurrently({
         "raw_listings": lambda: warehouse.write_counted(latest, "raw", "raw_listings"),
-        "staged": lambda: typed.agg(
-            F.percentile(F.when(positive, F.col("price")), [WINSOR_LOW, WINSOR_HIGH]).alias("q"),
-            F.count(F.lit(1)).alias("deduped"), F.count_if(positive).alias("priced")).first(),
+        "staged": lambda: typed.groupBy("price").agg(F.count(F.lit(1)).alias("n")).agg(  # equal prices are counted first
+            F.percentile(F.when(positive, F.col("price")), [WINSOR_LOW, WINSOR_HIGH], F.col("n")).alias("q"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("deduped"), F.coalesce(F.sum(F.when(positive, F.col("n"))), F.lit(0)).alias("priced")).first(),
     })
     counts["raw_listings"] = done["raw_listings"][1]
     staged = done["staged"]
