@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.plans.listings import LABEL_DIMENSIONS, ListingsModel
-from lodgeflow.plans.scripts import as_compound, packaged_scripts
+from lodgeflow.plans.scripts import packaged_scripts, run_script
 from lodgeflow.session import warehouse_root
 from lodgeflow.sources.warehouse import LAYERS, Warehouse
 
@@ -46,7 +46,7 @@ class Catalog:
     def run_scripts(self, scripts: Sequence[tuple[str, str]]) -> None:
         """Store the result of each (``schema/table.sql``, text) in order; the first failure ends the run."""
         for script, text in scripts:
-            self.store(self.spark.sql(as_compound(text)), *script.removesuffix(".sql").split("/"))
+            self.store(run_script(self.spark, text), *script.removesuffix(".sql").split("/"))
 
     def row_counts(self) -> DataFrame:
         """Rows of every written table, read back by name."""

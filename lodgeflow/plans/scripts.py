@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from importlib import resources
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.plans.listings import ListingsModel
@@ -29,6 +30,18 @@ def as_compound(text: str) -> str:
     return "BEGIN\n" + body + "\nEND"
 
 
+def run_script(spark: SparkSession, text: str) -> DataFrame:
+    """Run one script and return its last result.
+
+    Spark gathers the result of a compound statement on the driver, so a script of a single
+    statement runs as it is and its rows stay distributed.
+    """
+    try:
+        return spark.sql(text)
+    except ParseException:  # more than one statement; none has run yet
+        return spark.sql(as_compound(text))
+
+
 def read_script_files(spark: SparkSession, paths: Sequence[str]) -> list[tuple[str, str]]:
     """(path, text) of each script file, in the given order, read through Spark's file system."""
     out = []

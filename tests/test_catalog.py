@@ -5,6 +5,7 @@ import pytest
 from helpers import rows_of, same_rows
 from lodgeflow.plans import catalog
 from lodgeflow.plans.listings import ListingsModel
+from lodgeflow.plans.scripts import run_script
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
@@ -36,3 +37,10 @@ def test_no_script_runs_after_a_failing_one(spark, tmp_path):
         tables.run_scripts([("gold/first.sql", "SELECT 1 AS one;"), ("gold/second.sql", "SELECT * FROM no_such_table;"),
                             ("gold/third.sql", "SELECT 3 AS three;")])
     assert spark.table("gold.first").count() == 1 and not spark.catalog.tableExists("gold.third")
+
+
+def test_rows_of_a_table_script_stay_off_the_driver(spark):
+    rows = run_script(spark, "-- One query.\nSELECT id, id % 3 AS rest FROM range(9);")
+    assert "LocalRelation" not in rows._jdf.queryExecution().optimizedPlan().toString() and rows.count() == 9
+    several = run_script(spark, "CREATE OR REPLACE TEMPORARY VIEW nine AS SELECT * FROM range(9); SELECT sum(id) AS total FROM nine;")
+    assert several.first()["total"] == 36
