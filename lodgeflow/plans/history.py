@@ -30,11 +30,12 @@ def priced_by_date(raw: DataFrame) -> DataFrame:
 def clean_by_date(priced: DataFrame) -> DataFrame:
     """Clean rows of each copy, with prices clipped at the copy's own percentiles.
 
-    Equal prices are counted first, so each date's percentiles come from a few counters.
+    Equal prices are counted first, so each date's percentiles come from a few counters. The
+    bounds, one row per date, go to the rows: dealing the rows by date would fill one task with each copy.
     """
     bounds = (priced.groupBy(DATE_COL, "price").agg(F.count("*").alias("_rows"))
               .groupBy(DATE_COL).agg(F.percentile("price", [WINSOR_LOW, WINSOR_HIGH], F.col("_rows")).alias("_bounds")))
-    return add_proxies(priced.join(bounds, DATE_COL), F.col("_bounds")[0], F.col("_bounds")[1], DATE_COL)
+    return add_proxies(priced.join(F.broadcast(bounds), DATE_COL), F.col("_bounds")[0], F.col("_bounds")[1], DATE_COL)
 
 
 def store_clean_dates(raw: DataFrame, store: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Plan shape: pushed filters, no Python on the listings path, no global window over hosts."""
 
+from lodgeflow.plans.history import clean_by_date, priced_by_date
 from lodgeflow.plans.listings import ListingsModel
 from lodgeflow.sources.snapshots import latest_snapshot
 from lodgeflow.sources.tables import listings_raw
@@ -39,3 +40,13 @@ def test_small_host_sets_use_one_bounded_range(spark, data_root):
     model = ListingsModel.from_source(spark, f"{data_root}/sf0.001")
     assert model.clean_rows is not None and model.clean_rows <= ROWS_PER_RANGE
     assert "Window [dense_rank" in plan_text(model.dim_host)
+
+
+def test_price_bounds_of_each_date_go_to_the_rows(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(clean_by_date(priced_by_date(listings_raw(spark, f"{data_root}/sf0.001"))))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
