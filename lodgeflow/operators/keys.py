@@ -64,3 +64,16 @@ def dense_rank_in_ranges(df: DataFrame, rank_col: Column, key: str, ranges: int
     return (staged.join(F.broadcast(offsets), "_rank_range")
             .withColumn(key, (F.dense_rank().over(w) + F.col("_offset")).cast("long"))
             .drop("_rank_value", "_rank_range", "_offset"))
+
+
+# Rows that one task should sort when rows are dealt by a key.
+ROWS_PER_TASK = 1_000_000
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows over tasks by a hash of ``key``, about ``ROWS_PER_TASK`` to each, so that a task's memory doesn't grow with the input.
+
+    Later steps that group or order by the key need no further shuffle.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
+    return rows.repartition(tasks, key)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F,
 
 from lodgeflow.operators.dedup import keep_first
 from lodgeflow.operators.groups import chain_starts, linked_groups
+from lodgeflow.operators.keys import dealt_by
 from lodgeflow.session import materialize
 from lodgeflow.sources.snapshots import DATE_COL, all_dates
 from lodgeflow.sources.tables import listings_raw
@@ -55,17 +56,26 @@ def relisted(raw: DataFrame) -> DataFrame:
     ``original_id`` is where the chain of continued listings begins. Listings with equal titles
     and dates have the same predecessor, which is looked up once for all of them.
     """
-    line = F.struct("host_id", "neighbourhood", name_words(F.col("name")).alias("words"))
-    lines = keep_first(raw.where("id is not null"), [DATE_COL, "id"], ["src_line"]).withColumn("line", line)
+    dates = all_dates(raw)
+    oldest, newest = (F.lit(dates[0]), F.lit(dates[-1])) if dates else (F.lit(None), F.lit(None))
+    columns = ["host_id", "neighbourhood", "name"]
+    lines = keep_first(dealt_by(raw.where("id is not null").select(DATE_COL, "src_line", "id", *columns), "id"), ["id", DATE_COL], ["src_line"])
+
+    def told(line: str) -> Column:
+        return F.struct(f"{line}.host_id", f"{line}.neighbourhood", name_words(F.col(f"{line}.name")).alias("words")).alias(line)
+
+    # Most listings are in the first and the last copy: they continue none, and none continues them.
     stays = materialize(lines.groupBy("id").agg(
         F.min(DATE_COL).alias("first_seen"), F.max(DATE_COL).alias("last_seen"),
-        F.min_by("line", DATE_COL).alias("begin"), F.max_by("line", DATE_COL).alias("end")), "listing_stays").frame
+        F.min_by(F.struct(*columns), DATE_COL).alias("begin"), F.max_by(F.struct(*columns), DATE_COL).alias("end"))
+        .where((F.col("first_seen") > oldest) | (F.col("last_seen") < newest))
+        .select("id", "first_seen", "last_seen", told("begin"), told("end")), "listing_stays").frame
 
     def side(line: str, day: str) -> DataFrame:
         return stays.select("id", day, f"{line}.*").where("host_id is not null and neighbourhood is not null and size(words) > 0")
 
     place = ["host_id", "neighbourhood"]
-    begun, ended = side("begin", "first_seen"), side("end", "last_seen")
+    begun, ended = side("begin", "first_seen").where(F.col("first_seen") > oldest), side("end", "last_seen").where(F.col("last_seen") < newest)
     titles = begun.select(*place, "words").unionByName(ended.select(*place, "words")).distinct()
     earlier = ended.groupBy(*place, F.col("words").alias("earlier_words"), "last_seen").agg(F.min("id").alias("earlier_id"))
     starts = begun.select(*place, "words", "first_seen").distinct()
@@ -75,7 +85,7 @@ def relisted(raw: DataFrame) -> DataFrame:
     steps = begun.join(chosen, [*place, "words", "first_seen"]).select(
         F.col("id").alias("node"), (-F.col("best.rank")).alias("before"), "first_seen", "best.similarity")
     # Each step goes to an earlier date, so a chain has fewer steps than there are dates.
-    return chain_starts(materialize(steps, "relisted").frame, len(all_dates(raw))).select(
+    return chain_starts(materialize(steps, "relisted").frame, len(dates)).select(
         F.col("node").alias("id"), F.col("before").alias("previous_id"), F.col("start").alias("original_id"), "first_seen", "similarity")
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from lodgeflow.operators.groups import linked_groups
 from lodgeflow.plans import identity, trends
+from lodgeflow.session import materialize
 
 
 def first_lines(raw):
@@ -55,6 +56,21 @@ def test_relisted_listings_equal_a_comparison_of_all_pairs(spark):
     assert identity.relisted(raw.limit(0)).count() == 0
 
 
+def test_listings_in_every_copy_are_not_compared(spark, monkeypatch):
+    stored = {}
+
+    def store(rows, purpose):
+        stored[purpose] = materialize(rows, purpose)
+        return stored[purpose]
+
+    monkeypatch.setattr(identity, "materialize", store)
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    lines = [(d, i, i, "Loft", 1, "a") for d in days for i in range(50)] + [(days[0], 60, 60, "Attic", 1, "a"), (days[2], 61, 61, "attic", 1, "a")]
+    raw = spark.createDataFrame(lines, "snapshot_date date, src_line long, id long, name string, host_id long, neighbourhood string")
+    assert [tuple(r)[:3] for r in identity.relisted(raw).collect()] == [(61, 60, 60)]
+    assert stored["listing_stays"].rows == 2
+
+
 def one_edit(a, b):
     if len(a) > len(b):
         a, b = b, a
