@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from lodgeflow.operators.keys import dealt_by
 from lodgeflow.session import fresh_dir, warehouse_root
 from lodgeflow.sources.csv import read_csv_export, write_csv_export
 from lodgeflow.sources.snapshots import DATE_COL, all_dates, latest_snapshot, newest_dates, read_store, write_snapshot
@@ -39,8 +40,8 @@ def write_all_snapshots(raw: DataFrame, store_path: str) -> DataFrame:
 def snapshot_changes(raw: DataFrame) -> DataFrame:
     """Added, removed and changed listings between the two newest dates.
 
-    Both dates are read with a pushed-down filter, and one aggregation per id keeps
-    the first line of each date, so the comparison needs a single shuffle.
+    Both dates are read with a pushed-down filter and dealt by id. One aggregation per id then
+    keeps the first line of each date, so lines are shuffled and sorted once.
     """
     dates = newest_dates(raw, n=2)
     if len(dates) < 2:
@@ -52,7 +53,7 @@ def snapshot_changes(raw: DataFrame) -> DataFrame:
     def first_on(d) -> Column:
         return F.min_by(payload, F.when(F.col(DATE_COL) == F.lit(d), F.col("src_line")))
 
-    per_id = rows.groupBy("id").agg(first_on(prev_d).alias("p"), first_on(new_d).alias("n"))
+    per_id = dealt_by(rows, "id").groupBy("id").agg(first_on(prev_d).alias("p"), first_on(new_d).alias("n"))
     same = F.lit(True)
     for c in COMPARED_COLUMNS:
         same = same & F.col(f"p.{c}").eqNullSafe(F.col(f"n.{c}"))
