@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from lodgeflow.operators.dedup import keep_first
+from lodgeflow.operators.keys import dealt_by
 from lodgeflow.session import fresh_dir, path_exists
 from lodgeflow.sources.snapshots import DATE_COL, all_dates
 from lodgeflow.sources.tables import listings_raw
@@ -33,27 +34,27 @@ def extend_versions(last: DataFrame | None, lines: DataFrame, dates: list) -> Da
     spark = lines.sparkSession
     days = spark.createDataFrame([(d, i, e) for i, (d, e) in enumerate(zip(dates, [*dates[1:], None], strict=True))],
                                  f"{DATE_COL} date, place int, next_date date")
-    seen = (keep_first(lines.where("id is not null"), [DATE_COL, "id"], ["src_line"]).join(days, DATE_COL)
-            .select("id", "place", F.lit(None).cast("bigint").alias("version"), F.col(DATE_COL).alias("valid_from"),
-                    F.struct(*TRACKED).alias("values")))
+    seen = lines.where("id is not null").join(F.broadcast(days), DATE_COL).select(
+        "id", "place", "src_line", F.lit(None).cast("bigint").alias("version"), F.col(DATE_COL).alias("valid_from"), *TRACKED)
     if last is not None:
         # An open version reaches the newest merged date, a closed one the date before its end.
         newest = F.lit(dates.index(max(d for d in dates if d < lines.agg(F.min(DATE_COL)).first()[0])))
         ends = days.select(F.col(DATE_COL).alias("valid_to"), (F.col("place") - 1).alias("end"))
-        seen = seen.unionByName(last.join(ends, "valid_to", "left").select(
-            "id", F.coalesce("end", newest).alias("place"), "version", "valid_from", F.struct(*TRACKED).alias("values")))
+        seen = seen.unionByName(last.join(F.broadcast(ends), "valid_to", "left").select(
+            "id", F.coalesce("end", newest).alias("place"), F.lit(None).cast("bigint").alias("src_line"), "version", "valid_from", *TRACKED))
+    # Dealt by id and in the order of id, place and line, the rows need no other shuffle or sort.
     by_date = Window.partitionBy("id").orderBy("place")
-    goes_on = (F.lag("place").over(by_date) == F.col("place") - 1) & F.lag("values").over(by_date).eqNullSafe(F.col("values"))
-    runs = (seen.withColumn("starts", F.when(goes_on, 0).otherwise(1))
-            .withColumn("run", F.sum("starts").over(by_date))
-            .withColumn("before", F.coalesce(F.first("version").over(by_date), F.lit(1)) - 1)
-            .withColumn("newest", F.max("place").over(Window.partitionBy("id")))
-            .groupBy("id", "run").agg(
-                F.first("before").alias("before"), F.min("valid_from").alias("valid_from"), F.max("place").alias("place"),
-                F.first("newest").alias("newest"), F.first("values").alias("values")))
-    return runs.join(days.select("place", "next_date"), "place").select(
-        "id", (F.col("before") + F.col("run")).alias("version"), "valid_from", F.col("next_date").alias("valid_to"),
-        "values.*", (F.col("place") == F.col("newest")).alias("last"))
+    values = F.struct(*TRACKED)
+    goes_on = (F.lag("place").over(by_date) == F.col("place") - 1) & F.lag(values).over(by_date).eqNullSafe(values)
+    marked = (keep_first(dealt_by(seen, "id"), ["id", "place"], ["src_line"])
+              .withColumn("starts", F.when(goes_on, 0).otherwise(1))
+              .withColumns({"run": F.sum("starts").over(by_date), "before": F.coalesce(F.first("version").over(by_date), F.lit(1)) - 1,
+                            "begun": F.last(F.when(F.col("starts") == 1, F.col("valid_from")), ignorenulls=True).over(by_date),
+                            "next_starts": F.lead("starts").over(by_date)}))
+    runs = marked.where("next_starts is null or next_starts = 1")  # the last row of each run
+    return runs.join(F.broadcast(days.select("place", "next_date")), "place").select(
+        "id", (F.col("before") + F.col("run")).alias("version"), F.col("begun").alias("valid_from"), F.col("next_date").alias("valid_to"),
+        *TRACKED, F.isnull("next_starts").alias("last"))
 
 
 class ListingHistory:
