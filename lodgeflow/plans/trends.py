@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lodgeflow.functions.parsing import parse_iso_day, parse_number
 from lodgeflow.operators.dedup import keep_first
+from lodgeflow.operators.keys import dealt_by
 from lodgeflow.operators.quantiles import exact_median
 from lodgeflow.plans.listings import label
 from lodgeflow.sources.snapshots import DATE_COL, all_dates, newest_dates
@@ -45,7 +46,7 @@ def _first_lines_of_two_newest(raw: DataFrame, columns: list[str]) -> DataFrame:
     def first_on(d) -> Column:
         return F.min_by(payload, F.when(F.col(DATE_COL) == F.lit(d), F.col("src_line")))
 
-    return rows.groupBy("id").agg(first_on(prev_d).alias("p"), first_on(new_d).alias("n"))
+    return dealt_by(rows, "id").groupBy("id").agg(first_on(prev_d).alias("p"), first_on(new_d).alias("n"))
 
 
 def price_drift_by_neighbourhood(raw: DataFrame) -> DataFrame:
@@ -201,7 +202,8 @@ def reviews_received_by_district(raw: DataFrame) -> DataFrame:
     nothing. A first count has nothing to compare with. Lines without a count are left out.
     """
     lines = raw.where("id is not null").select(DATE_COL, "src_line", "id", "number_of_reviews", "neighbourhood_group")
-    first = keep_first(lines.repartition("id"), [DATE_COL, "id"], ["src_line"]).where("number_of_reviews is not null")
+    # In the order of id, date and line, one sort serves both the first lines and the comparison.
+    first = keep_first(dealt_by(lines, "id"), ["id", DATE_COL], ["src_line"]).where("number_of_reviews is not null")
     earlier = Window.partitionBy("id").orderBy(DATE_COL).rowsBetween(Window.unboundedPreceding, -1)
     compared = first.withColumn("highest", F.max("number_of_reviews").over(earlier)).where("highest is not null")
     more = F.col("number_of_reviews") - F.col("highest")

@@ -2,7 +2,10 @@
 
 from lodgeflow.plans.history import clean_by_date, priced_by_date
 from lodgeflow.plans.listings import ListingsModel
-from lodgeflow.sources.snapshots import latest_snapshot
+from lodgeflow.plans.snapshots import snapshot_changes
+from lodgeflow.plans.trends import reviews_received_by_district
+from lodgeflow.plans.versions import extend_versions
+from lodgeflow.sources.snapshots import all_dates, latest_snapshot
 from lodgeflow.sources.tables import listings_raw
 
 
@@ -50,3 +53,10 @@ def test_price_bounds_of_each_date_go_to_the_rows(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_lines_of_a_listing_are_brought_together_and_sorted_once(spark, data_root):
+    raw = listings_raw(spark, f"{data_root}/sf0.001")
+    for rows in [snapshot_changes(raw), reviews_received_by_district(raw), extend_versions(None, raw, all_dates(raw))]:
+        text = plan_text(rows)
+        assert text.count("Exchange hashpartitioning(id#") == 1 and text.count("Sort [") == 1, text
