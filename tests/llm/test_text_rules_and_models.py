@@ -1,5 +1,7 @@
 import random
 import re
+import sys
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -7,9 +9,10 @@ import numpy as np
 import pytest
 
 from lodgeflow.llm.batches import training_sample
-from lodgeflow.llm.language_id import fit_language_model, framed_pieces, hashed_grams, identify_language
+from lodgeflow.llm.language_id import fit_language_model, framed_pieces, hashed_grams, identify_language, train_language_model
 from lodgeflow.llm.line_quality import clean_lines, judge, line_fails
 from lodgeflow.llm.quality_classifier import BUCKETS, QualityModel, fit_quality_model, score_quality, subword_features
+from lodgeflow.llm.word_cache import HOLDER, held_by_worker, release_held
 
 
 def plain_counts(text):
@@ -116,3 +119,25 @@ def test_long_texts_score_the_same_in_pieces():
     for text in texts:
         whole, pieces = (Counter(hashed_grams(framed_pieces(text, n))[0].tolist()) for n in (10_000, 7))
         assert {g: n for g, n in whole.items() if g} == {g: n for g, n in pieces.items() if g}
+
+
+def test_memory_of_language_scores_does_not_follow_the_number_of_texts():
+    # Made-up texts.
+    model = train_language_model([("the old bridge", "en"), ("die alte Mühle", "de")] * 10)
+    texts = ["the old bridge near the mill " * 70] * 900
+    tracemalloc.start()
+    scores = model.probabilities(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000 and np.array_equal(scores, np.repeat(model.probabilities(texts[:1]), 900, axis=0))
+
+
+def test_a_worker_frees_what_it_held(monkeypatch):
+    monkeypatch.delitem(sys.modules, HOLDER, raising=False)
+    release_held()  # a new worker holds nothing
+    made = []
+    for _ in range(2):
+        held_by_worker("words", lambda: made.append(1))
+    release_held()
+    held_by_worker("words", lambda: made.append(1))
+    assert len(made) == 2
