@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from lodgeflow.functions.parsing import nan_to_null, parse_iso_day, parse_number, parse_year_month, year_month
 from lodgeflow.functions.text import keyword_flags
-from lodgeflow.operators.dedup import keep_first
+from lodgeflow.operators.dedup import keep_first_where_repeated
 from lodgeflow.operators.histogram import equal_width_histogram
 from lodgeflow.operators.joins import left_join_known, range_lookup
 from lodgeflow.operators.keys import dense_rank_in_ranges, label_keys
@@ -68,7 +68,7 @@ def label(c: str) -> Column:
 
 def dedup_first(raw: DataFrame) -> DataFrame:
     """First export line per id (NULL ids are one id), rows unchanged."""
-    return keep_first(raw, ["id"], ["src_line"])
+    return keep_first_where_repeated(raw, "id", ["src_line"])
 
 
 def typed_listings(rows: DataFrame, *also: str) -> DataFrame:
@@ -274,10 +274,11 @@ class ListingsModel:
         """
         hosts = (self.dim_host.where(F.col("host_id").isNotNull())
                  .groupBy("host_id").agg(F.min("host_key").alias("host_key"), F.count("*").alias("_names")))
-        f = left_join_known(self.clean, hosts, "host_id", "id")
-        for name, col, key in LABEL_DIMENSIONS:
+        f = self.clean
+        for name, col, key in LABEL_DIMENSIONS:  # first, so that rows go to their host with keys in place of labels
             dim = self.label_dims[name].withColumnRenamed(col, "_label")
             f = f.join(dim, label(col) == F.col("_label"), "left").drop("_label")
+        f = left_join_known(f, hosts, "host_id", "id")
         return one_row_per_host_name(f).select(F.col("id").alias("listing_id"), *FACT_COLUMNS[1:])
 
     @cached_property
@@ -321,6 +322,10 @@ class ListingsModel:
         joined = left_join_known(self.clean, several, "host_id", "id")
         return joined.withColumns({"copies": F.coalesce("copies", F.lit(1)), **{c: label(c) for _, c, _ in LABEL_DIMENSIONS}})
 
+    def count_from_fact(self) -> None:
+        """Take the rows of ``counted_listings`` from the fact, once that is stored: its copies need no join by host."""
+        self.adopt(counted_listings=self._with_labels(self.fact_listings, *(d[0] for d in LABEL_DIMENSIONS)).withColumn("copies", F.lit(1)))
+
     @staticmethod
     def _mean(value: str) -> Column:
         """Mean over the fact; rows without a value don't count."""
@@ -345,8 +350,8 @@ class ListingsModel:
         counted per host first and no pairs are made.
         """
         per_name = self.clean.where(F.col("host_id").isNotNull()).groupBy("host_id", "host_name").agg(F.count("*").alias("own"))
-        per_host = per_name.groupBy("host_id").agg((F.sum("own") * F.count("*")).alias("properties"))
-        out = per_name.join(per_host, "host_id").select("host_name", "host_id", "properties")
+        host = Window.partitionBy("host_id")
+        out = per_name.select("host_name", "host_id", (F.sum("own").over(host) * F.count("*").over(host)).alias("properties"))
         return top_k(out, k, [F.col("properties").desc(), F.col("host_id").asc_nulls_last(),
                               F.col("host_name").asc_nulls_last()])
 

@@ -20,13 +20,12 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from lodgeflow.operators.checks import enforce
 from lodgeflow.plans.documents import DocumentFlattener
-from lodgeflow.plans.listings import (LABEL_DIMENSIONS, WINSOR_HIGH, WINSOR_LOW, ListingsModel, dedup_first,
-                                     typed_listings)
+from lodgeflow.plans.listings import (LABEL_DIMENSIONS, WINSOR_HIGH, WINSOR_LOW, ListingsModel, add_proxies,
+                                     dedup_first, typed_listings)
 from lodgeflow.plans.quality import (CORE_CHECKS, CORE_TABLES, ENRICHMENT_TABLES, core_gate, duplicated_ids,
                                      enrichment_gate, flag_total, invalid_price, passes)
 from lodgeflow.session import input_version, materialize
@@ -63,7 +62,7 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
     """
     counts: dict[str, int] = {}
     latest = latest_snapshot(raw)
-    typed = typed_listings(dedup_first(latest)).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_listings(dedup_first(latest))
     positive = F.col("price") > 0
     done = run_concurrently({
         "raw_listings": lambda: warehouse.write_counted(latest, "raw", "raw_listings"),
@@ -74,32 +73,27 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
     counts["raw_listings"] = done["raw_listings"][1]
     staged = done["staged"]
     low, high = (staged["q"] or [None, None])
-    staging = ListingsModel(spark, raw_latest=latest, bounds=(low, high, staged["priced"]),
-                            clean_rows=staged["priced"])
-    staging.adopt(priced=typed.where(positive))
-    clean = staging.clean
     removed = counts["raw_listings"] - int(staged["deduped"])
     metrics = spark.createDataFrame([(removed, int(staged["priced"]))], "removed_duplicates bigint, rows bigint")
+    clean, seen = warehouse.write_observed(add_proxies(typed.where(positive), low, high), "staging", "staging_listings",
+                                           invalid_price=invalid_price())
+    counts["staging_listings"] = int(seen["rows"])
 
-    # Staging and the dimensions are written together from the persisted staging rows.
+    # The dimensions, the control copy and the checks read the columns that they need from the stored staging.
+    core = ListingsModel.from_clean(spark, clean, clean_rows=counts["staging_listings"])
     dims = [d[0] for d in LABEL_DIMENSIONS] + ["dim_host"]
     done = run_concurrently({
-        "staging_listings": lambda: warehouse.write_observed(clean, "staging", "staging_listings",
-                                                             invalid_price=invalid_price()),
         "staging_metrics": lambda: warehouse.write(metrics, "staging", "staging_metrics"),
         "staging_export": lambda: warehouse.export_csv(clean, "staging_listings", single_file=False),
         "staging_unique_id": lambda: duplicated_ids(clean),
-        **{name: (lambda n=name: warehouse.write_counted(getattr(staging, n), "core", n)) for name in dims},
+        **{name: (lambda n=name: warehouse.write_counted(getattr(core, n), "core", n)) for name in dims},
     })
-    typed.unpersist()
-    clean_t, seen = done["staging_listings"]
-    counts["staging_listings"] = int(seen["rows"])
-    core = ListingsModel.from_clean(spark, clean_t, clean_rows=counts["staging_listings"])
     for name in dims:
         table, counts[name] = done[name]
         core.adopt(**{name: table})
     fact, counts["fact_listings"] = warehouse.write_counted(core.fact_listings, "core", "fact_listings")
     core.adopt(fact_listings=fact)
+    core.count_from_fact()
 
     observed = {"staging_unique_id": done["staging_unique_id"], "staging_valid_price": seen["invalid_price"],
                 **{f"non_empty_{t}": counts[t] for t in CORE_TABLES}}

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.dedup import keep_first
+from lodgeflow.operators.dedup import keep_first, keep_first_where_repeated
 from lodgeflow.operators.histogram import equal_width_histogram, histogram_edges
 from lodgeflow.operators.keys import dense_rank_in_ranges
 from lodgeflow.operators.quantiles import quantile_bounds, selected_quantiles
@@ -99,3 +99,18 @@ def test_bounds_are_the_same_whichever_way_they_are_found(spark):
     assert quantile_bounds(df, "v", 0.01, 0.99, most_counters=100) == pytest.approx(quantile_bounds(df, "v", 0.01, 0.99))
     assert selected_quantiles(df.limit(0), "v", [0.5]) is None
     assert quantile_bounds(df.limit(0), "v", 0.01, 0.99) == (None, None, 0)
+
+
+@pytest.mark.parametrize("most_repeated", [0, 100])
+def test_first_rows_where_keys_repeat_equal_those_of_sorting_all(spark, most_repeated):
+    rows = [(i % 70 if i % 11 else None, i // 2, f"row {i // 2}") for i in range(100)] + [(7, 0, "row 0")] * 2
+    df = spark.createDataFrame(rows, "id long, line long, text string").select("text", "id", "line")
+    got = keep_first_where_repeated(df, "id", ["line"], most_repeated)
+    assert got.columns == df.columns
+    assert sorted(got.select("id", "line").collect(), key=str) == sorted(keep_first(df, ["id"], ["line"]).select("id", "line").collect(), key=str)
+
+
+def test_rows_with_a_key_of_their_own_stay_where_they_are_read(spark):
+    home = spark.range(0, 1000, 1, 4).select("id", F.spark_partition_id().alias("home"))
+    got = keep_first_where_repeated(home, "id", ["home"]).select("home", F.spark_partition_id().alias("now")).collect()
+    assert len(got) == 1000 and all(r.home == r.now for r in got)
