@@ -39,7 +39,8 @@ def normalize_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_header(c) for c in df.columns])
 
 
-def write_csv_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+def write_csv_export(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
+                     compression: str = "none") -> None:
     """Headered CSV; ``single_file`` only for small, already ordered results.
 
     Rows are numbered in the frame's order before they move to one task, which sorts them
@@ -49,7 +50,7 @@ def write_csv_export(df: DataFrame, path: str, single_file: bool = False, mode:
     if single_file:
         numbered = df.withColumn("_place", F.monotonically_increasing_id())
         df = numbered.repartition(1).sortWithinPartitions("_place").drop("_place")
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path, compression=compression)
 
 
 def read_csv_export(spark: SparkSession, path: str, tokens: list[str] = MISSING_TOKENS) -> DataFrame:

@@ -131,7 +131,8 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a table (an empty input still writes an empty, typed table) and read it back."""
         self.path(layer, name)
-        return self.spark.read.schema(df.schema).parquet(self._replace(f"{self.root}/{layer}/{name}", df.write.parquet))
+        return self.spark.read.schema(df.schema).parquet(self._replace(
+            f"{self.root}/{layer}/{name}", df.write.option("compression", "zstd").parquet))
 
     def write_counted(self, df: DataFrame, layer: str, name: str) -> tuple[DataFrame, int]:
         """Replace a table and return it with its row count, observed during the write."""
@@ -164,10 +165,14 @@ class Warehouse:
         return self.spark.read.parquet(self.named(label)[layer, name] if label else self.path(layer, name))
 
     def export_csv(self, df: DataFrame, name: str, single_file: bool = True) -> int:
-        """Headered CSV export (one file in the frame's order for small marts); returns its rows."""
+        """Headered CSV export; returns its rows.
+
+        Small marts go to one plain file in the frame's order, whole tables to several files with gzip.
+        """
         seen = Observation(f"rows_export_{name}_{uuid.uuid4().hex[:8]}")
         counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        self._replace(f"{self.root}/exports/{name}", lambda path: write_csv_export(counted, path, single_file=single_file))
+        self._replace(f"{self.root}/exports/{name}", lambda path: write_csv_export(
+            counted, path, single_file=single_file, compression="none" if single_file else "gzip"))
         return int(seen.get["rows"])
 
 

@@ -124,3 +124,13 @@ def test_daily_run_from_a_csv_export(spark, data_root, tmp_path):
     assert counts["avg_price_by_area"] > 0 and counts["price_vs_text_features"] > 0
     stored = warehouse.read("raw", "raw_listings").select("snapshot_date").distinct().collect()
     assert [r[0] for r in stored] == [dt.date(2026, 12, 1)]
+
+
+def test_control_copy_is_compressed_and_holds_every_staging_row(spark, refreshed):
+    from lodgeflow.sources.csv import read_csv_export
+    _, warehouse, _ = refreshed
+    path = warehouse.export_path("staging_listings")
+    parts = glob.glob(os.path.join(path.replace("file:", ""), "part-*"))
+    assert parts and all(p.endswith(".csv.gz") for p in parts)
+    ids = [r[0] for r in read_csv_export(spark, path).select("id").collect()]
+    assert sorted(ids, key=str) == sorted((None if r[0] is None else str(r[0]) for r in warehouse.read("staging", "staging_listings").select("id").collect()), key=str)
