@@ -1,4 +1,5 @@
 import random
+import re
 import zlib
 
 import numpy as np
@@ -192,3 +193,29 @@ def test_words_of_every_letter_keep_their_tokens(tokenizer_dir):
     encoder = WordEncoder(Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), "H")
     words = ["", "a.", "a'", "ab,", "Ġ", *(f"x{chr(c)}{'.' * (c % 2)}" for c in range(0x20, 0x3000)), *map(chr, range(0x20, 0x600))]
     assert encoder.words(words) == encoder.whole([" " + w for w in words])
+
+
+def test_words_are_encoded_once_wherever_lines_break(tokenizer_dir):
+    library, encoded = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json"), []
+
+    class Recorded:
+        model = library.model
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    texts = [f"a b{m}\nc{n} d{m}\n\né{n}\nf 1{n}\n" for m in (".", "!!", "***") for n in ("", ",", "...")]
+    got = byte_level_encoder(Recorded(), 2, np.dtype("<u2"))(texts)
+    assert [np.frombuffer(ids, "<u2").tolist() for ids in got] == [[*library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert not [t for t in encoded if re.search(r"\S\n\S", t)] and encoded.count("\n") == 1
+
+
+def test_recent_words_stay_and_others_go():
+    asked = []
+    kept = word_cache.RecentWords(lambda word: asked.append(word) or word.upper(), 6)
+    for i in range(20):
+        assert kept["often"] == "OFTEN" and kept[f"w{i}"] == f"W{i}"
+        assert len(kept) + len(kept.older) <= 6
+    assert asked.count("often") == 1 and kept["w0"] == "W0" and asked.count("w0") == 2
+    assert kept["x" * 1000] == "X" * 1000 and "x" * 1000 not in kept
