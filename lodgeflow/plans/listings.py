@@ -43,6 +43,7 @@ FACT_COLUMNS = [
     "number_of_reviews", "reviews_per_month", "calculated_host_listings_count", "availability_365",
     "occupancy_proxy", "revenue_proxy",
 ]
+AVERAGED_COLUMNS = ["price_winsor", "revenue_proxy"]  # their means are published per area or room type
 FLAG_COLUMNS = ["has_wifi", "has_pool", "has_garden", "is_luxury", "near_subway"]
 # Availability buckets: id, label, first and last day (both inclusive).
 AVAILABILITY_BUCKETS = [
@@ -167,7 +168,8 @@ class ListingsModel:
         Names are the model's table attributes: ``priced``, ``text_features``,
         ``dim_neighbourhood_group``, ``dim_neighbourhood``, ``dim_room_type``,
         ``dim_host``, ``fact_listings``, ``dim_availability_bucket``,
-        ``core_listing_text_features`` and ``fact_listings_enriched``.
+        ``core_listing_text_features`` and ``fact_listings_enriched``; also ``label_rows``,
+        ``host_names`` and ``area_totals``, from which several of these or of the reports are made.
         """
         label_names = {name for name, _, _ in LABEL_DIMENSIONS}
         for name, df in tables.items():
@@ -239,9 +241,19 @@ class ListingsModel:
         return listing_text_features(self.clean)
 
     # --- core --------------------------------------------------------------------
+    @cached_property
+    def label_rows(self) -> DataFrame:
+        """Rows that hold every label of the clean listings: the listings themselves, unless others are adopted."""
+        return self.clean
+
+    @cached_property
+    def host_names(self) -> DataFrame:
+        """Each (host_id, host_name) pair with the number of clean listings under it."""
+        return self.clean.groupBy("host_id", "host_name").agg(F.count("*").alias("own"))
+
     @cached_property
     def label_dims(self) -> dict[str, DataFrame]:
-        return {name: label_keys(self.clean, col, key) for name, col, key in LABEL_DIMENSIONS}
+        return {name: label_keys(self.label_rows, col, key) for name, col, key in LABEL_DIMENSIONS}
 
     @property
     def dim_neighbourhood_group(self) -> DataFrame:
@@ -258,8 +270,7 @@ class ListingsModel:
     @cached_property
     def dim_host(self) -> DataFrame:
         """Distinct (host_id, host_name) pairs keyed by the dense rank of host_id (NULL as -1)."""
-        clean = self.clean  # builds staging first, so its row count is known for sizing the ranges
-        pairs = clean.select("host_id", "host_name").distinct()
+        pairs = self.host_names.select("host_id", "host_name")  # builds staging first, so its row count is known for sizing the ranges
         keyed = dense_rank_in_ranges(pairs, F.coalesce(F.col("host_id"), F.lit(-1)), "host_key",
                                      rows_hint=self.clean_rows)
         return keyed.select("host_key", "host_id", "host_name")
@@ -326,21 +337,39 @@ class ListingsModel:
         """Take the rows of ``counted_listings`` from the fact, once that is stored: its copies need no join by host."""
         self.adopt(counted_listings=self._with_labels(self.fact_listings, *(d[0] for d in LABEL_DIMENSIONS)).withColumn("copies", F.lit(1)))
 
+    @cached_property
+    def area_totals(self) -> DataFrame:
+        """Labels with ``copies`` and, per averaged column, the total and the copies that have a value.
+
+        One row per listing; after ``add_up_areas`` one per district, neighbourhood and room type.
+        """
+        copies = F.col("copies")
+        return self.counted_listings.select(
+            *(c for _, c, _ in LABEL_DIMENSIONS), "copies",
+            *((F.col(v) * copies).alias(f"{v}_total") for v in AVERAGED_COLUMNS),
+            *(F.when(F.col(v).isNotNull(), copies).alias(f"{v}_rows") for v in AVERAGED_COLUMNS))
+
+    def add_up_areas(self) -> None:
+        """Add up and store ``area_totals``, so that the reports made from them read the fact once together."""
+        labels = [c for _, c, _ in LABEL_DIMENSIONS]
+        sums = [F.sum(c).alias(c) for c in self.area_totals.columns if c not in labels]
+        self.adopt(area_totals=materialize(self.area_totals.groupBy(*labels).agg(*sums), "area_totals").frame)
+
     @staticmethod
     def _mean(value: str) -> Column:
         """Mean over the fact; rows without a value don't count."""
-        return F.sum(F.col(value) * F.col("copies")) / F.sum(F.when(F.col(value).isNotNull(), F.col("copies")))
+        return F.sum(f"{value}_total") / F.sum(f"{value}_rows")
 
     def avg_price_by_area(self) -> DataFrame:
-        return (self.counted_listings.groupBy("neighbourhood_group", "neighbourhood").agg(self._mean("price_winsor").alias("avg_price"))
+        return (self.area_totals.groupBy("neighbourhood_group", "neighbourhood").agg(self._mean("price_winsor").alias("avg_price"))
                 .orderBy(F.col("avg_price").desc_nulls_last(), "neighbourhood_group", "neighbourhood"))
 
     def room_type_offer(self) -> DataFrame:
-        return (self.counted_listings.groupBy("room_type").agg(F.sum("copies").alias("listings"))
+        return (self.area_totals.groupBy("room_type").agg(F.sum("copies").alias("listings"))
                 .orderBy(F.col("listings").desc(), "room_type"))
 
     def room_type_revenue_proxy(self) -> DataFrame:
-        return (self.counted_listings.groupBy("room_type").agg(self._mean("revenue_proxy").alias("avg_revenue_proxy"))
+        return (self.area_totals.groupBy("room_type").agg(self._mean("revenue_proxy").alias("avg_revenue_proxy"))
                 .orderBy(F.col("avg_revenue_proxy").desc_nulls_last(), "room_type"))
 
     def top_hosts(self, k: int = 20) -> DataFrame:
@@ -349,7 +378,7 @@ class ListingsModel:
         Each of a host's names stands beside all copies of all its listings, so both are
         counted per host first and no pairs are made.
         """
-        per_name = self.clean.where(F.col("host_id").isNotNull()).groupBy("host_id", "host_name").agg(F.count("*").alias("own"))
+        per_name = self.host_names.where(F.col("host_id").isNotNull())
         host = Window.partitionBy("host_id")
         out = per_name.select("host_name", "host_id", (F.sum("own").over(host) * F.count("*").over(host)).alias("properties"))
         return top_k(out, k, [F.col("properties").desc(), F.col("host_id").asc_nulls_last(),

@@ -79,17 +79,21 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
                                            invalid_price=invalid_price())
     counts["staging_listings"] = int(seen["rows"])
 
-    # The dimensions, the control copy and the checks read the columns that they need from the stored staging.
+    # The control copy, the checks and the dimensions read the columns that they need from the stored staging.
+    # Several tables need its labels and its hosts' names, so the different ones are taken from it once.
     core = ListingsModel.from_clean(spark, clean, clean_rows=counts["staging_listings"])
-    dims = [d[0] for d in LABEL_DIMENSIONS] + ["dim_host"]
     done = run_concurrently({
         "staging_metrics": lambda: warehouse.write(metrics, "staging", "staging_metrics"),
         "staging_export": lambda: warehouse.export_csv(clean, "staging_listings", single_file=False),
         "staging_unique_id": lambda: duplicated_ids(clean),
-        **{name: (lambda n=name: warehouse.write_counted(getattr(core, n), "core", n)) for name in dims},
+        "label_rows": lambda: materialize(clean.select(*(d[1] for d in LABEL_DIMENSIONS)).distinct(), "label_rows").frame,
+        "host_names": lambda: materialize(core.host_names, "host_names").frame,
     })
-    for name in dims:
-        table, counts[name] = done[name]
+    core.adopt(label_rows=done["label_rows"], host_names=done["host_names"])
+    dims = [d[0] for d in LABEL_DIMENSIONS] + ["dim_host"]
+    written = run_concurrently({name: (lambda n=name: warehouse.write_counted(getattr(core, n), "core", n)) for name in dims})
+    for name, (table, rows) in written.items():
+        counts[name] = rows
         core.adopt(**{name: table})
     fact, counts["fact_listings"] = warehouse.write_counted(core.fact_listings, "core", "fact_listings")
     core.adopt(fact_listings=fact)
@@ -104,6 +108,7 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
         "gate": lambda: warehouse.write(gate, "core", "core_quality_gate"),
     }
     if all(passes(rule, observed[name]) for name, rule in CORE_CHECKS):
+        core.add_up_areas()
         publish.update({m: (lambda m=m: warehouse.export_csv(getattr(core, m)(), m)) for m in PUBLISHED_MARTS})
     done = run_concurrently(publish)
     if done["duplicates"][1]:

@@ -19,13 +19,14 @@ REPORT = "table_name string, snapshot_date date, named boolean, kept boolean, ro
 def refresh_by_date(spark: SparkSession, raw: DataFrame, root: str, first_name: str) -> tuple[list[str], list[date]]:
     """Refresh the warehouse once per copy date, oldest first, as if no later copy existed.
 
-    Every refresh adds a version of each table, dated like its copy. The first date's versions
+    A refresh uses its newest copy alone, so it gets no earlier ones to search. Every refresh adds
+    a version of each table, dated like its copy. The first date's versions
     get the name ``first_name``. Returns the refreshed tables and the dates.
     """
     tables, dates = [], all_dates(raw)
     for day in dates:
         warehouse = Warehouse(spark, root, as_of=day)
-        tables = [r["table_name"] for r in run_elt_refresh(spark, raw.where(F.col(DATE_COL) <= F.lit(day)), warehouse).collect()]
+        tables = [r["table_name"] for r in run_elt_refresh(spark, raw.where(F.col(DATE_COL) == F.lit(day)), warehouse).collect()]
         if day == dates[0]:
             warehouse.name_versions(first_name)
     return tables, dates

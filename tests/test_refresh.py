@@ -134,3 +134,18 @@ def test_control_copy_is_compressed_and_holds_every_staging_row(spark, refreshed
     assert parts and all(p.endswith(".csv.gz") for p in parts)
     ids = [r[0] for r in read_csv_export(spark, path).select("id").collect()]
     assert sorted(ids, key=str) == sorted((None if r[0] is None else str(r[0]) for r in warehouse.read("staging", "staging_listings").select("id").collect()), key=str)
+
+
+def test_area_reports_share_one_reading_of_the_fact(spark, tmp_path):
+    fields = "id bigint, host_id bigint, host_name string, neighbourhood_group string, neighbourhood string, room_type string, price_winsor double, revenue_proxy double, availability_365 bigint"
+    clean = spark.createDataFrame([
+        (1, 1, "a", "d", "n", "r", 10.0, 5.0, 1), (2, 1, "b", "d", "n", "s", 40.0, None, 2), (3, None, "a", None, "n", "r", None, None, None),
+        (4, 2, None, "d", "m", None, 7.0, 7.0, 3), (4, 2, None, "d", "m", None, 7.0, 7.0, 3)], fields)
+    clean.write.parquet(str(tmp_path / "clean"))
+    reports = ["avg_price_by_area", "room_type_offer", "room_type_revenue_proxy"]
+    model = ListingsModel.from_clean(spark, spark.read.parquet(str(tmp_path / "clean")))
+    one_by_one = {r: rows_of(getattr(model, r)().collect()) for r in reports}
+    model.add_up_areas()
+    assert {r: rows_of(getattr(model, r)().collect()) for r in reports} == one_by_one
+    assert one_by_one["room_type_offer"] == [("r", 3), ("UNKNOWN", 2), ("s", 2)]
+    assert not any(str(tmp_path) in f for r in reports for f in getattr(model, r)().inputFiles())

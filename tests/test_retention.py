@@ -43,3 +43,16 @@ def test_versions_by_date(spark, data_root):
     raw = spark.read.parquet(f"{folder}/listings_raw.parquet")
     by_date = {r.snapshot_date: r["count"] for r in raw.groupBy("snapshot_date").count().collect()}
     assert all(r.rows == by_date[r.snapshot_date] for r in rows if r.table_name == "raw_listings" and r.kept)
+
+
+def test_each_refresh_reads_its_own_copy_only(spark, tmp_path, monkeypatch):
+    raw = spark.createDataFrame([(dt.date(2026, m, 1), n) for m in (1, 2, 3) for n in range(m)], "snapshot_date date, src_line bigint")
+    given = []
+
+    def refreshed(spark, rows, warehouse):
+        given.append((warehouse.as_of, rows.count()))
+        return spark.createDataFrame([("t", 1)], refresh.COUNTS_SCHEMA)
+
+    monkeypatch.setattr(retention, "run_elt_refresh", refreshed)
+    assert retention.refresh_by_date(spark, raw, str(tmp_path), "first") == (["t"], [day for day, _ in given])
+    assert given == [(dt.date(2026, m, 1), m) for m in (1, 2, 3)]
