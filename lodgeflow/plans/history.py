snapshot_history_backfill: dates are written without sorting all rows again

Symptom: each task held three sorts of whole listing rows, which is what spills once the rows exceed its memory. The largest, up to 117 MB over 0.11 GB, only brought rows into date order for the final write.
Evidence: the event log shows the sort in the stage that writes the store, although the first lines per date and id came sorted by date from the step before.
Fix: first lines are kept in a folder per date while they are still in that order, and each date is cleaned and written by itself. A date left without clean rows now replaces its old rows too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1159 -> 1008 s, shuffle 4.48 -> 4.48 GB, spill 4.05 -> 4.05 GB, read 2.61 -> 2.59 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 906 -> 805 MB; at 6 GB of input CPU 4660 -> 4240 s, shuffle 26.89 -> 26.85 GB, spill 46.25 -> 23.60 GB, read 15.65 -> 15.86 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 1007 -> 805 MB; with hot keys, at 1 GB of input CPU 978 -> 1006 s, shuffle 4.46 -> 4.46 GB, spill 4.02 -> 4.02 GB, read 2.59 -> 2.59 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 906 -> 805 MB.

@@ -8,6 +8,7 @@ stays can be followed over time.
 from __future__ import annotations
 
 import hashlib
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -17,6 +18,7 @@ from lodgeflow.plans.listings import WINSOR_HIGH, WINSOR_LOW, add_proxies, label
 from lodgeflow.session import materialize, warehouse_root
 from lodgeflow.sources.snapshots import DATE_COL, all_dates
 from lodgeflow.sources.tables import listings_raw
+from lodgeflow.sources.warehouse import run_concurrently
 
 AREA_COLUMNS = ["neighbourhood_group", "neighbourhood", "room_type"]
 LONG_STAY_NIGHTS = 30
@@ -38,15 +40,25 @@ def clean_by_date(priced: DataFrame) -> DataFrame:
     return add_proxies(priced.join(F.broadcast(bounds), DATE_COL), F.col("_bounds")[0], F.col("_bounds")[1], DATE_COL)
 
 
+def write_clean_date(priced: DataFrame, day: date, store: str) -> None:
+    """Replace the clean rows of one date in the store."""
+    rows = clean_by_date(priced.where(F.col(DATE_COL) == F.lit(day)))
+    rows.drop(DATE_COL).write.mode("overwrite").parquet(f"{store}/{DATE_COL}={day}")
+
+
 def store_clean_dates(raw: DataFrame, store: str) -> DataFrame:
     """Write the clean rows of every date in ``raw`` to a store partitioned by date, and read them back.
 
-    Other dates in the store stay as they are, so one date can be cleaned again alone.
+    Other dates in the store stay as they are, so one date can be cleaned again alone. The first
+    lines come sorted by date and are kept in a folder per date. Each date is then cleaned and written
+    by itself, so that no task has to sort its rows by date once more.
     """
-    rows = clean_by_date(materialize(priced_by_date(raw), "priced_by_date").frame)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DATE_COL).parquet(store))
-    stored = raw.sparkSession.read.schema(rows.schema).parquet(store)
-    return stored.where(F.col(DATE_COL).isin(all_dates(raw)))
+    priced, dates = materialize(priced_by_date(raw), "priced_by_date", partition_by=(DATE_COL,)).frame, all_dates(raw)
+    if not dates:
+        return clean_by_date(priced)
+    run_concurrently({day: lambda day=day: write_clean_date(priced, day, store) for day in dates})
+    stored = raw.sparkSession.read.schema(clean_by_date(priced).schema).parquet(store)
+    return stored.where(F.col(DATE_COL).isin(dates))
 
 
 def supply_by_area(clean: DataFrame) -> DataFrame:

@@ -94,22 +94,23 @@ class Materialized(NamedTuple):
     metrics: dict
 
 
-def materialize(df: DataFrame, purpose: str, **metrics) -> Materialized:
+def materialize(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = (), **metrics) -> Materialized:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Used where one intermediate feeds several consumers: the lineage is cut, and
     later scans read only the columns they need. The row count and any named
     aggregate ``metrics`` are observed at the top of the write, where a retried
-    task's update counts once.
+    task's update counts once. ``partition_by`` names columns that get a folder per value.
     """
     from pyspark.sql import Observation, functions as F
 
     path = fresh_dir(checkpoint_root(df.sparkSession), purpose)
     seen = Observation(f"materialized_{uuid.uuid4().hex[:8]}")
     exprs = [F.count(F.lit(1)).alias("rows")] + [m.alias(k) for k, m in metrics.items()]
-    df.observe(seen, *exprs).write.parquet(path)
+    df.observe(seen, *exprs).write.partitionBy(*partition_by).parquet(path)
     observed = dict(seen.get)
-    return Materialized(df.sparkSession.read.parquet(path), int(observed.pop("rows")), path, observed)
+    reader = df.sparkSession.read.schema(df.schema) if partition_by else df.sparkSession.read  # without rows there is no folder to tell the columns
+    return Materialized(reader.parquet(path), int(observed.pop("rows")), path, observed)
 
 
 def input_version(spark: SparkSession, path: str) -> tuple:

@@ -84,3 +84,25 @@ def test_newest_version_of_a_post_wins(spark):
         (1, 1, "last", None, day[0], day[1]), (1, 2, "only here", None, day[0], day[0])]
     assert {r["doc_id"]: (r["skipped"], r["error"] is None) for r in parsed.collect()} == {
         1: (0, True), 3: (3, True), 4: (0, False), 5: (0, False), 7: (0, False)}
+
+
+RAW_SCHEMA = ("snapshot_date date, src_line bigint, id bigint, name string, host_id bigint, host_name string, neighbourhood_group string, "
+              "neighbourhood string, room_type string, price string, minimum_nights string, number_of_reviews bigint, last_review string, "
+              "reviews_per_month double, calculated_host_listings_count bigint, availability_365 bigint")
+
+
+def test_clean_dates_are_written_without_sorting_their_rows_again(spark, tmp_path):
+    line = lambda month, n, id_, price: (dt.date(2026, month, 1), n, id_, "t", 1, "h", None, "n", "r", price, "1", 1, None, 1.0, 1, 10)
+    raw = spark.createDataFrame([line(1, 1, 5, "10"), line(1, 2, 5, "20"), line(1, 3, None, "30"), line(1, 4, None, "40"), line(2, 1, 5, "50"),
+                                 line(2, 1, 5, "50"), line(3, 1, 5, "free")], RAW_SCHEMA)
+    store = str(tmp_path / "store")
+    rows = history.store_clean_dates(raw, store).collect()
+    assert sorted((r.snapshot_date.month, r.id or 0, r.price) for r in rows) == [(1, 0, 30.0), (1, 5, 10.0), (2, 5, 50.0)]
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and store in p]
+    assert writes and not any("Sort" in p for p in writes)
+
+
+def test_no_copies_give_no_clean_rows(spark, tmp_path):
+    assert history.store_clean_dates(spark.createDataFrame([], RAW_SCHEMA), str(tmp_path / "store")).collect() == []
