listings_enrichment_refresh: fewer columns move when listings meet their hosts

Symptom: shuffle grows faster than the input, from 12 to 195 MB for ten times the listing lines (power 1.19).
Evidence: small host tables are broadcast, but larger ones make every listing move to its host: 56 of the 195 MB. Occupancy and revenue proxies, which follow from two other columns, move along.
Fix: the fact's proxies are worked out after the host join, by the same formula as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1524 -> 1168 s, shuffle 1.40 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.87 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 6204 -> 4537 s, shuffle 11.77 -> 9.97 GB, spill 0.21 -> 0.16 GB, read 18.29 -> 16.97 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -94,12 +94,15 @@ def priced_listings(raw_latest: DataFrame) -> DataFrame:
 
 
 def add_proxies(kept: DataFrame, low: float | Column | None, high: float | Column | None, *also: str) -> DataFrame:
-    """Clipped price, occupancy proxy (missing availability reads as 365) and revenue proxy."""
+    """Clipped price, occupancy proxy and revenue proxy."""
+    return with_occupancy_and_revenue(kept.withColumn("price_winsor", clip(F.col("price"), low, high))).select(*also, *STAGING_COLUMNS)
+
+
+def with_occupancy_and_revenue(clipped: DataFrame) -> DataFrame:
+    """Occupancy proxy (missing availability reads as 365) and revenue proxy, from availability and clipped price."""
     occupancy = 1 - F.coalesce(F.col("availability_365"), F.lit(365)) / F.lit(365.0)
-    return (kept.withColumn("price_winsor", clip(F.col("price"), low, high))
-            .withColumn("occupancy_proxy", occupancy)
-            .withColumn("revenue_proxy", F.col("price_winsor") * F.col("occupancy_proxy"))
-            .select(*also, *STAGING_COLUMNS))
+    return (clipped.withColumn("occupancy_proxy", occupancy)
+            .withColumn("revenue_proxy", F.col("price_winsor") * F.col("occupancy_proxy")))
 
 
 def one_row_per_host_name(listings: DataFrame) -> DataFrame:
@@ -281,16 +284,17 @@ class ListingsModel:
 
         Hosts are reduced to one row per id (key and name count) before the join,
         so the listings of a very large host meet a single row; the copies for extra
-        names are made after the join.
+        names are made after the join. So are the proxies, which would take up much of the
+        rows that move to their host.
         """
         hosts = (self.dim_host.where(F.col("host_id").isNotNull())
                  .groupBy("host_id").agg(F.min("host_key").alias("host_key"), F.count("*").alias("_names")))
-        f = self.clean
+        f = self.clean.drop("occupancy_proxy", "revenue_proxy")
         for name, col, key in LABEL_DIMENSIONS:  # first, so that rows go to their host with keys in place of labels
             dim = self.label_dims[name].withColumnRenamed(col, "_label")
             f = f.join(dim, label(col) == F.col("_label"), "left").drop("_label")
         f = left_join_known(f, hosts, "host_id", "id")
-        return one_row_per_host_name(f).select(F.col("id").alias("listing_id"), *FACT_COLUMNS[1:])
+        return with_occupancy_and_revenue(one_row_per_host_name(f)).select(F.col("id").alias("listing_id"), *FACT_COLUMNS[1:])
 
     @cached_property
     def dim_availability_bucket(self) -> DataFrame:

@@ -149,3 +149,13 @@ def test_area_reports_share_one_reading_of_the_fact(spark, tmp_path):
     assert {r: rows_of(getattr(model, r)().collect()) for r in reports} == one_by_one
     assert one_by_one["room_type_offer"] == [("r", 3), ("UNKNOWN", 2), ("s", 2)]
     assert not any(str(tmp_path) in f for r in reports for f in getattr(model, r)().inputFiles())
+
+
+def test_proxies_of_the_fact_are_made_after_its_host_join(spark, refreshed):
+    _, warehouse, _ = refreshed
+    clean = warehouse.read("staging", "staging_listings")
+    fact = ListingsModel.from_clean(spark, clean).fact_listings
+    scanned = [line for line in fact._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line and "price_winsor" in line]
+    assert scanned and not any("revenue_proxy" in line.split("]")[0] for line in scanned)
+    same = fact.select("listing_id", "occupancy_proxy", "revenue_proxy").distinct()
+    assert sorted(rows_of(same.collect()), key=str) == sorted(rows_of(clean.select("id", "occupancy_proxy", "revenue_proxy").distinct().collect()), key=str)
