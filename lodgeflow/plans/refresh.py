listings_enrichment_refresh: titles are searched for keywords once

Symptom: of 188 CPU seconds over 0.11 GB, about 45 went into keyword searches in listing titles.
Evidence: the event log shows the same searches in three stages: for the stored flags, for the flags per fact row and for the prices by flag.
Fix: the flags are stored first, and the two tables that need them read the stored ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1524 -> 1168 s, shuffle 1.40 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.87 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 6204 -> 4537 s, shuffle 11.77 -> 9.97 GB, spill 0.21 -> 0.16 GB, read 18.29 -> 16.97 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 1040 -> 1040 MB.

@@ -121,9 +121,9 @@ def run_elt_refresh(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -
 def run_enrichment_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Enrichment over an already refreshed warehouse; returns rows per written table.
 
-    Every enrichment table depends only on the written staging and core tables plus
-    small lazy parts (four buckets, title flags), so all of them are written in one
-    concurrent phase, followed by the gate.
+    Titles are searched for keywords once, when their flags are stored. The tables that need
+    the flags are written after that; all others depend only on the refreshed tables and are
+    written together with the flags. The gate follows.
     """
     model = ListingsModel.from_clean(spark, warehouse.read("staging", "staging_listings"))
     model.adopt(**{name: warehouse.read("core", name) for name in CORE_TABLES})
@@ -132,16 +132,20 @@ def run_enrichment_refresh(spark: SparkSession, warehouse: Warehouse) -> DataFra
                                                                  "listing_text_features"),
         "dim_availability_bucket": lambda: warehouse.write_counted(model.dim_availability_bucket, "core",
                                                                    "dim_availability_bucket"),
-        "core_listing_text_features": lambda: warehouse.write_observed(
-            model.core_listing_text_features, "core", "core_listing_text_features", flags=flag_total()),
         "fact_listings_enriched": lambda: warehouse.write_counted(model.fact_listings_enriched, "core",
                                                                   "fact_listings_enriched"),
-        **{name: (lambda n=name: warehouse.write_counted(getattr(model, n)(), "gold", n)) for name in GOLD_TABLES},
+        **{name: (lambda n=name: warehouse.write_counted(getattr(model, n)(), "gold", n)) for name in GOLD_TABLES if name != "price_vs_text_features"},
         "min_price_winsor": lambda: model.fact_listings.agg(F.min("price_winsor")).first()[0],
     }
     done = run_concurrently(writes)
-    flags_table, seen = done["core_listing_text_features"]
-    counts = {name: done[name][1] for name in writes if name not in ("core_listing_text_features", "min_price_winsor")}
+    model.adopt(text_features=done["listing_text_features"][0])
+    done |= run_concurrently({
+        "core_listing_text_features": lambda: warehouse.write_observed(
+            model.core_listing_text_features, "core", "core_listing_text_features", flags=flag_total()),
+        "price_vs_text_features": lambda: warehouse.write_counted(model.price_vs_text_features(), "gold", "price_vs_text_features"),
+    })
+    seen = done["core_listing_text_features"][1]
+    counts = {name: done[name][1] for name in done if name not in ("core_listing_text_features", "min_price_winsor")}
     counts["core_listing_text_features"] = int(seen["rows"])
     observed = {**{f"non_empty_{t}": counts[t] for t in ENRICHMENT_TABLES},
                 "min_price_winsor_positive": done["min_price_winsor"], "wifi_plus_pool": seen["flags"]}

@@ -159,3 +159,13 @@ def test_proxies_of_the_fact_are_made_after_its_host_join(spark, refreshed):
     assert scanned and not any("revenue_proxy" in line.split("]")[0] for line in scanned)
     same = fact.select("listing_id", "occupancy_proxy", "revenue_proxy").distinct()
     assert sorted(rows_of(same.collect()), key=str) == sorted(rows_of(clean.select("id", "occupancy_proxy", "revenue_proxy").distinct().collect()), key=str)
+
+
+def test_titles_are_searched_for_keywords_once(spark, refreshed):
+    _, warehouse, _ = refreshed
+    run_enrichment_refresh(spark, warehouse)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    for table in ("core/core_listing_text_features", "gold/price_vs_text_features"):
+        newest = [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p and f"{warehouse.root}/{table}" in p][-1]
+        assert "has_wifi#" in newest and " name#" not in newest and "[name#" not in newest
